@@ -47,8 +47,11 @@ def current_items(item_csv: DataFrame) -> DataFrame:
     return latest_version(item_csv, "ID", ITEM_VERSION_ORDER)
 
 
-def person_load_columns(df: DataFrame) -> DataFrame:
-    """The people table's columns: empty fields NULL, NAME split, AGE cast."""
+def person_load_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The people table's columns: empty fields NULL, NAME split, AGE cast.
+
+    ``keep`` names further columns to carry through unchanged.
+    """
     s = {c: empty_as_null(c) for c in ["ID", "TITLE", "NAME", "AGE", "GENDER"]}
     return df.select(
         s["ID"].alias("ID"),
@@ -58,6 +61,7 @@ def person_load_columns(df: DataFrame) -> DataFrame:
         s["GENDER"].alias("GENDER"),
         name_token(s["NAME"], 0).alias("FIRST_NAME"),
         name_token(s["NAME"], 1).alias("LAST_NAME"),
+        *keep,
     )
 
 
