@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions import empty_as_null, name_concat, uuid_v4
 from shopfloor.operators.joins import bounded_broadcast
 from shopfloor.operators.keyassign import assign_keys
+from shopfloor.operators.lineage import materialise
 from shopfloor.plans.loads import load_dataset
 from shopfloor.sources import feeds, tables
 from shopfloor.sources.csv import (
@@ -47,13 +48,6 @@ def numbered(df: DataFrame, order: list[str], name: str) -> tuple[DataFrame, int
     return with_row_index(df.orderBy(*order), name)
 
 
-def _stable(df: DataFrame) -> DataFrame:
-    """Cut lineage for a result read by several writes."""
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
-
-
 def generate_dataset(
     spark: SparkSession,
     persons: DataFrame,
@@ -77,7 +71,7 @@ def generate_dataset(
     catalogue, n_items = numbered(items, ["SEQ"], "I_ORD")
     if size > 0 and n_people == 0:
         raise ValueError("the person feed holds no usable person")
-    keys = _stable(assign_keys(spark, size, seed, n_items, partitions))
+    keys = materialise(assign_keys(spark, size, seed, n_items, partitions))
 
     catalogue_ids = bounded_broadcast(catalogue.select("I_ORD", F.col("ID").alias("ITEM_ID")))
     facts = keys.join(catalogue_ids, keys["ITEM_ORD"] == catalogue_ids["I_ORD"]).select(
@@ -157,7 +151,7 @@ def export_persons(persons: DataFrame, out_dir: str, max_rows: int = DEFAULT_ROW
 def person_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the usable feed persons and read the files back, with each row's source."""
     persons, _ = feeds.quarantine_person_pages(tables.person_pages(spark, base_dir), "export")
-    persons = _stable(persons)
+    persons = materialise(persons)
     out_dir = out_dir or fresh_dir(spark, "person-export")
     export_persons(persons, out_dir)
     back = read_csv(spark, out_dir)
@@ -252,7 +246,7 @@ def dataset_subsample(
         .where(F.col("PERSON_ID").isNotNull() & keep_buyer("PERSON_ID", fraction, seed))
         .distinct()
     )
-    kept = _stable(kept)
+    kept = materialise(kept)
     out_dir = out_dir or fresh_dir(spark, "subsample")
     kept.write.mode("errorifexists").parquet(f"{out_dir}/transactions")
     people = tables.people(spark, base_dir)

@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.operators.lineage import materialise
+
 DEFAULT_ROWS_PER_FILE = 50_000
 
 # Column layouts of the three data set directories, in file order.
@@ -119,11 +121,10 @@ def with_row_index(df: DataFrame, name: str = "_row") -> tuple[DataFrame, int]:
     One small job counts rows per partition; the running offsets (one number
     per partition) return as a literal array, and each row adds its position
     within its partition.  No row moves and nothing is sorted.  The numbering
-    needs the same partitioning in both jobs, so when the session has a
-    checkpoint directory the input is checkpointed there first.
+    needs the same partitioning in both jobs, so the input is materialised
+    on shared storage first.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        df = df.checkpoint(eager=True)
+    df = materialise(df, "row-index")
     tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )
