@@ -17,6 +17,7 @@ keys join as usual.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +30,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df``.
 
     The count is one small job over an already reduced side; it is the
-    explicit size check that makes the broadcast safe at any scale.
+    explicit size check that makes the broadcast safe at any scale.  The
+    side is cached by that job so the join does not compute it again.
     """
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
@@ -44,19 +47,24 @@ def hot_key_join(
     how: str = "left",
     salts: int = DEFAULT_SALTS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    key_source: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` (unique on ``dim_key``) with hot keys salted.
 
     Column names of the two sides must not overlap apart from the keys; the
     result holds the fact columns followed by the dimension columns other
     than ``dim_key``.  ``how`` is 'inner' or 'left'.
+
+    Hot keys are found on ``key_source`` (a DataFrame with a ``fact_key``
+    column; the fact itself by default).  Passing the raw table the fact
+    derives from lets detection read one column of a scan instead of
+    recomputing the fact.  Detection only decides where to salt: a key
+    misjudged either way still joins correctly.
     """
-    counts = (
-        fact.where(F.col(fact_key).isNotNull())
-        .groupBy(F.col(fact_key).alias("_hk"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    n_rows = fact.where(F.col(fact_key).isNotNull()).count()
+    source = (key_source if key_source is not None else fact).select(fact_key)
+    source = source.where(F.col(fact_key).isNotNull())
+    counts = source.groupBy(F.col(fact_key).alias("_hk")).agg(F.count(F.lit(1)).alias("_n"))
+    n_rows = source.count()
     threshold = max(1, n_rows // max_hot_keys)
     hot = F.broadcast(counts.where(F.col("_n") > threshold).select("_hk"))
 

@@ -68,7 +68,8 @@ def transactions_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
     NULL.  The buyer join salts hot buyers; the item side is the bounded
     catalogue and is broadcast after a size check.
     """
-    purchases = _purchases(spark, base_dir)
+    txn = tables.transactions(spark, base_dir)
+    purchases = distinct_purchases(txn)
     people = person_load_columns(current_people(tables.people(spark, base_dir))).select(
         F.col("ID").alias("P_ID"), "TITLE", "FIRST_NAME", "LAST_NAME", "AGE", "GENDER"
     )
@@ -77,7 +78,7 @@ def transactions_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
             F.col("ID").alias("I_ID"), "PRICE", "CATEGORY"
         )
     )
-    with_people = hot_key_join(purchases, people, "PERSON_ID", "P_ID", how="left")
+    with_people = hot_key_join(purchases, people, "PERSON_ID", "P_ID", how="left", key_source=txn)
     joined = with_people.join(items, with_people["ITEM_ID"] == items["I_ID"], "left")
     return joined.select(
         "ID", "PERSON_ID", "ITEM_ID", "TITLE", "FIRST_NAME", "LAST_NAME", "AGE", "GENDER",

@@ -181,10 +181,11 @@ def _known_ids(df: DataFrame, alias: str) -> DataFrame:
 
 def orphan_transactions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct transactions whose buyer or product is not in the person or item rows."""
-    purchases = distinct_purchases(tables.transactions(spark, base_dir))
+    txn = tables.transactions(spark, base_dir)
+    purchases = distinct_purchases(txn)
     people = _known_ids(tables.people(spark, base_dir), "P")
     items = bounded_broadcast(_known_ids(tables.items(spark, base_dir), "I"))
-    flagged = hot_key_join(purchases, people, "PERSON_ID", "P", how="left")
+    flagged = hot_key_join(purchases, people, "PERSON_ID", "P", how="left", key_source=txn)
     flagged = flagged.join(items, flagged["ITEM_ID"] == items["I"], "left")
     p_miss = F.col("PERSON_ID").isNotNull() & F.col("P_KNOWN").isNull()
     i_miss = F.col("ITEM_ID").isNotNull() & F.col("I_KNOWN").isNull()
