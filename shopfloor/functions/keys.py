@@ -12,10 +12,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Stands for a NULL part, so that a NULL neither nulls the whole key nor
+# collides with a real value (text holds no NUL character).
+NULL_PART = "\u0000"
+
+
 def _token(seed: str | int, stream: str, *parts: Column) -> Column:
     cols = [F.lit(f"{seed}:{stream}")]
     for p in parts:
-        cols += [F.lit(":"), p.cast("string")]
+        cols += [F.lit(":"), F.coalesce(p.cast("string"), F.lit(NULL_PART))]
     return F.md5(F.concat(*cols))
 
 
