@@ -7,12 +7,13 @@ limit; beyond the limit it leaves the strategy to Catalyst and AQE.
 
 ``hot_key_join`` joins a fact table to a dimension with one row per key when
 a few keys may hold a large share of the fact rows (one product in ten
-purchases, one buyer in fifty, or worse).  It counts fact rows per key with a
-map-side-combined aggregate, keeps the keys above ``1 / max_hot_keys`` of the
-rows -- at most ``max_hot_keys`` of them, so the list has a proven size bound
-and can be broadcast -- and spreads each hot key over ``salts`` sub-keys.
-Only the dimension rows of hot keys are replicated, ``salts`` times each; cold
-keys join as usual.
+purchases, one buyer in a third of them, or worse).  ``hot_keys`` finds the
+keys above ``1 / max_hot_keys`` of the rows from a Bernoulli sample of a fixed
+number of rows, so detection costs one single-column scan and a small
+aggregate rather than a shuffle of every distinct key.  The hot list has a
+proven size bound (at most ``2 * max_hot_keys`` keys) and is broadcast; each
+hot key is spread over ``salts`` sub-keys.  Only the dimension rows of hot
+keys are replicated, ``salts`` times each; cold keys join as usual.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_SALTS = 32
 DEFAULT_MAX_HOT_KEYS = 256
+DEFAULT_SAMPLE_ROWS = 1_000_000
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -39,6 +41,34 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return df
 
 
+def hot_keys(
+    source: DataFrame,
+    key: str,
+    max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
+    sample_rows: int = DEFAULT_SAMPLE_ROWS,
+) -> DataFrame:
+    """Keys of ``source`` likely to hold more than ``1 / max_hot_keys`` of its rows.
+
+    Up to ``sample_rows`` rows every key is counted exactly and a key is hot
+    above ``rows // max_hot_keys``.  Beyond that the counts come from a
+    Bernoulli sample of about ``sample_rows`` rows and a key is hot above half
+    its expected sample count at the limit share.  A key at the limit then
+    expects thousands of sampled rows, so missing it is vanishingly unlikely,
+    and at most (sample size / threshold), about ``2 * max_hot_keys``, keys
+    can pass.  NULL keys are never hot (they match nothing).
+    """
+    keys = source.select(key).where(F.col(key).isNotNull())
+    n_rows = keys.count()
+    if n_rows <= sample_rows:
+        sample, threshold = keys, max(1, n_rows // max_hot_keys)
+    else:
+        fraction = sample_rows / n_rows
+        sample = keys.sample(withReplacement=False, fraction=fraction, seed=1729)
+        threshold = max(1, sample_rows // (2 * max_hot_keys))
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    return counts.where(F.col("_n") > threshold).select(key)
+
+
 def hot_key_join(
     fact: DataFrame,
     dim: DataFrame,
@@ -48,6 +78,7 @@ def hot_key_join(
     salts: int = DEFAULT_SALTS,
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     key_source: DataFrame | None = None,
+    sample_rows: int = DEFAULT_SAMPLE_ROWS,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` (unique on ``dim_key``) with hot keys salted.
 
@@ -61,12 +92,10 @@ def hot_key_join(
     recomputing the fact.  Detection only decides where to salt: a key
     misjudged either way still joins correctly.
     """
-    source = (key_source if key_source is not None else fact).select(fact_key)
-    source = source.where(F.col(fact_key).isNotNull())
-    counts = source.groupBy(F.col(fact_key).alias("_hk")).agg(F.count(F.lit(1)).alias("_n"))
-    n_rows = source.count()
-    threshold = max(1, n_rows // max_hot_keys)
-    hot = F.broadcast(counts.where(F.col("_n") > threshold).select("_hk"))
+    source = key_source if key_source is not None else fact
+    hot = F.broadcast(
+        hot_keys(source, fact_key, max_hot_keys, sample_rows).select(F.col(fact_key).alias("_hk"))
+    )
 
     fact_s = (
         fact.join(hot, fact[fact_key] == F.col("_hk"), "left")
