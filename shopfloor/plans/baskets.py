@@ -253,12 +253,12 @@ def item_copurchase_rank(
 def buyer_item_components(spark: SparkSession, base_dir: str, max_iterations: int = 1000) -> DataFrame:
     """Connected components of the buyer-product graph, named by their least product.
 
-    Label propagation: every product starts labelled with itself; each round
+    Label propagation: every product starts labelled with itself; in each pass
     a buyer takes the least label of its products and each product the least
     label of its buyers, until no label changes.  Both steps are ``min``
     aggregates (combined map-side); product labels are broadcast after a size
     check and the buyer-to-product step salts hot buyers.  Labels are
-    materialised every round so the plan does not grow.
+    materialised after every pass so the plan does not grow.
     """
     edges = materialise(_baskets(spark, base_dir), "component-edges")
     labels = materialise(

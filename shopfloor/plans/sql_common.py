@@ -1,6 +1,6 @@
 """SQL fragments that state the data set's rules in DuckDB's dialect.
 
-Each report module composes these into one reference query per report; the
+Each report module composes these into one SQL statement per report; the
 tests run that query in DuckDB over the same Parquet tables and compare it
 with the Spark result.  Views carry the table names: txn_csv, person_csv,
 item_csv, person_pages, product_feed, landing_lines.

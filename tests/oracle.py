@@ -1,4 +1,4 @@
-"""Run a reference query in DuckDB over the Parquet tables and compare results.
+"""Run a report's SQL statement in DuckDB over the Parquet tables and compare results.
 
 Both sides are compared as plain Python rows, so NULL and NaN stay distinct.
 """
