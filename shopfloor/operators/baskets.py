@@ -1,4 +1,4 @@
-"""Basket operators: co-occurrence counting, MinHash signatures, label propagation.
+"""Basket operators: pairs within groups, co-occurrence counting, similar sets.
 
 A basket is the set of distinct products one buyer purchased, held as
 (PERSON_ID, ITEM_ID) rows.  Nothing here collects a basket into one row
@@ -8,10 +8,11 @@ catalogue.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.operators.joins import DEFAULT_MAX_HOT_KEYS, DEFAULT_SALTS
+from shopfloor.operators.joins import DEFAULT_MAX_HOT_KEYS, DEFAULT_SALTS, bounded_broadcast
+from shopfloor.operators.lineage import materialise
 
 
 def basket_items(purchases: DataFrame) -> DataFrame:
@@ -23,64 +24,105 @@ def basket_items(purchases: DataFrame) -> DataFrame:
     )
 
 
-def cooccurrence_counts(
-    baskets: DataFrame, salts: int = DEFAULT_SALTS, max_hot_baskets: int = DEFAULT_MAX_HOT_KEYS
+def pairs_within_groups(
+    df: DataFrame,
+    group: str,
+    member: str,
+    carry: list[str] | None = None,
+    salts: int = DEFAULT_SALTS,
+    max_hot_groups: int = DEFAULT_MAX_HOT_KEYS,
 ) -> DataFrame:
-    """ITEM_A < ITEM_B with BUYERS, the number of baskets holding both.
+    """(group, A, B, ...) for every two members A < B of the same group.
 
-    The pairs of a basket are produced by joining the basket's rows with
-    themselves on the buyer.  A basket with k items yields k(k-1)/2 pairs,
-    so one very large basket would make one very slow task: baskets above
-    ``1 / max_hot_baskets`` of all basket rows are split ``salts`` ways by
-    the hash of the left item, with their right-hand rows copied to every
-    split.  Counting combines map-side before the shuffle.
+    ``df`` holds one row per (group, member), plus the ``carry`` columns of
+    the member, which come out suffixed ``_A`` and ``_B``.  The pairs are a
+    self-join on ``group``; a group of k members yields k(k-1)/2 rows, so a
+    group above ``1 / max_hot_groups`` of all rows is split ``salts`` ways by
+    the hash of its left member, with its right-hand rows copied to every
+    split.  The pair count itself is what the caller asked for; the split
+    only keeps one large group from becoming one slow task.
     """
-    sizes = baskets.groupBy("PERSON_ID").agg(F.count(F.lit(1)).alias("_k"))
-    total = baskets.count()
-    threshold = max(1, total // max_hot_baskets)
-    hot = F.broadcast(sizes.where(F.col("_k") > threshold).select(F.col("PERSON_ID").alias("_hp")))
-    marked = baskets.join(hot, F.col("PERSON_ID") == F.col("_hp"), "left").withColumn(
-        "_hot", F.col("_hp").isNotNull()
-    ).drop("_hp")
+    carry = carry or []
+    sizes = df.groupBy(group).agg(F.count(F.lit(1)).alias("_k"))
+    total = df.count()
+    threshold = max(1, total // max_hot_groups)
+    hot = F.broadcast(sizes.where(F.col("_k") > threshold).select(F.col(group).alias("_hg")))
+    marked = df.join(hot, F.col(group) == F.col("_hg"), "left").withColumn(
+        "_hot", F.col("_hg").isNotNull()
+    ).drop("_hg")
     left = marked.select(
-        "PERSON_ID",
-        F.col("ITEM_ID").alias("ITEM_A"),
-        F.when(F.col("_hot"), F.pmod(F.xxhash64("ITEM_ID"), F.lit(salts))).otherwise(F.lit(0)).alias("_s"),
+        group,
+        F.col(member).alias("A"),
+        *[F.col(c).alias(f"{c}_A") for c in carry],
+        F.when(F.col("_hot"), F.pmod(F.xxhash64(member), F.lit(salts))).otherwise(F.lit(0)).alias("_s"),
     )
     right = marked.select(
-        F.col("PERSON_ID").alias("_p"),
-        F.col("ITEM_ID").alias("ITEM_B"),
+        F.col(group).alias("_g"),
+        F.col(member).alias("B"),
+        *[F.col(c).alias(f"{c}_B") for c in carry],
         F.explode(
             F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
         ).alias("_rs"),
     )
-    pairs = left.join(
-        right, (left["PERSON_ID"] == right["_p"]) & (left["_s"] == right["_rs"])
-    ).where(F.col("ITEM_A") < F.col("ITEM_B"))
-    return pairs.groupBy("ITEM_A", "ITEM_B").agg(F.count(F.lit(1)).alias("BUYERS"))
+    pairs = left.join(right, (left[group] == right["_g"]) & (left["_s"] == right["_rs"])).where(
+        F.col("A") < F.col("B")
+    )
+    return pairs.drop("_g", "_s", "_rs")
 
 
-def minhash_signatures(baskets: DataFrame, n_hashes: int, seed: int = 17) -> DataFrame:
-    """PERSON_ID with columns H0..H{n-1}: the least hash of its items per hash function.
+def cooccurrence_counts(
+    baskets: DataFrame, salts: int = DEFAULT_SALTS, max_hot_baskets: int = DEFAULT_MAX_HOT_KEYS
+) -> DataFrame:
+    """ITEM_A < ITEM_B with BUYERS, the number of baskets holding both.
 
-    Each signature column is a plain ``min`` aggregate, combined map-side.
+    The pairs of each basket come from ``pairs_within_groups`` (oversized
+    baskets split across tasks); counting combines map-side before the
+    shuffle.
     """
-    mins = [
-        F.min(F.xxhash64(F.lit(seed * 1_000_003 + j), F.col("ITEM_ID"))).alias(f"H{j}")
-        for j in range(n_hashes)
-    ]
-    return baskets.groupBy("PERSON_ID").agg(*mins)
-
-
-def band_keys(signatures: DataFrame, bands: int, rows: int) -> DataFrame:
-    """(PERSON_ID, BAND, KEY): one row per band, KEY hashing that band's minima."""
-    keys = [
-        F.struct(
-            F.lit(b).alias("BAND"),
-            F.xxhash64(F.lit(b), *[F.col(f"H{b * rows + r}") for r in range(rows)]).alias("KEY"),
-        )
-        for b in range(bands)
-    ]
-    return signatures.select("PERSON_ID", F.explode(F.array(*keys)).alias("_b")).select(
-        "PERSON_ID", "_b.BAND", "_b.KEY"
+    pairs = pairs_within_groups(baskets, "PERSON_ID", "ITEM_ID", salts=salts, max_hot_groups=max_hot_baskets)
+    return pairs.groupBy(F.col("A").alias("ITEM_A"), F.col("B").alias("ITEM_B")).agg(
+        F.count(F.lit(1)).alias("BUYERS")
+    )
+
+
+def prefix_length(size: Column, min_jaccard: float) -> Column:
+    """How many of a set's rarest members any set at ``min_jaccard`` must share one of.
+
+    For sets x, y with J(x, y) >= t, x and y share a member among the first
+    |x| - ceil(t |x|) + 1 members of each under one global order.  The small
+    allowance below t keeps rounding from shortening a prefix.
+    """
+    return size - F.ceil(F.lit(min_jaccard) * size - F.lit(1e-9)) + F.lit(1)
+
+
+def similar_set_candidates(
+    sets: DataFrame, owner: str, member: str, min_jaccard: float
+) -> DataFrame:
+    """Pairs (A, B), A < B, of owners whose sets may reach ``min_jaccard``, with sizes KA, KB.
+
+    Prefix filtering: members are ordered globally by how many sets hold
+    them (rarest first, then by value), each set keeps its prefix (see
+    ``prefix_length``), and owners sharing a prefix member whose set sizes
+    are within the ratio ``min_jaccard`` become candidates.  No pair with
+    index at least ``min_jaccard`` is missed.  A member held by most sets
+    sorts last, so it enters only the prefixes of sets made of nothing but
+    common members; the frequency table is one row per member and is
+    broadcast after a size check.  The prefixes are materialised once, as
+    the pair step reads them several times.
+    """
+    freq = bounded_broadcast(sets.groupBy(member).agg(F.count(F.lit(1)).alias("_f")))
+    sized = sets.join(freq, member).withColumn(
+        "_k", F.count(F.lit(1)).over(Window.partitionBy(owner))
+    ).withColumn("_r", F.row_number().over(Window.partitionBy(owner).orderBy("_f", member)))
+    prefix = materialise(
+        sized.where(F.col("_r") <= prefix_length(F.col("_k"), min_jaccard)).select(
+            owner, member, F.col("_k").alias("K")
+        ),
+        "similar-prefixes",
+    )
+    pairs = pairs_within_groups(prefix, member, owner, carry=["K"])
+    slack = F.lit(1e-9)
+    fits = (F.col("K_B") >= F.lit(min_jaccard) * F.col("K_A") - slack) & (
+        F.col("K_A") >= F.lit(min_jaccard) * F.col("K_B") - slack
     )
+    return pairs.where(fits).select("A", "B", F.col("K_A").alias("KA"), F.col("K_B").alias("KB")).distinct()

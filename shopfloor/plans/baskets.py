@@ -13,7 +13,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.operators.baskets import band_keys, basket_items, cooccurrence_counts, minhash_signatures
+from shopfloor.operators.baskets import basket_items, cooccurrence_counts, similar_set_candidates
 from shopfloor.operators.joins import bounded_broadcast, hot_key_join
 from shopfloor.operators.lineage import materialise
 from shopfloor.operators.versions import distinct_purchases
@@ -139,43 +139,35 @@ def similar_buyers(
     base_dir: str,
     min_items: int = 5,
     min_jaccard: float = 0.8,
-    bands: int = 8,
-    rows: int = 4,
 ) -> DataFrame:
     """Pairs of buyers whose baskets have a Jaccard index of at least ``min_jaccard``.
 
-    MinHash locality-sensitive hashing finds candidates without comparing all
-    pairs: each buyer gets ``bands * rows`` minimum hashes (plain ``min``
-    aggregates), and buyers sharing all ``rows`` minima of some band become
-    candidates.  A pair with index J is found with probability
-    1 - (1 - J**rows)**bands, about 0.985 at J = 0.8 with the defaults.
-    Every candidate's index is then computed exactly from the baskets.
+    Buyers with at least ``min_items`` products take part.  Candidates come
+    from prefix filtering (``similar_set_candidates``): two baskets at the
+    threshold must share one of their rarest products, so only buyers
+    sharing such a product are compared, never all pairs, and no qualifying
+    pair is missed.  Every candidate's index is then computed exactly from
+    the baskets.
     """
     baskets = materialise(_baskets(spark, base_dir), "baskets")
     sizes = baskets.groupBy("PERSON_ID").agg(F.count(F.lit(1)).alias("K"))
     eligible = sizes.where(F.col("K") >= min_items)
-    kept = baskets.join(eligible.select("PERSON_ID"), "PERSON_ID", "left_semi")
-    keys = band_keys(minhash_signatures(kept, bands * rows), bands, rows)
-    a = keys.select(F.col("PERSON_ID").alias("PERSON_A"), "BAND", "KEY")
-    b = keys.select(F.col("PERSON_ID").alias("PERSON_B"), "BAND", "KEY")
-    candidates = (
-        a.join(b, ["BAND", "KEY"]).where(F.col("PERSON_A") < F.col("PERSON_B"))
-        .select("PERSON_A", "PERSON_B").distinct()
+    kept = materialise(baskets.join(eligible.select("PERSON_ID"), "PERSON_ID", "left_semi"), "similar-baskets")
+    candidates = materialise(
+        similar_set_candidates(kept, "PERSON_ID", "ITEM_ID", min_jaccard).select(
+            F.col("A").alias("PERSON_A"), F.col("B").alias("PERSON_B"), "KA", "KB"
+        ),
+        "similar-candidates",
     )
-    candidates = materialise(candidates, "similar-candidates")
     items_a = kept.select(F.col("PERSON_ID").alias("PERSON_A"), "ITEM_ID")
     items_b = kept.select(F.col("PERSON_ID").alias("PERSON_B"), "ITEM_ID")
     shared = (
         candidates.join(items_a, "PERSON_A")
         .join(items_b, ["PERSON_B", "ITEM_ID"])
-        .groupBy("PERSON_A", "PERSON_B")
+        .groupBy("PERSON_A", "PERSON_B", "KA", "KB")
         .agg(F.count(F.lit(1)).alias("INTER"))
     )
-    ka = eligible.select(F.col("PERSON_ID").alias("PERSON_A"), F.col("K").alias("KA"))
-    kb = eligible.select(F.col("PERSON_ID").alias("PERSON_B"), F.col("K").alias("KB"))
-    scored = shared.join(ka, "PERSON_A").join(kb, "PERSON_B").withColumn(
-        "JACCARD", F.col("INTER") / (F.col("KA") + F.col("KB") - F.col("INTER"))
-    )
+    scored = shared.withColumn("JACCARD", F.col("INTER") / (F.col("KA") + F.col("KB") - F.col("INTER")))
     return scored.where(F.col("JACCARD") >= min_jaccard).select("PERSON_A", "PERSON_B", "JACCARD")
 
 
@@ -189,6 +181,10 @@ SELECT PERSON_A, PERSON_B, inter / (ka.k + kb.k - inter)::DOUBLE AS JACCARD
 FROM i JOIN k ka ON ka.PERSON_ID = PERSON_A JOIN k kb ON kb.PERSON_ID = PERSON_B
 """
 
+SIMILAR_BUYERS_SQL = f"""
+SELECT * FROM ({SIMILAR_BUYER_PAIRS_SQL}) WHERE JACCARD >= 0.8
+"""
+
 
 # ---------------------------------------------------------------- graph jobs
 

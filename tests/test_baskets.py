@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from shopfloor.operators.baskets import similar_set_candidates
 from shopfloor.plans import baskets as bk
 from tests.oracle import assert_same, duck
 
@@ -92,6 +93,37 @@ def test_similar_buyers_recall_and_precision(spark, request, which):
     assert len(high & set(got)) >= 0.9 * len(high)
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_similar_buyers_match_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    assert_same(bk.similar_buyers(spark, base), duck(base, bk.SIMILAR_BUYERS_SQL))
+
+
+def test_similar_set_candidates_cover_every_close_pair(spark):
+    # Made-up sets: item "all" is held by nearly every set, a block of owners
+    # share one identical set, and the rest are random, so both a hot member
+    # and a large group of true pairs are present.
+    rng = np.random.default_rng(7)
+    sets = {}
+    for o in range(300):
+        size = int(rng.integers(1, 12))
+        sets[f"o{o:03d}"] = {f"i{int(x)}" for x in rng.integers(0, 25, size)} | {"all"}
+    for o in range(40):
+        sets[f"same{o:02d}"] = {"all", "i1", "i2", "i3", "i4"}
+    rows = [(o, i) for o, items in sets.items() for i in items]
+    df = spark.createDataFrame(rows, "OWNER STRING, MEMBER STRING")
+    for t in (0.5, 0.8, 1.0):
+        got = {(r["A"], r["B"]) for r in similar_set_candidates(df, "OWNER", "MEMBER", t).collect()}
+        owners = sorted(sets)
+        close = {
+            (a, b)
+            for a, b in itertools.combinations(owners, 2)
+            if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= t
+        }
+        assert close <= got
+        assert len(got) < len(owners) * (len(owners) - 1) // 2
+
+
 def test_copurchase_rank_matches_power_iteration(spark, sf001):
     baskets = _baskets(sf001)
     items = sorted({i for b in baskets.values() for i in b})
