@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators.baskets import basket_items, cooccurrence_counts, similar_set_candidates
-from shopfloor.operators.joins import bounded_broadcast, hot_key_join
+from shopfloor.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, hot_key_join
 from shopfloor.operators.lineage import materialise
 from shopfloor.operators.versions import distinct_purchases
 from shopfloor.sources import tables
@@ -195,6 +196,7 @@ def item_copurchase_rank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_iterations: int = 200,
+    checkpoint_every: int = 5,
 ) -> DataFrame:
     """Stationary scores of a damped random walk on the weighted co-purchase graph.
 
@@ -202,45 +204,78 @@ def item_copurchase_rank(
     along its edges in proportion to the edge weights, spreads the score of
     products without edges evenly, and adds the teleport share.  The score
     vector has one row per product (the bounded catalogue), so it is
-    broadcast after a size check; the edge list stays distributed.  Each
-    step's scores are materialised to keep the plan short, and the loop
-    stops when no score moves by more than ``tolerance`` relative to itself.
+    broadcast after one size check; the edge list stays distributed.  Each
+    step is one Spark job: its scores are persisted while the largest change
+    and the dangling mass are aggregated together, and every
+    ``checkpoint_every`` steps they are materialised on shared storage to cut
+    the lineage (a lost executor recomputes at most that many steps).  The
+    loop stops when no score moves by more than ``tolerance`` relative to
+    itself.
     """
     baskets = materialise(_baskets(spark, base_dir), "baskets")
     nodes = materialise(baskets.select("ITEM_ID").distinct(), "rank-nodes")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "ITEM_ID STRING, SCORE DOUBLE")
-    pairs = cooccurrence_counts(baskets)
+    pairs = materialise(cooccurrence_counts(baskets), "rank-pairs")
     edges = pairs.select(F.col("ITEM_A").alias("SRC"), F.col("ITEM_B").alias("DST"), "BUYERS").unionByName(
         pairs.select(F.col("ITEM_B").alias("SRC"), F.col("ITEM_A").alias("DST"), "BUYERS")
     )
     out_weight = edges.groupBy("SRC").agg(F.sum("BUYERS").alias("W"))
-    transitions = materialise(
-        edges.join(out_weight, "SRC").select("SRC", "DST", (F.col("BUYERS") / F.col("W")).alias("P")),
-        "rank-edges",
-    )
     has_edges = out_weight.select(F.col("SRC").alias("ITEM_ID")).withColumn("_out", F.lit(True))
-    scores = materialise(
-        nodes.join(has_edges, "ITEM_ID", "left").select(
-            "ITEM_ID", F.coalesce("_out", F.lit(False)).alias("OUT"), F.lit(1.0 / n).alias("SCORE")
+    flags = nodes.join(has_edges, "ITEM_ID", "left").select(
+        "ITEM_ID", F.coalesce("_out", F.lit(False)).alias("OUT")
+    )
+    # Each step reads the previous scores once: every product has a self row
+    # (P NULL) that carries its old score and its out-edge flag through the
+    # same join and aggregate as the edges, so the plan grows linearly
+    # between lineage cuts.
+    moves = materialise(
+        edges.join(out_weight, "SRC")
+        .select("SRC", "DST", (F.col("BUYERS") / F.col("W")).alias("P"), F.lit(None).cast("boolean").alias("OUT"))
+        .unionByName(
+            flags.select(F.col("ITEM_ID").alias("SRC"), F.col("ITEM_ID").alias("DST"),
+                         F.lit(None).cast("double").alias("P"), "OUT")
         ),
-        "rank-scores",
+        "rank-moves",
     )
-    for _ in range(max_iterations):
-        dangling = scores.where(~F.col("OUT")).agg(F.sum("SCORE")).first()[0] or 0.0
-        src_scores = bounded_broadcast(scores.select(F.col("ITEM_ID").alias("SRC"), "SCORE"))
-        flow = transitions.join(src_scores, "SRC").groupBy(F.col("DST").alias("ITEM_ID")).agg(
-            F.sum(F.col("SCORE") * F.col("P")).alias("IN")
-        )
-        new = scores.join(flow, "ITEM_ID", "left").select(
-            "ITEM_ID", "OUT",
-            (F.lit((1 - damping) / n) + damping * (F.coalesce("IN", F.lit(0.0)) + F.lit(dangling / n))).alias("NEW"),
-            F.col("SCORE").alias("OLD"),
+    scores = materialise(flags.select("ITEM_ID", F.lit(1.0 / n).alias("SCORE")), "rank-scores")
+    # The score vector has n rows in every step, so one size check covers all.
+    broadcast_scores = n <= DEFAULT_BROADCAST_ROWS
+    dangling = flags.where(~F.col("OUT")).count() / n
+    cached = None
+    for step in range(1, max_iterations + 1):
+        src_scores = scores.select(F.col("ITEM_ID").alias("SRC"), "SCORE")
+        if broadcast_scores:
+            src_scores = F.broadcast(src_scores)
+        new = (
+            moves.join(src_scores, "SRC")
+            .groupBy(F.col("DST").alias("ITEM_ID"))
+            .agg(
+                F.sum(F.col("SCORE") * F.col("P")).alias("IN"),
+                F.max("OUT").alias("OUT"),
+                F.max(F.when(F.col("P").isNull(), F.col("SCORE"))).alias("OLD"),
+            )
+            .select(
+                "ITEM_ID", "OUT",
+                (F.lit((1 - damping) / n) + damping * (F.coalesce("IN", F.lit(0.0)) + F.lit(dangling / n))).alias("NEW"),
+                "OLD",
+            )
         )
-        new = materialise(new, "rank-scores")
-        change = new.agg(F.max(F.abs(F.col("NEW") - F.col("OLD")) / F.col("NEW"))).first()[0]
-        scores = new.select("ITEM_ID", "OUT", F.col("NEW").alias("SCORE"))
+        if step % checkpoint_every == 0:
+            new = materialise(new, "rank-scores")
+        else:
+            new = new.persist(StorageLevel.MEMORY_AND_DISK)
+        # One job per step: the largest relative change and the next dangling mass.
+        change, dangling = new.agg(
+            F.max(F.abs(F.col("NEW") - F.col("OLD")) / F.col("NEW")),
+            F.sum(F.when(~F.col("OUT"), F.col("NEW"))),
+        ).first()
+        dangling = dangling or 0.0
+        if cached is not None:
+            cached.unpersist()
+        cached = new if step % checkpoint_every else None
+        scores = new.select("ITEM_ID", F.col("NEW").alias("SCORE"))
         if change is not None and change < tolerance:
             break
     return scores.select("ITEM_ID", "SCORE")
