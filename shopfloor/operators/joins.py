@@ -79,6 +79,7 @@ def hot_key_join(
     max_hot_keys: int = DEFAULT_MAX_HOT_KEYS,
     key_source: DataFrame | None = None,
     sample_rows: int = DEFAULT_SAMPLE_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim`` (unique on ``dim_key``) with hot keys salted.
 
@@ -89,13 +90,15 @@ def hot_key_join(
     Hot keys are found on ``key_source`` (a DataFrame with a ``fact_key``
     column; the fact itself by default).  Passing the raw table the fact
     derives from lets detection read one column of a scan instead of
-    recomputing the fact.  Detection only decides where to salt: a key
-    misjudged either way still joins correctly.
+    recomputing the fact.  ``hot`` takes a list found earlier with
+    ``hot_keys`` instead, for loops that join the same fact many times.
+    Detection only decides where to salt: a key misjudged either way still
+    joins correctly.
     """
-    source = key_source if key_source is not None else fact
-    hot = F.broadcast(
-        hot_keys(source, fact_key, max_hot_keys, sample_rows).select(F.col(fact_key).alias("_hk"))
-    )
+    if hot is None:
+        source = key_source if key_source is not None else fact
+        hot = hot_keys(source, fact_key, max_hot_keys, sample_rows)
+    hot = F.broadcast(hot.select(F.col(fact_key).alias("_hk")))
 
     fact_s = (
         fact.join(hot, fact[fact_key] == F.col("_hk"), "left")

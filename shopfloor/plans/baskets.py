@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators.baskets import basket_items, cooccurrence_counts, similar_set_candidates
-from shopfloor.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, hot_key_join
+from shopfloor.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, hot_key_join, hot_keys
 from shopfloor.operators.lineage import materialise
 from shopfloor.operators.versions import distinct_purchases
 from shopfloor.sources import tables
@@ -287,17 +287,22 @@ def buyer_item_components(spark: SparkSession, base_dir: str, max_iterations: in
     Label propagation: every product starts labelled with itself; in each pass
     a buyer takes the least label of its products and each product the least
     label of its buyers, until no label changes.  Both steps are ``min``
-    aggregates (combined map-side); product labels are broadcast after a size
-    check and the buyer-to-product step salts hot buyers.  Labels are
-    materialised after every pass so the plan does not grow.
+    aggregates (combined map-side); product labels are broadcast after one
+    size check and the buyer-to-product step salts hot buyers, found once
+    before the first pass.  Labels are materialised after every pass so the
+    plan does not grow.
     """
     edges = materialise(_baskets(spark, base_dir), "component-edges")
     labels = materialise(
         edges.select("ITEM_ID").distinct().withColumn("LABEL", F.col("ITEM_ID")), "component-labels"
     )
+    # The edges and the number of products stay fixed across passes, so hot
+    # buyers are found and the label table's size is checked only once.
+    hot_buyers = materialise(hot_keys(edges, "PERSON_ID"), "component-hot-buyers")
+    broadcast_labels = labels.count() <= DEFAULT_BROADCAST_ROWS
     buyer_labels = None
     for _ in range(max_iterations):
-        item_labels = bounded_broadcast(labels)
+        item_labels = F.broadcast(labels) if broadcast_labels else labels
         buyer_labels = (
             edges.join(item_labels, "ITEM_ID")
             .groupBy("PERSON_ID")
@@ -305,7 +310,7 @@ def buyer_item_components(spark: SparkSession, base_dir: str, max_iterations: in
         )
         spread = hot_key_join(
             edges, buyer_labels.select(F.col("PERSON_ID").alias("_P"), "BLABEL"), "PERSON_ID", "_P",
-            how="inner",
+            how="inner", hot=hot_buyers,
         )
         new = spread.groupBy("ITEM_ID").agg(F.min("BLABEL").alias("NEW"))
         new = materialise(
@@ -317,7 +322,8 @@ def buyer_item_components(spark: SparkSession, base_dir: str, max_iterations: in
         labels = new.select("ITEM_ID", "LABEL")
         if changed == 0:
             break
-    buyers = edges.join(bounded_broadcast(labels), "ITEM_ID").groupBy("PERSON_ID").agg(
+    final_labels = F.broadcast(labels) if broadcast_labels else labels
+    buyers = edges.join(final_labels, "ITEM_ID").groupBy("PERSON_ID").agg(
         F.min("LABEL").alias("COMPONENT")
     )
     nodes = buyers.select(
