@@ -80,29 +80,79 @@ def generate_dataset(
         uuid_v4(seed, "person.id", F.col("PERSON_ORD")).alias("PERSON_ID"),
         "ITEM_ID",
     )
+    people_dim, items_dim = dimension_rows(keys, people_feed, n_people, catalogue, seed)
+
+    out_dir = out_dir or fresh_dir(spark, "generated")
+    write_csv(people_dim.select(*PERSON_CSV_COLUMNS), f"{out_dir}/person", max_rows)
+    write_csv(items_dim.select(*ITEM_CSV_COLUMNS), f"{out_dir}/item", max_rows)
+    write_csv(facts.select(*TRANSACTION_CSV_COLUMNS), f"{out_dir}/transaction", max_rows)
+    log.info("generated %d transactions under %s", size, out_dir)
+    return facts
+
+
+def dimension_rows(
+    keys: DataFrame, people_feed: DataFrame, n_people: int, catalogue: DataFrame, seed: str
+) -> tuple[DataFrame, DataFrame]:
+    """The person and item rows written on first use, one per entity introduced.
+
+    ``keys`` is an ``assign_keys`` result.  The n-th person introduced takes
+    the attributes of feed row n modulo the feed size and the n-th item is
+    catalogue row n, so the item table is a prefix of the catalogue and every
+    row of either table is used by the transaction that introduced it.  Both
+    keep ORD (the entity's 0-based introduction order) and FIRST_ROW (the
+    ROW_NO of that transaction) beside the CSV columns.  The feed sides are
+    bounded by the feeds, not by the generated size, and are broadcast only
+    behind a size check.
+    """
     feed_rows = bounded_broadcast(people_feed)
-    new_people = keys.where("PERSON_NEW").select("PERSON_ORD")
+    new_people = keys.where("PERSON_NEW").select(
+        F.col("PERSON_ORD").alias("ORD"), F.col("ROW_NO").alias("FIRST_ROW")
+    )
     people_dim = new_people.join(
-        feed_rows, F.pmod(new_people["PERSON_ORD"], F.lit(max(n_people, 1))) == feed_rows["P_ORD"]
+        feed_rows, F.pmod(new_people["ORD"], F.lit(max(n_people, 1))) == feed_rows["P_ORD"]
     ).select(
-        uuid_v4(seed, "person.id", F.col("PERSON_ORD")).alias("ID"),
+        "ORD",
+        "FIRST_ROW",
+        uuid_v4(seed, "person.id", F.col("ORD")).alias("ID"),
         "TITLE",
         name_concat("FIRST_NAME", "LAST_NAME").alias("NAME"),
         F.col("AGE").cast("string").alias("AGE"),
         "GENDER",
     )
-    new_items = keys.where("ITEM_NEW").select("ITEM_ORD")
+    new_items = keys.where("ITEM_NEW").select(
+        F.col("ITEM_ORD").alias("ORD"), F.col("ROW_NO").alias("FIRST_ROW")
+    )
     item_rows = bounded_broadcast(catalogue)
-    items_dim = new_items.join(item_rows, new_items["ITEM_ORD"] == item_rows["I_ORD"]).select(
-        "ID", F.col("PRICE").cast("string").alias("PRICE"), "CATEGORY"
+    items_dim = new_items.join(item_rows, new_items["ORD"] == item_rows["I_ORD"]).select(
+        "ORD", "FIRST_ROW", "ID", F.col("PRICE").cast("string").alias("PRICE"), "CATEGORY"
     )
+    return people_dim, items_dim
 
-    out_dir = out_dir or fresh_dir(spark, "generated")
-    write_csv(people_dim.select(*PERSON_CSV_COLUMNS), f"{out_dir}/person", max_rows)
-    write_csv(items_dim.select(*ITEM_CSV_COLUMNS), f"{out_dir}/item", max_rows)
-    write_csv(facts.select(*TRANSACTION_CSV_COLUMNS), f"{out_dir}/transaction", max_rows)
-    log.info("generated %d transactions under %s", size, out_dir)
-    return facts
+
+def materialize_dimension(
+    spark: SparkSession, base_dir: str, size: int | None = None, seed: str = DEFAULT_SEED
+) -> DataFrame:
+    """The person and item rows the generator writes on first use, as one table.
+
+    Generates ``size`` transactions (by default as many as the transaction
+    table holds) without writing files and returns TABLE ('person' or
+    'item'), ORD, FIRST_ROW, ID and the CSV columns of both tables, NULL
+    where a column belongs to the other table.
+    """
+    persons, items = feed_inputs(spark, base_dir, seed)
+    if size is None:
+        size = tables.transactions(spark, base_dir).count()
+    people_feed, n_people = numbered(persons, ["PAGE_NO", "FETCHED_AT", "POS"], "P_ORD")
+    catalogue, n_items = numbered(items, ["SEQ"], "I_ORD")
+    if size > 0 and n_people == 0:
+        raise ValueError("the person feed holds no usable person")
+    keys = materialise(assign_keys(spark, size, seed, n_items))
+    people_dim, items_dim = dimension_rows(keys, people_feed, n_people, catalogue, seed)
+    return people_dim.withColumn("TABLE", F.lit("person")).unionByName(
+        items_dim.withColumn("TABLE", F.lit("item")), allowMissingColumns=True
+    ).select(
+        "TABLE", "ORD", "FIRST_ROW", "ID", "TITLE", "NAME", "AGE", "GENDER", "PRICE", "CATEGORY"
+    )
 
 
 def feed_inputs(spark: SparkSession, base_dir: str, seed: str) -> tuple[DataFrame, DataFrame]:

@@ -3,6 +3,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from shopfloor.functions import empty_as_null
 from shopfloor.operators.keyassign import assign_keys
 from shopfloor.plans import generate as gen
 from shopfloor.sources.csv import read_csv
@@ -81,6 +82,43 @@ def test_generated_dataset_is_consistent(spark, sf001, scratch_dir):
                     assert sum(1 for _ in fh) - 1 <= 1000
 
 
+def test_dimensions_match_the_written_files(spark, sf001, scratch_dir):
+    out = os.path.join(scratch_dir, "gen")
+    persons, items = gen.feed_inputs(spark, sf001, SEED)
+    gen.generate_dataset(spark, persons, items, 2000, SEED, out)
+    dims = gen.materialize_dimension(spark, sf001, 2000, SEED)
+    assert dims.columns == ["TABLE", "ORD", "FIRST_ROW", "ID", "TITLE", "NAME", "AGE", "GENDER",
+                            "PRICE", "CATEGORY"]
+    # a CSV reader gives an empty field as NULL
+    people = dims.where("TABLE = 'person'").select(
+        *[empty_as_null(c).alias(c) for c in ["ID", "TITLE", "NAME", "AGE", "GENDER"]]
+    )
+    written = read_csv(spark, f"{out}/person")
+    assert people.exceptAll(written).count() == 0 and written.exceptAll(people).count() == 0
+    item_rows = dims.where("TABLE = 'item'")
+    written = read_csv(spark, f"{out}/item")
+    got = item_rows.select(*[empty_as_null(c).alias(c) for c in ["ID", "PRICE", "CATEGORY"]])
+    assert got.exceptAll(written).count() == 0 and written.exceptAll(got).count() == 0
+
+    # ordinals are 0..n-1 in order of first use, and the items are a prefix of the catalogue
+    for table in ["person", "item"]:
+        rows = dims.where(F.col("TABLE") == table).orderBy("ORD").collect()
+        assert [r["ORD"] for r in rows] == list(range(len(rows)))
+        assert [r["FIRST_ROW"] for r in rows] == sorted(r["FIRST_ROW"] for r in rows)
+        assert rows[0]["FIRST_ROW"] == 0
+    catalogue = items.orderBy("SEQ").select("ID").collect()
+    item_ids = [r["ID"] for r in item_rows.orderBy("ORD").collect()]
+    assert item_ids == [r["ID"] for r in catalogue[: len(item_ids)]]
+
+
+def test_dimensions_default_to_the_transaction_count(spark, sf001):
+    dims = gen.materialize_dimension(spark, sf001)
+    size = spark.read.parquet(f"{sf001}/txn_csv.parquet").count()
+    last = dims.agg(F.max("FIRST_ROW")).first()[0]
+    assert last is not None and last < size
+    assert dims.where("TABLE = 'person'").count() > 0
+
+
 def test_subsample_keeps_whole_buyers(spark, sf001, scratch_dir):
     a = gen.dataset_subsample(spark, sf001, 0.1, "s", os.path.join(scratch_dir, "a"))
     b = gen.dataset_subsample(spark, sf001, 0.1, "s", os.path.join(scratch_dir, "b"))
