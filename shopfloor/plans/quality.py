@@ -9,7 +9,7 @@ hot key reaches a single join task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions import (
@@ -96,17 +96,23 @@ def content_fingerprints(df: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def duplicate_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Files that repeat an earlier file's rows under another name."""
+    """Files that repeat an earlier file's rows under another name.
+
+    Each table is scanned once: the fingerprints hold one row per file, and
+    a window over equal fingerprints (spilling if a content repeats in very
+    many files) finds each group's earliest file without a second scan.
+    """
     parts = []
+    same_content = Window.partitionBy("ROWS", "H1", "H2")
     for name, df in _directories(spark, base_dir).items():
-        fp = content_fingerprints(df, CSV_COLUMNS[name])
-        groups = fp.groupBy("ROWS", "H1", "H2").agg(
-            F.min(F.struct("FILE_TIME", "SRC_FILE")).alias("ORIG"),
-            F.count(F.lit(1)).alias("FILES"),
-        ).where(F.col("FILES") >= 2)
-        copies = fp.join(groups, ["ROWS", "H1", "H2"], "inner").where(
-            F.col("SRC_FILE") != F.col("ORIG.SRC_FILE")
+        fp = content_fingerprints(df, CSV_COLUMNS[name]).where(
+            F.col("H1").isNotNull() & F.col("H2").isNotNull()
         )
+        copies = fp.select(
+            "*",
+            F.min(F.struct("FILE_TIME", "SRC_FILE")).over(same_content).alias("ORIG"),
+            F.count(F.lit(1)).over(same_content).alias("FILES"),
+        ).where((F.col("FILES") >= 2) & (F.col("SRC_FILE") != F.col("ORIG.SRC_FILE")))
         parts.append(
             copies.select(
                 F.lit(name).alias("TABLE_NAME"), "SRC_FILE",
