@@ -21,6 +21,7 @@ result.
 from __future__ import annotations
 
 import heapq
+import itertools
 import os
 import unicodedata
 import zlib
@@ -39,7 +40,7 @@ TIERS = (2048, 1024, 512, 256)
 END_ID = 1
 POOL_TOKENS = 8_000_000
 STEP_TOKENS = 65_536
-WORD_CACHE = 300_000
+KNOWN_PIECES = 1_000_000
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,"
@@ -47,17 +48,17 @@ PIECES = (
 )
 
 
-class WordEncoder:
-    """Ids of whole texts, with each different word encoded once.
+class PieceEncoder:
+    """Ids of whole texts, with each different piece of text encoded once.
 
     For tokenizers that drop white space, lower-case, split with one pattern
-    and merge bytes within a piece.  The words of a text that are not known
-    yet go through the tokenizer's model together, which costs a fraction of
+    and merge bytes within a piece.  The pieces that are not known yet go
+    through the tokenizer's model together, which costs a fraction of
     encoding every text in full and gives the same ids.  ``tokenizer_json`` is
     the content of the tokenizer's file.
     """
 
-    PATTERN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+    PATTERN = regex.compile(r"\p{L}+|'s|'t|'re|'ve|'m|'ll|'d|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
 
     def __init__(self, tokenizer_json: str):
         self.full = Tokenizer.from_str(tokenizer_json)
@@ -66,39 +67,33 @@ class WordEncoder:
         self.model.normalizer = normalizers.Sequence([])
         self.model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.letters = _byte_letters()
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.known) > WORD_CACHE:
+        if len(self.known) > KNOWN_PIECES:
             self.known.clear()
-        self._learn({word for words in split for word in words} - self.known.keys())
-        return [np.concatenate([self.known[word] for word in words]) for words in split]
-
-    def _learn(self, words: set[str]) -> None:
-        todo = []
-        for word in words:
-            if any(mark in word for mark in self.special):
-                ids = self.full.encode(word, add_special_tokens=False).ids
-                self.known[word] = np.array(ids, dtype="<u4")
-            else:
-                lowered = unicodedata.normalize("NFC", word).replace("Σ", "σ").lower()
-                todo.append((word, self.PATTERN.findall(lowered)))
-        line = " ".join("".join(self.letters[b] for b in p.encode()) for _, pieces in todo for p in pieces)
+        normal = (unicodedata.normalize("NFC", text).replace("Σ", "σ").lower() for text in texts)
+        split = [self.PATTERN.findall(text) for text in normal]
+        self._learn(list(set().union(*split).difference(self.known)))
+        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4") for pieces in split]
+        for i, text in enumerate(texts):
+            if any(mark in text for mark in self.special):
+                ids[i] = np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4")
+        return ids
+
+    def _learn(self, pieces: list[str]) -> None:
+        line = " ".join(pieces).encode().decode("latin-1").translate(self.letters)
         encoded = self.model.encode(line, add_special_tokens=False)
-        ids = np.array(encoded.ids, dtype="<u4")
-        piece_of_id = np.array(encoded.word_ids, dtype=np.int64)
-        first_piece = np.cumsum([0] + [len(pieces) for _, pieces in todo])
-        cuts = np.searchsorted(piece_of_id, first_piece)
-        for (word, _), start, end in zip(todo, cuts[:-1], cuts[1:]):
-            self.known[word] = ids[start:end].copy()
+        ids = np.array(encoded.ids, "<u4").tobytes()
+        cuts = 4 * np.searchsorted(encoded.word_ids or [0], np.arange(len(pieces) + 1))
+        self.known.update(zip(pieces, (ids[a:b] for a, b in itertools.pairwise(cuts.tolist()))))
 
 
-def _byte_letters() -> list[str]:
-    """The printable letter that byte-level vocabularies write for each byte value."""
+def _byte_letters() -> dict[int, str]:
+    """The printable letter that byte-level vocabularies write for each byte value but the space."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = iter(range(256, 512))
-    return [chr(b) if b in shown else chr(next(hidden)) for b in range(256)]
+    hidden = [byte for byte in range(256) if byte not in shown]
+    return {byte: chr(256 + i) for i, byte in enumerate(hidden) if byte != 32}
 
 
 class Pool:
@@ -185,7 +180,7 @@ def pack_documents(
         tokenizer_json = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json.value)
+        encoder = PieceEncoder(tokenizer_json.value)
         task = TaskContext.get().partitionId() << 32
         pool, held, n_windows, n_groups = Pool(), {}, 0, 0
 
@@ -211,9 +206,9 @@ def pack_documents(
         n_docs = 0
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for first in range(0, len(texts), 200):
-                part = encoder.encode([text or "" for text in texts[first : first + 200]])
-                for doc_id, ids in zip(batch.column(0)[first : first + 200].to_pylist(), part):
+            for first in range(0, len(texts), 500):
+                part = encoder.encode([text or "" for text in texts[first : first + 500]])
+                for doc_id, ids in zip(batch.column(0)[first : first + 500].to_pylist(), part):
                     held[n_docs] = (doc_id, np.append(ids, np.uint32(end_id)).astype("<u4"))
                     length, start = len(ids) + 1, 0
                     while length - start > tiers[0]:
