@@ -20,9 +20,11 @@ result.
 
 from __future__ import annotations
 
+import functools
 import heapq
 import itertools
 import os
+import re
 import unicodedata
 import zlib
 from collections import defaultdict
@@ -59,21 +61,26 @@ class PieceEncoder:
     """
 
     PATTERN = regex.compile(r"\p{L}+|'s|'t|'re|'ve|'m|'ll|'d|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
+    ASCII_PATTERN = re.compile(r"[a-z]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^ \t-\ra-z0-9]+")
 
     def __init__(self, tokenizer_json: str):
-        self.full = Tokenizer.from_str(tokenizer_json)
-        self.special = [t.content for t in self.full.get_added_tokens_decoder().values()]
+        self.json = tokenizer_json
         self.model = Tokenizer.from_str(tokenizer_json)
+        self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
         self.model.normalizer = normalizers.Sequence([])
         self.model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}
 
+    @functools.cached_property
+    def full(self) -> Tokenizer:
+        return Tokenizer.from_str(self.json)
+
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         if len(self.known) > KNOWN_PIECES:
             self.known.clear()
         normal = (unicodedata.normalize("NFC", text).replace("Σ", "σ").lower() for text in texts)
-        split = [self.PATTERN.findall(text) for text in normal]
+        split = [(self.ASCII_PATTERN if text.isascii() else self.PATTERN).findall(text) for text in normal]
         self._learn(list(set().union(*split).difference(self.known)))
         ids = [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4") for pieces in split]
         for i, text in enumerate(texts):
@@ -177,10 +184,12 @@ def pack_documents(
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     with open(path, encoding="utf-8") as file:
-        tokenizer_json = docs.sparkSession.sparkContext.broadcast(file.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": file.read()})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer_json.value)
+        if "encoder" not in shared.value:  # a Python worker keeps it, and the pieces it knows, for its later tasks
+            shared.value["encoder"] = PieceEncoder(shared.value["tokenizer"])
+        encoder = shared.value["encoder"]
         task = TaskContext.get().partitionId() << 32
         pool, held, n_windows, n_groups = Pool(), {}, 0, 0
 
