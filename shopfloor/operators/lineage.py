@@ -22,3 +22,14 @@ def materialise(df: DataFrame, purpose: str = "stage") -> DataFrame:
     path = fresh_dir(spark, purpose)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def as_table(df: DataFrame, purpose: str = "stage") -> DataFrame:
+    """``df`` computed once and read back as a Parquet table on shared storage.
+
+    Smaller than a checkpoint and computed in a single pass; the rows come
+    back in no particular order.
+    """
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
