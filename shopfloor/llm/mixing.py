@@ -21,7 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import stored, word_count
+from shopfloor.llm.common import word_count
+from shopfloor.operators.lineage import as_table
 
 BLOCKS = 100_000
 MAX_REPEATS = 3
@@ -133,7 +134,7 @@ def mix_sources(
     over all tasks.
     """
     cell = F.pmod(F.xxhash64(F.lit(seed), F.col(id_col)), F.lit(ORDER_CELLS))
-    rows = stored(
+    rows = as_table(
         docs.select(
             F.col(id_col).alias("doc_id"),
             F.col(source_col).alias("source"),

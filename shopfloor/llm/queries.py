@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import exact_dedup, mixing, packing, ring_sharding
+from shopfloor.llm import exact_dedup, mixing, packing, ring_sharding, simhash
 from shopfloor.sources.tables import read_table
 
 
@@ -41,3 +41,8 @@ def source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     """All documents packed into training sequences of up to 2048 tokens."""
     return packing.pack_documents(read_table(spark, base_dir, "documents"))
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document with its fingerprint and its group of near copies."""
+    return simhash.near_duplicates(read_table(spark, base_dir, "documents"))
