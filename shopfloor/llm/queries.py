@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import exact_dedup, mixing, packing, ring_sharding, simhash
+from shopfloor.llm import exact_dedup, html_text, mixing, packing, ring_sharding, simhash
 from shopfloor.sources.tables import read_table
 
 
@@ -46,3 +46,8 @@ def packed_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document with its fingerprint and its group of near copies."""
     return simhash.near_duplicates(read_table(spark, base_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The main text of every stored web page."""
+    return html_text.extract_pages(read_table(spark, base_dir, "pages"))
