@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import exact_dedup, html_text, mixing, packing, ring_sharding, simhash
+from shopfloor.llm import exact_dedup, html_text, mixing, packing, ring_sharding, simhash, vector_tree
 from shopfloor.sources.tables import read_table
 
 
@@ -51,3 +51,8 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main text of every stored web page."""
     return html_text.extract_pages(read_table(spark, base_dir, "pages"))
+
+
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every twentieth embedding the 20 others of largest inner product."""
+    return vector_tree.nearest_vectors(read_table(spark, base_dir, "embeddings"), "vec_id % 20 = 0", k=20)
