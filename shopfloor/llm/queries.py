@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import exact_dedup, html_text, mixing, packing, ring_sharding, simhash, vector_tree
+from shopfloor.llm import exact_dedup, html_text, mixing, ngram_trie, packing, ring_sharding, simhash, vector_tree
 from shopfloor.sources.tables import read_table
 
 
@@ -56,3 +56,8 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every twentieth embedding the 20 others of largest inner product."""
     return vector_tree.nearest_vectors(read_table(spark, base_dir, "embeddings"), "vec_id % 20 = 0", k=20)
+
+
+def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's log-probability under an n-gram model of the corpus."""
+    return ngram_trie.score_documents(read_table(spark, base_dir, "documents"))
