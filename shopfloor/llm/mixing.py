@@ -177,3 +177,16 @@ def _before(column: str, window: Window) -> Column:
     """Sum of ``column`` over the earlier rows of ``window``."""
     total = F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return total - F.col(column)
+
+
+def mixed_documents(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """``docs`` as the mix takes them: whole rows, repeated or left out, all columns as they were.
+
+    A row appears as often as the words taken of it fill its text, rounded to
+    the nearest whole number, so at most one row per source is rounded.
+    """
+    taken = mix_sources(docs, id_col=id_col, **options).where("taken > 0")
+    copies = taken.groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("copies"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    joined = rows.join(copies.where("copies > 0"), F.col("row")[id_col].eqNullSafe(F.col("doc_id")))
+    return joined.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

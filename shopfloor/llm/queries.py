@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import exact_dedup, html_text, mixing, ngram_trie, packing, ring_sharding, simhash, vector_tree
+from shopfloor.llm import exact_dedup, html_text, kneser_ney, mixing, ngram_trie, packing, ring_sharding, simhash, vector_tree
 from shopfloor.sources.tables import read_table
 
 
@@ -61,3 +61,8 @@ def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's log-probability under an n-gram model of the corpus."""
     return ngram_trie.score_documents(read_table(spark, base_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's perplexity and whether it is kept in its language."""
+    return kneser_ney.rate_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
