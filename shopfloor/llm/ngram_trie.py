@@ -4,7 +4,7 @@ The model interpolates bigrams with unigrams:
 ``p(w | h) = (c(h, w) + PRIOR * p(w)) / (c(h) + PRIOR)`` with
 ``p(w) = (c(w) - discount) / N``; what the discount frees goes to all unknown
 words together.  Contexts are the most frequent words, the start of a text,
-and one context for all other words.
+and a fixed number of classes for all other words.
 
 Everything is counted and scored in shards of bounded size.  A first pass
 counts the training words of the whole corpus and keeps the totals and a
@@ -37,7 +37,8 @@ from pyspark.sql import functions as F
 
 PRIOR = 40.0
 CONTEXTS = 60_000
-OTHER_CONTEXT, START_CONTEXT = 65_534, 65_535
+CLASSES, FIRST_CLASS = 1024, 64_000  # contexts shared by all words that are not frequent
+START_CONTEXT = 65_535
 SHARD_TOKENS = 2_000_000
 COUNT_SHARDS = 256
 END_OF_TEXT = np.uint64(xxhash.xxh64_intdigest(b" "))
@@ -214,27 +215,39 @@ def count_corpus(docs: DataFrame) -> dict:
             "tokens": [int(counts.sum())], "distinct": [len(keys)],
             "once": [int((counts == 1).sum())], "twice": [int((counts == 2).sum())],
             "top": [pack(keys[top], np.uint64)], "top_counts": [pack(counts[top], np.int64)],
+            "classes": [pack(class_counts(keys, counts), np.float64)],
         })
 
     shards = (
         docs.mapInArrow(count, "shard long, words binary, counts binary").groupBy("shard")
-        .applyInArrow(total, "tokens long, distinct long, once long, twice long, top binary, top_counts binary")
+        .applyInArrow(total, "tokens long, distinct long, once long, twice long, top binary, top_counts binary, classes binary")
         .collect()
     )
     frequent = np.frombuffer(b"".join(r["top"] for r in shards) or pack(END_OF_TEXT[None], np.uint64), np.uint64)
     counts = np.frombuffer(b"".join(r["top_counts"] for r in shards) or bytes(8), np.int64)
     order = np.argsort(frequent)
     tokens, distinct, once, twice = (sum(r[c] for r in shards) for c in ("tokens", "distinct", "once", "twice"))
-    return corpus_model(frequent[order], counts[order], tokens, distinct, once, twice)
+    classes = sum((np.frombuffer(r["classes"]) for r in shards), np.zeros(CLASSES)) - class_counts(frequent, counts)
+    return corpus_model(frequent[order], counts[order], classes, tokens, distinct, once, twice)
 
 
-def corpus_model(frequent: np.ndarray, counts: np.ndarray, tokens: int, distinct: int, once: int, twice: int) -> dict:
+def class_of(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(20)) % np.uint64(CLASSES)
+
+
+def class_counts(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    return np.bincount(class_of(words).astype(np.int64), counts, CLASSES)
+
+
+def corpus_model(
+    frequent: np.ndarray, counts: np.ndarray, classes: np.ndarray, tokens: int, distinct: int, once: int, twice: int
+) -> dict:
     """What every shard needs to know of the whole corpus; its size is fixed."""
     texts = int(counts[frequent == END_OF_TEXT].sum())
     context_counts = np.zeros(65_536)
     context_counts[: len(counts)] = counts
     context_counts[START_CONTEXT] = texts
-    context_counts[OTHER_CONTEXT] = max(0, tokens - counts.sum())
+    context_counts[FIRST_CLASS : FIRST_CLASS + CLASSES] = classes
     discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5
     return {
         "frequent": frequent, "frequent_counts": counts, "context_counts": context_counts,
@@ -269,7 +282,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
             lengths, words = np.array([len(t) for t in texts]), np.concatenate(texts)
             at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
             found = frequent[at] == words
-            context = np.roll(np.where(found, at, OTHER_CONTEXT), 1)
+            context = np.roll(np.where(found, at, FIRST_CLASS + class_of(words).astype(np.int64)), 1)
             context[np.cumsum(lengths) - lengths] = START_CONTEXT
             hot = found & (counts[at] > spread)
             shard = ((words >> np.uint64(8)) + np.where(hot, context, 0).astype(np.uint64)) % np.uint64(shards)
