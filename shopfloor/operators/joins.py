@@ -18,10 +18,11 @@ keys are replicated, ``salts`` times each; cold keys join as usual.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfloor.operators.lineage import as_table
+
 DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_SALTS = 32
 DEFAULT_MAX_HOT_KEYS = 256
@@ -33,9 +34,10 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
 
     The count is one small job over an already reduced side; it is the
     explicit size check that makes the broadcast safe at any scale.  The
-    side is cached by that job so the join does not compute it again.
+    side is written once to shared storage, so the join does not compute it
+    again and no later query meets a cached copy of it.
     """
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    df = as_table(df, "broadcast-side")
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

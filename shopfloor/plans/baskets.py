@@ -7,6 +7,7 @@ purchases with both keys known).
 
 from __future__ import annotations
 
+import itertools
 import math
 
 from pyspark import StorageLevel
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.operators.baskets import basket_items, cooccurrence_counts, similar_set_candidates
-from shopfloor.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, hot_key_join, hot_keys
+from shopfloor.operators.components import connected_components
+from shopfloor.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from shopfloor.operators.lineage import materialise
 from shopfloor.operators.versions import distinct_purchases
 from shopfloor.sources import tables
@@ -195,7 +197,6 @@ def item_copurchase_rank(
     base_dir: str,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_iterations: int = 200,
     checkpoint_every: int = 5,
 ) -> DataFrame:
     """Stationary scores of a damped random walk on the weighted co-purchase graph.
@@ -244,7 +245,7 @@ def item_copurchase_rank(
     broadcast_scores = n <= DEFAULT_BROADCAST_ROWS
     dangling = flags.where(~F.col("OUT")).count() / n
     cached = None
-    for step in range(1, max_iterations + 1):
+    for step in itertools.count(1):
         src_scores = scores.select(F.col("ITEM_ID").alias("SRC"), "SCORE")
         if broadcast_scores:
             src_scores = F.broadcast(src_scores)
@@ -281,57 +282,19 @@ def item_copurchase_rank(
     return scores.select("ITEM_ID", "SCORE")
 
 
-def buyer_item_components(spark: SparkSession, base_dir: str, max_iterations: int = 1000) -> DataFrame:
+def buyer_item_components(spark: SparkSession, base_dir: str) -> DataFrame:
     """Connected components of the buyer-product graph, named by their least product.
 
-    Label propagation: every product starts labelled with itself; in each pass
-    a buyer takes the least label of its products and each product the least
-    label of its buyers, until no label changes.  Both steps are ``min``
-    aggregates (combined map-side); product labels are broadcast after one
-    size check and the buyer-to-product step salts hot buyers, found once
-    before the first pass.  Labels are materialised after every pass so the
-    plan does not grow.
+    A leading digit tells products from buyers and sorts products first, so
+    the least node of a component is its least product.
     """
-    edges = materialise(_baskets(spark, base_dir), "component-edges")
-    labels = materialise(
-        edges.select("ITEM_ID").distinct().withColumn("LABEL", F.col("ITEM_ID")), "component-labels"
+    links = _baskets(spark, base_dir).select(
+        F.concat(F.lit("0"), "ITEM_ID").alias("ITEM"), F.concat(F.lit("1"), "PERSON_ID").alias("PERSON")
     )
-    # The edges and the number of products stay fixed across passes, so hot
-    # buyers are found and the label table's size is checked only once.
-    hot_buyers = materialise(hot_keys(edges, "PERSON_ID"), "component-hot-buyers")
-    broadcast_labels = labels.count() <= DEFAULT_BROADCAST_ROWS
-    buyer_labels = None
-    for _ in range(max_iterations):
-        item_labels = F.broadcast(labels) if broadcast_labels else labels
-        buyer_labels = (
-            edges.join(item_labels, "ITEM_ID")
-            .groupBy("PERSON_ID")
-            .agg(F.min("LABEL").alias("BLABEL"))
-        )
-        spread = hot_key_join(
-            edges, buyer_labels.select(F.col("PERSON_ID").alias("_P"), "BLABEL"), "PERSON_ID", "_P",
-            how="inner", hot=hot_buyers,
-        )
-        new = spread.groupBy("ITEM_ID").agg(F.min("BLABEL").alias("NEW"))
-        new = materialise(
-            labels.join(new, "ITEM_ID").select("ITEM_ID", F.least("LABEL", "NEW").alias("LABEL"),
-                                               (F.col("NEW") < F.col("LABEL")).alias("CHANGED")),
-            "component-labels",
-        )
-        changed = new.where("CHANGED").count()
-        labels = new.select("ITEM_ID", "LABEL")
-        if changed == 0:
-            break
-    final_labels = F.broadcast(labels) if broadcast_labels else labels
-    buyers = edges.join(final_labels, "ITEM_ID").groupBy("PERSON_ID").agg(
-        F.min("LABEL").alias("COMPONENT")
-    )
-    nodes = buyers.select(
-        F.lit("person").alias("NODE_TYPE"), F.col("PERSON_ID").alias("NODE_ID"), "COMPONENT"
-    ).unionByName(
-        labels.select(F.lit("item").alias("NODE_TYPE"), F.col("ITEM_ID").alias("NODE_ID"),
-                      F.col("LABEL").alias("COMPONENT"))
+    nodes = connected_components(links, "ITEM", "PERSON").select(
+        F.when(F.col("node").startswith("0"), "item").otherwise("person").alias("NODE_TYPE"),
+        F.expr("substring(node, 2)").alias("NODE_ID"),
+        F.expr("substring(component, 2)").alias("COMPONENT"),
     )
-    nodes = materialise(nodes, "component-nodes")
     sizes = nodes.groupBy("COMPONENT").agg(F.count(F.lit(1)).alias("COMPONENT_SIZE"))
     return nodes.join(sizes, "COMPONENT").select("NODE_TYPE", "NODE_ID", "COMPONENT", "COMPONENT_SIZE")

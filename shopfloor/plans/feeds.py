@@ -74,7 +74,7 @@ def page_status_report(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("ROWS"),
         F.count_distinct("page_no").alias("PAGES"),
         F.count("RESULTS").alias("PARSED"),
-        F.coalesce(F.sum(F.size("RESULTS")), F.lit(0)).cast("bigint").alias("RESULTS"),
+        F.coalesce(F.sum(F.array_size("RESULTS")), F.lit(0)).cast("bigint").alias("RESULTS"),
     )
 
 

@@ -96,7 +96,7 @@ def start_page_windows(
     counts = parsed.groupBy(F.window("fetched_at", "1 hour")).agg(
         F.count(F.lit(1)).alias("ROWS"),
         F.count(F.when(F.col("status").between(200, 299), 1)).alias("OK_ROWS"),
-        F.coalesce(F.sum(F.size("RESULTS")), F.lit(0)).cast("bigint").alias("RESULTS"),
+        F.coalesce(F.sum(F.array_size("RESULTS")), F.lit(0)).cast("bigint").alias("RESULTS"),
     ).select(
         F.col("window.start").alias("WINDOW_START"),
         F.col("window.end").alias("WINDOW_END"),
