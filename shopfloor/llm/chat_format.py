@@ -40,20 +40,20 @@ class Layout:
 
 
 LAYOUTS = (
-    Layout(("messages[].role", "messages[].content"), "transform(messages, m -> struct(m.role, m.content))"),
+    Layout(("messages[].role", "messages[].content"), "transform(messages, m -> named_struct('role', m.role, 'text', m.content))"),
     Layout(
         ("conversations[].from", "conversations[].value"),
-        "transform(conversations, m -> struct("
-        "CASE m.`from` WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.`from` END, m.value))",
+        "transform(conversations, m -> named_struct('role', "
+        "CASE m.`from` WHEN 'human' THEN 'user' WHEN 'gpt' THEN 'assistant' ELSE m.`from` END, 'text', m.value))",
     ),
     Layout(("turn", "role", "text"), "array_sort(collect_list(struct(turn, role, text)))", by_turn=True),
     Layout(
         ("instruction", "input", "output"),
-        "array(struct('user', concat_ws('\\n', instruction, nullif(input, ''))), struct('assistant', output))",
+        "array(named_struct('role', 'user', 'text', concat_ws('\\n', instruction, nullif(input, ''))), named_struct('role', 'assistant', 'text', output))",
     ),
-    Layout(("instruction", "output"), "array(struct('user', instruction), struct('assistant', output))"),
-    Layout(("prompt", "completion"), "array(struct('user', prompt), struct('assistant', completion))"),
-    Layout(("prompt", "response"), "array(struct('user', prompt), struct('assistant', response))"),
+    Layout(("instruction", "output"), "array(named_struct('role', 'user', 'text', instruction), named_struct('role', 'assistant', 'text', output))"),
+    Layout(("prompt", "completion"), "array(named_struct('role', 'user', 'text', prompt), named_struct('role', 'assistant', 'text', completion))"),
+    Layout(("prompt", "response"), "array(named_struct('role', 'user', 'text', prompt), named_struct('role', 'assistant', 'text', response))"),
 )
 
 
@@ -90,13 +90,8 @@ def canonical_turns(records: DataFrame, id_col: str = "conv_id") -> DataFrame:
     turns = F.expr(layout.turns).alias("turns")
     name = F.col(id_col).alias("conv_id")
     rows = records.groupBy(name).agg(turns) if layout.by_turn else records.select(name, turns)
-    role, text = ("role", "text") if layout.by_turn else ("col1", "col2")
-    if "messages[].role" in layout.paths:
-        role, text = "role", "content"
-    elif "conversations[].from" in layout.paths:
-        text = "value"
     return rows.select("conv_id", F.transform(F.coalesce("turns", F.array()), lambda t: F.struct(
-        F.coalesce(t[role], F.lit("")).alias("role"), F.coalesce(t[text], F.lit("")).alias("text")
+        F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")
     )).alias("turns"))
 
 

@@ -5,8 +5,7 @@ block by itself: page furniture (menus, headers, footers, sidebars, notices,
 adverts, forms, comments) and blocks full of links go; blocks of the marked
 article stay, and elsewhere long blocks with many stop words.  Short or
 doubtful blocks stay open.  The second pass gives those the label of their
-nearest decided neighbours: kept between two kept blocks, dropped between
-two dropped ones, and otherwise as the nearer one.
+nearest decided neighbour.
 
 Defined cases: null or empty HTML, and pages without main text, give an empty
 text.  Unclosed tags end with the element around them; an unclosed comment or
@@ -136,10 +135,10 @@ def first_label(text: str, block: Block) -> bool | None:
 
 
 def settled(labels: list[bool | None]) -> list[bool]:
-    """Open labels taken from the nearest decided neighbour, the one before at equal distance.
+    """Open labels taken from the nearest decided neighbour.
 
-    Furniture ends a page on both sides, so a page without any kept block
-    keeps none.
+    At equal distance the one after decides, as a heading belongs to the text
+    below it.  A page without any kept block keeps none.
     """
     known = [i for i, label in enumerate(labels) if label is not None]
     result, after = [], 0
@@ -147,7 +146,7 @@ def settled(labels: list[bool | None]) -> list[bool]:
         while after < len(known) and known[after] < i:
             after += 1
         near = [known[j] for j in (after - 1, after) if 0 <= j < len(known)]
-        nearest = min(near, key=lambda j: abs(j - i), default=None)
+        nearest = min(near, key=lambda j: (abs(j - i), -j), default=None)
         result.append(label if label is not None else nearest is not None and bool(labels[nearest]))
     return result
 
