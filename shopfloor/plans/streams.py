@@ -101,7 +101,7 @@ def transactions_stream_dedup(spark: SparkSession, base_dir: str, root: str | No
     root, target = _workspace(spark, "transaction-dedup", root)
     txn = table_stream(spark, base_dir, "txn_csv")
     jobs.run_to_end(jobs.start_transaction_dedup(txn, f"{root}/checkpoint", target))
-    return jobs.deduplicated_transactions(target)
+    return jobs.publish_transactions(target)
 
 
 TRANSACTIONS_STREAM_DEDUP_SQL = """

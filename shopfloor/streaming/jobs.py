@@ -2,8 +2,8 @@
 
 Every job reads a file stream, keeps its progress and state in a checkpoint
 folder, and writes each micro-batch exactly once: a restarted query replays
-at most the batch it was in, and the table sinks skip a batch whose commit
-record already exists.  Run them with ``trigger(availableNow=True)`` to
+at most the batch it was in, and the table sinks skip a batch that this
+checkpoint has already committed.  Run them with ``trigger(availableNow=True)`` to
 catch up and stop, or with a processing-time trigger to run continuously.
 
 Late rows are never dropped: the aggregations keep no watermark, so their
@@ -35,8 +35,10 @@ def file_stream(
 class BatchAppendSink:
     """A ``foreachBatch`` sink that appends each micro-batch to a table once.
 
-    The batch id goes into the table's commit record; a batch replayed after
-    a restart finds its record and writes nothing.
+    The checkpoint's own id and the batch id go into the table's commit
+    record.  A batch replayed after a restart finds its record and changes
+    nothing; a new checkpoint on an old table never meets such a record.  The
+    replayed batch is still computed, as its state has to be committed again.
     """
 
     def __init__(self, target: FolderTarget, name: str, query: str,
@@ -44,10 +46,12 @@ class BatchAppendSink:
         self.target, self.name, self.query, self.transform = target, name, query, transform
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        run = f"{self.query}:{batch_id}"
+        checkpoint_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        run = f"{self.query}:{checkpoint_id}:{batch_id}"
+        out = self.transform(batch) if self.transform else batch
         if self.target.committed_by(self.name, run):
+            out.write.format("noop").mode("overwrite").save()
             return
-        out = self.transform(batch) if self.transform else batch
         self.target.append(self.name, out.withColumn("_BATCH", F.lit(batch_id)), run=run)
 
 
@@ -75,9 +79,13 @@ def start_person_feed_ingest(
     distinct_pages = pages.dropDuplicates(["page_no", "fetched_at"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        persons, quarantine = feeds.quarantine_person_pages(batch, seed)
-        BatchAppendSink(target, "persons", "person-feed")(persons, batch_id)
-        BatchAppendSink(target, "quarantine", "person-feed")(quarantine, batch_id)
+        batch = batch.persist()  # read once for both tables
+        try:
+            persons, quarantine = feeds.quarantine_person_pages(batch, seed)
+            BatchAppendSink(target, "persons", "person-feed")(persons, batch_id)
+            BatchAppendSink(target, "quarantine", "person-feed")(quarantine, batch_id)
+        finally:
+            batch.unpersist()
 
     writer = distinct_pages.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -123,7 +131,7 @@ def start_item_counts(
 
     Exact distinct buyers need the buyer in the key; each batch appends the
     (item, buyer) groups it changed, and ``item_counts`` reads the latest
-    version of every group.
+    version of every group, which is the one with the largest count.
     """
     pairs = txn.groupBy("ITEM_ID", "PERSON_ID").agg(
         F.count(F.lit(1)).alias("ROWS"), F.max("FILE_TIME").alias("LAST_FILE_TIME")
@@ -139,12 +147,12 @@ def item_counts(target: FolderTarget) -> DataFrame:
     """Per ITEM_ID: rows, distinct buyers and the latest file time so far."""
     updates = target.read("item_buyer_counts")
     latest = updates.groupBy("ITEM_ID", "PERSON_ID").agg(
-        F.max(F.struct("_BATCH", "ROWS", "LAST_FILE_TIME")).alias("L")
+        F.max("ROWS").alias("ROWS"), F.max("LAST_FILE_TIME").alias("LAST_FILE_TIME")
     )
     return latest.groupBy("ITEM_ID").agg(
-        F.sum("L.ROWS").cast("bigint").alias("ROWS"),
+        F.sum("ROWS").cast("bigint").alias("ROWS"),
         F.count("PERSON_ID").alias("BUYERS"),
-        F.max("L.LAST_FILE_TIME").alias("LAST_FILE_TIME"),
+        F.max("LAST_FILE_TIME").alias("LAST_FILE_TIME"),
     )
 
 
@@ -182,22 +190,29 @@ def start_transaction_dedup(
     """Keep the first-written version of every transaction ID.
 
     State holds one row per ID: the least (FILE_TIME, SRC_FILE, PERSON_ID,
-    ITEM_ID), NULL lowest.  A later-arriving earlier version replaces it.
+    ITEM_ID), NULL lowest.  Each batch appends the versions it changed to
+    ``transaction_versions``; ``publish_transactions`` makes the table with one
+    row per ID from them.
     """
     first = txn.groupBy("ID").agg(
         F.min(F.struct("FILE_TIME", "SRC_FILE", "PERSON_ID", "ITEM_ID")).alias("F")
     ).select("ID", "F.PERSON_ID", "F.ITEM_ID", "F.FILE_TIME", "F.SRC_FILE")
     writer = first.writeStream.outputMode("update").foreachBatch(
-        BatchAppendSink(target, "first_transactions", "transaction-dedup")
+        BatchAppendSink(target, "transaction_versions", "transaction-dedup")
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
-def deduplicated_transactions(target: FolderTarget) -> DataFrame:
-    """One row per ID: its earliest version seen so far."""
-    versions = target.read("first_transactions")
+def publish_transactions(target: FolderTarget) -> DataFrame:
+    """Replace ``first_transactions`` with one row per ID: its earliest version seen so far.
+
+    Run it after a catch-up or on a schedule: it rewrites the table once,
+    however many batches have arrived since the last time.
+    """
+    versions = target.read("transaction_versions")
     latest = versions.groupBy("ID").agg(
         F.min(F.struct("FILE_TIME", "SRC_FILE", "PERSON_ID", "ITEM_ID")).alias("F")
     )
-    return latest.select("ID", "F.PERSON_ID", "F.ITEM_ID", "F.FILE_TIME")
+    target.replace("first_transactions", latest.select("ID", "F.PERSON_ID", "F.ITEM_ID", "F.FILE_TIME"))
+    return target.read("first_transactions")

@@ -62,4 +62,43 @@ def test_streams_survive_restarts_without_repeats(spark, sf001, scratch_dir):
         jobs.run_to_end(jobs.start_item_counts(stream, checkpoint, target))
         jobs.run_to_end(jobs.start_transaction_dedup(stream, dedup_cp, target))
     assert_same(jobs.item_counts(target), duck(sf001, streams.TRANSACTIONS_STREAM_COUNTS_SQL))
-    assert_same(jobs.deduplicated_transactions(target), duck(sf001, streams.TRANSACTIONS_STREAM_DEDUP_SQL))
+    assert_same(jobs.publish_transactions(target), duck(sf001, streams.TRANSACTIONS_STREAM_DEDUP_SQL))
+
+
+def _forget_last_commit(checkpoint):
+    """Leave a checkpoint as a crash between the table's commit and the stream's own leaves it."""
+    commits = os.path.join(checkpoint, "commits")
+    last = max((name for name in os.listdir(commits) if name.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+
+
+def test_streams_survive_a_crash_between_commits(spark, sf001, scratch_dir):
+    txn = streams.table_stream(spark, sf001, "txn_csv")
+    pages = streams.table_stream(spark, sf001, "person_pages")
+    target = FolderTarget(spark, os.path.join(scratch_dir, "tables"))
+    starts = {
+        "counts": lambda cp: jobs.start_item_counts(txn, cp, target),
+        "dedup": lambda cp: jobs.start_transaction_dedup(txn, cp, target),
+        "persons": lambda cp: jobs.start_person_feed_ingest(pages, cp, target, "seed"),
+    }
+    for name, start in starts.items():
+        checkpoint = os.path.join(scratch_dir, name)
+        jobs.run_to_end(start(checkpoint))
+        _forget_last_commit(checkpoint)
+        jobs.run_to_end(start(checkpoint))
+    first = jobs.publish_transactions(target)
+    assert_same(first, duck(sf001, streams.TRANSACTIONS_STREAM_DEDUP_SQL))
+    assert_same(jobs.item_counts(target), duck(sf001, streams.TRANSACTIONS_STREAM_COUNTS_SQL))
+    assert_same(jobs.ingested_persons(target).drop("ID"), duck(sf001, PERSON_FEED_PERSONS_SQL))
+
+
+def test_new_checkpoint_on_an_old_table_loses_nothing(spark, sf001, scratch_dir):
+    txn = spark.read.parquet(f"{sf001}/txn_csv.parquet")
+    target = FolderTarget(spark, os.path.join(scratch_dir, "tables"))
+    halves = _split_into_files(spark, txn, "FILE_TIME", os.path.join(scratch_dir, "halves"), 2)
+    for i, half in enumerate(halves):
+        stream = jobs.file_stream(spark, half, txn.schema)
+        jobs.run_to_end(jobs.start_transaction_dedup(stream, os.path.join(scratch_dir, f"cp{i}"), target))
+    assert_same(jobs.publish_transactions(target), duck(sf001, streams.TRANSACTIONS_STREAM_DEDUP_SQL))
