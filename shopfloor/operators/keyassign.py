@@ -32,7 +32,8 @@ def running_count(df: DataFrame, row: str, flag: str, out: str, bucket_rows: int
 
     ``row`` is a dense 0-based BIGINT.  Buckets of ``bucket_rows``
     consecutive rows carry the work: their totals become offsets (one row
-    per bucket, broadcast back), and each bucket adds a running sum of its own.
+    per bucket), and each bucket adds a running sum of its own.  The join
+    and the window share one partitioning by bucket.
     """
     bucket = F.floor(F.col(row) / F.lit(bucket_rows)).cast("bigint")
     tagged = df.withColumn("_bucket", bucket).withColumn("_f", F.col(flag).cast("bigint"))
@@ -47,7 +48,7 @@ def running_count(df: DataFrame, row: str, flag: str, out: str, bucket_rows: int
     ).select("_bucket", "_off")
     within = Window.partitionBy("_bucket").orderBy(row).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        tagged.join(F.broadcast(offsets), "_bucket")
+        tagged.join(offsets, "_bucket")
         .withColumn(out, F.col("_off") + F.sum("_f").over(within))
         .drop("_bucket", "_f", "_off")
     )

@@ -18,6 +18,7 @@ from shopfloor.functions import empty_as_null, name_concat, uuid_v4
 from shopfloor.operators.joins import bounded_broadcast
 from shopfloor.operators.keyassign import assign_keys
 from shopfloor.operators.lineage import materialise
+from shopfloor.plans.feeds import new_seed
 from shopfloor.plans.loads import load_dataset
 from shopfloor.sources import feeds, tables
 from shopfloor.sources.csv import (
@@ -48,6 +49,12 @@ def numbered(df: DataFrame, order: list[str], name: str) -> tuple[DataFrame, int
     return with_row_index(df.orderBy(*order), name)
 
 
+def distinct_products(items: DataFrame) -> DataFrame:
+    """Every product ID once, as the catalogue's first row of it has it."""
+    first = items.groupBy("ID").agg(F.min(F.struct("SEQ", "CATEGORY", "PRICE")).alias("F"))
+    return first.select("F.SEQ", "ID", "F.CATEGORY", "F.PRICE")
+
+
 def generate_dataset(
     spark: SparkSession,
     persons: DataFrame,
@@ -64,11 +71,11 @@ def generate_dataset(
     FIRST_NAME, LAST_NAME, AGE, GENDER), taken in feed order; when more
     people are introduced than the feed holds, attributes repeat from its
     start while every person still gets a fresh ID.  ``items`` are catalogue
-    items (SEQ, ID, CATEGORY, PRICE) taken in SEQ order.  Returns ROW_NO,
+    items (SEQ, ID, CATEGORY, PRICE) taken in SEQ order, each ID once.  Returns ROW_NO,
     ID, PERSON_ID, ITEM_ID of every transaction.
     """
     people_feed, n_people = numbered(persons, ["PAGE_NO", "FETCHED_AT", "POS"], "P_ORD")
-    catalogue, n_items = numbered(items, ["SEQ"], "I_ORD")
+    catalogue, n_items = numbered(distinct_products(items), ["SEQ"], "I_ORD")
     if size > 0 and n_people == 0:
         raise ValueError("the person feed holds no usable person")
     keys = materialise(assign_keys(spark, size, seed, n_items, partitions))
@@ -143,7 +150,7 @@ def materialize_dimension(
     if size is None:
         size = tables.transactions(spark, base_dir).count()
     people_feed, n_people = numbered(persons, ["PAGE_NO", "FETCHED_AT", "POS"], "P_ORD")
-    catalogue, n_items = numbered(items, ["SEQ"], "I_ORD")
+    catalogue, n_items = numbered(distinct_products(items), ["SEQ"], "I_ORD")
     if size > 0 and n_people == 0:
         raise ValueError("the person feed holds no usable person")
     keys = materialise(assign_keys(spark, size, seed, n_items))
@@ -200,7 +207,7 @@ def export_persons(persons: DataFrame, out_dir: str, max_rows: int = DEFAULT_ROW
 
 def person_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the usable feed persons and read the files back, with each row's source."""
-    persons, _ = feeds.quarantine_person_pages(tables.person_pages(spark, base_dir), "export")
+    persons, _ = feeds.quarantine_person_pages(tables.person_pages(spark, base_dir), new_seed())
     persons = materialise(persons)
     out_dir = out_dir or fresh_dir(spark, "person-export")
     export_persons(persons, out_dir)

@@ -9,8 +9,8 @@ together.
 Writing caps the rows per file.  ``maxRecordsPerFile`` alone caps each task's
 output, so a data set in many partitions would end in many part-filled
 files.  ``write_csv`` numbers the rows first (a per-partition count and a
-running offset, no global sort) and routes each block of ``max_rows`` rows to
-its own file, so every file but the last holds exactly ``max_rows``.
+running offset, no global sort) and gives each task consecutive blocks of
+``max_rows`` rows, so every file but the last holds exactly ``max_rows``.
 """
 
 from __future__ import annotations
@@ -18,13 +18,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shopfloor.operators.lineage import materialise
 
 DEFAULT_ROWS_PER_FILE = 50_000
+ROWS_PER_WRITING_TASK = 5_000_000
 
 # Column layouts of the three data set directories, in file order.
 PERSON_CSV_COLUMNS = ["ID", "TITLE", "NAME", "AGE", "GENDER"]
@@ -118,28 +119,21 @@ def with_row_index(df: DataFrame, name: str = "_row") -> tuple[DataFrame, int]:
 
     Returns the indexed DataFrame and the row count.
 
-    One small job counts rows per partition; the running offsets (one number
-    per partition) return as a literal array, and each row adds its position
-    within its partition.  No row moves and nothing is sorted.  The numbering
-    needs the same partitioning in both jobs, so the input is materialised
-    on shared storage first.
+    Every row is stored with its partition and its position there, so the
+    order survives storage that gives rows back in any order.  Rows per
+    partition are then summed into offsets, a table of one row per partition
+    that is joined back; nothing is sorted.
     """
-    df = materialise(df, "row-index")
-    tagged = df.withColumn("_pid", F.spark_partition_id()).withColumn(
-        "_mid", F.monotonically_increasing_id()
+    stored = materialise(
+        df.withColumn("_pid", F.spark_partition_id()).withColumn("_mid", F.monotonically_increasing_id()),
+        "row-index",
     )
-    counts = {
-        r["_pid"]: r["n"]
-        for r in tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("n")).collect()
-    }
-    n_parts = max([df.rdd.getNumPartitions(), *[p + 1 for p in counts]])
-    offsets, running = [], 0
-    for pid in range(n_parts):
-        offsets.append(running)
-        running += counts.get(pid, 0)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets or [0]]).cast("array<bigint>"), F.col("_pid") + 1)
+    counts = stored.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
     position = F.col("_mid").bitwiseAND(F.lit((1 << 33) - 1))
-    return tagged.withColumn(name, offset + position).drop("_pid", "_mid"), running
+    indexed = stored.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_before") + position)
+    return indexed.drop("_pid", "_mid", "_before"), stored.count()
 
 
 def write_csv(
@@ -158,8 +152,11 @@ def write_csv(
     if exact_fill:
         indexed, total = with_row_index(df)
         n_files = max(1, -(-total // max_rows))
-        file_no = F.floor(F.col("_row") / F.lit(max_rows)).cast("int")
-        writer_df = indexed.repartitionById(n_files, file_no).drop("_row")
+        usual_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_tasks = min(n_files, max(usual_tasks, -(-total // ROWS_PER_WRITING_TASK)))
+        files_per_task = -(-n_files // n_tasks)
+        task = F.floor(F.col("_row") / F.lit(max_rows * files_per_task)).cast("int")
+        writer_df = indexed.repartitionById(n_tasks, task).drop("_row")
     (
         writer_df.write.mode("append")
         .options(**_WRITE_OPTIONS)

@@ -72,6 +72,7 @@ def test_generated_dataset_is_consistent(spark, sf001, scratch_dir):
     assert people.join(used_p, "ID", "left_anti").count() == 0
     used_i = txn.select(F.col("ITEM_ID").alias("ID")).distinct()
     assert used_i.join(items_back, "ID", "left_anti").count() == 0
+    assert items_back.select("ID").distinct().count() == items_back.count()
     assert items_back.select("PRICE").distinct().collect()[0][0] == "1.0"
     n_people = people.count()
     assert abs(n_people - (1 + 2999 * 0.2)) <= 4 * (2999 * 0.2 * 0.8) ** 0.5
@@ -82,6 +83,28 @@ def test_generated_dataset_is_consistent(spark, sf001, scratch_dir):
                     assert sum(1 for _ in fh) - 1 <= 1000
 
 
+@pytest.mark.parametrize("checkpoints", [True, False])
+def test_rows_are_numbered_in_their_order(spark, monkeypatch, checkpoints):
+    if not checkpoints:  # intermediate rows then go through Parquet files
+        monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    rows = spark.range(200_000, numPartitions=7).select(F.pmod(F.col("id") * 7919, F.lit(200_000)).alias("X"))
+    indexed, total = gen.numbered(rows, ["X"], "ORD")
+    assert total == 200_000
+    assert indexed.where("ORD = X").count() == total
+
+
+def test_a_repeated_product_is_written_once(spark, scratch_dir):
+    # Made-up feed rows for the test.
+    persons = spark.sql("""SELECT 1L AS PAGE_NO, TIMESTAMP '2026-03-01' AS FETCHED_AT, 0 AS POS, 'Ms' AS TITLE,
+        'Ada' AS FIRST_NAME, 'Byron' AS LAST_NAME, 36 AS AGE, 'female' AS GENDER""")
+    items = spark.createDataFrame([(3, "b", "Teas", 1.0), (1, "a", "Snacks", 1.0), (2, "a", "Pies", 1.0)],
+                                  "SEQ BIGINT, ID STRING, CATEGORY STRING, PRICE DOUBLE")
+    out = os.path.join(scratch_dir, "gen")
+    gen.generate_dataset(spark, persons, items, 500, SEED, out)
+    written = sorted((r["ID"], r["CATEGORY"]) for r in read_csv(spark, f"{out}/item").collect())
+    assert written == [("a", "Snacks"), ("b", "Teas")]
+
+
 def test_dimensions_match_the_written_files(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "gen")
     persons, items = gen.feed_inputs(spark, sf001, SEED)
@@ -106,9 +129,9 @@ def test_dimensions_match_the_written_files(spark, sf001, scratch_dir):
         assert [r["ORD"] for r in rows] == list(range(len(rows)))
         assert [r["FIRST_ROW"] for r in rows] == sorted(r["FIRST_ROW"] for r in rows)
         assert rows[0]["FIRST_ROW"] == 0
-    catalogue = items.orderBy("SEQ").select("ID").collect()
+    catalogue = list(dict.fromkeys(r["ID"] for r in items.orderBy("SEQ").select("ID").collect()))
     item_ids = [r["ID"] for r in item_rows.orderBy("ORD").collect()]
-    assert item_ids == [r["ID"] for r in catalogue[: len(item_ids)]]
+    assert item_ids == catalogue[: len(item_ids)]
 
 
 def test_dimensions_default_to_the_transaction_count(spark, sf001):

@@ -121,6 +121,16 @@ def test_write_csv_fills_files_exactly_and_round_trips(spark, scratch_dir):
     assert vals == {"5": "x,y", "6": " pad ", "7": None}
 
 
+def test_write_csv_puts_many_full_files_in_one_task(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "out")
+    csv_io.write_csv(spark.range(0, 40_050, numPartitions=3).selectExpr("string(id) AS ID"), out, max_rows=1_000)
+    files = [f for f in os.listdir(out) if f.endswith(".csv")]
+    sizes = sorted(sum(1 for _ in open(os.path.join(out, f))) - 1 for f in files)
+    assert sizes == [50] + [1_000] * 40
+    assert len({f.split("-")[1] for f in files}) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert csv_io.read_csv(spark, out).distinct().count() == 40_050
+
+
 def test_csv_header_flag(spark, scratch_dir):
     p = os.path.join(scratch_dir, "f.csv")
     _write(p, "A,B\n1,2\n")
