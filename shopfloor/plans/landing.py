@@ -74,7 +74,7 @@ def kind_of_parent(path: Column) -> Column:
 # ---------------------------------------------------------------- scans
 
 
-def scan_csv_lines(lines: DataFrame, header: str | bool = "true") -> DataFrame:
+def scan_csv_lines(lines: DataFrame, header: str = "true") -> DataFrame:
     """Rows of every ``.csv`` file in the line table, as padded field lists.
 
     With a header, line 1 names the columns and is not a row.  The column
@@ -82,8 +82,6 @@ def scan_csv_lines(lines: DataFrame, header: str | bool = "true") -> DataFrame:
     dropped, blank lines skipped, a trailing CR and a leading byte-order
     mark removed.
     """
-    if isinstance(header, bool):
-        header = "true" if header else "false"
     if header not in ("true", "false"):
         raise ValueError(f"header must be 'true' or 'false', not {header!r}")
     files = lines.where(F.col("path").endswith(".csv"))
@@ -101,9 +99,9 @@ def scan_csv_lines(lines: DataFrame, header: str | bool = "true") -> DataFrame:
     )
 
 
-def csv_file_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every landed ``.csv`` file read with a header line, as field lists."""
-    return scan_csv_lines(tables.landing_lines(spark, base_dir), "true")
+def csv_file_scan(spark: SparkSession, base_dir: str, header: str = "true") -> DataFrame:
+    """Every landed ``.csv`` file as field lists; ``header`` 'true' or 'false' says whether line 1 is one."""
+    return scan_csv_lines(tables.landing_lines(spark, base_dir), header)
 
 
 CSV_FILE_SCAN_SQL = """

@@ -16,13 +16,9 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import first_category, uuid_v4
 
-# Shape of a person page body.  Every leaf is read as text so that a value of
-# the wrong JSON type is caught by the checks below instead of nulling the page.
-PAGE_BODY_SCHEMA = (
-    "results ARRAY<STRUCT<gender: STRING, "
-    "name: STRUCT<title: STRING, first: STRING, last: STRING>, "
-    "dob: STRUCT<age: STRING>, nat: STRING>>"
-)
+# Shape of a person page body.  Persons are read as they are, so that one of an
+# unexpected shape is caught by the checks below instead of voiding the page.
+PAGE_BODY_SCHEMA = "results ARRAY<VARIANT>"
 
 # The nationality the person feed is requested for.
 DEFAULT_NATIONALITY = "gb"
@@ -64,23 +60,39 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
 
 
 def person_complete(elem: Column) -> Column:
-    """True when a person has title, first and last name, an integer age and gender."""
+    """True when a person has title, first and last name, a 32-bit integer age and gender."""
     return (
-        elem.isNotNull()
-        & elem["name"]["title"].isNotNull()
+        elem["name"]["title"].isNotNull()
         & elem["name"]["first"].isNotNull()
         & elem["name"]["last"].isNotNull()
         & elem["gender"].isNotNull()
-        & F.coalesce(elem["dob"]["age"].rlike(r"^-?[0-9]+$"), F.lit(False))
+        & F.coalesce(elem["dob"]["whole"], F.lit(False))
+        & elem["dob"]["age"].try_cast("int").isNotNull()
     )
 
 
 def page_persons(good_pages: DataFrame) -> DataFrame:
-    """One row per element of results of every good page, with its position."""
+    """One row per element of results of every good page, with its position.
+
+    ``P`` holds the fields read from it as text, NULL where absent;
+    ``P.dob.whole`` tells whether the age is written as a whole number.
+    """
     extra = ["_copy"] if "_copy" in good_pages.columns else []
-    return good_pages.select(
-        "page_no", "fetched_at", *extra, F.posexplode("RESULTS").alias("POS", "P")
+    elements = good_pages.select(
+        "page_no", "fetched_at", *extra, F.posexplode("RESULTS").alias("POS", "_person")
+    )
+
+    def text(path: str) -> Column:
+        return F.try_variant_get("_person", f"$.{path}", "string")
+
+    age_type = F.schema_of_variant(F.try_variant_get("_person", "$.dob.age", "variant"))
+    person = F.struct(
+        text("gender").alias("gender"),
+        F.struct(*[text(f"name.{part}").alias(part) for part in ("title", "first", "last")]).alias("name"),
+        F.struct(text("dob.age").alias("age"), (age_type == "BIGINT").alias("whole")).alias("dob"),
+        text("nat").alias("nat"),
     )
+    return elements.withColumn("P", person).drop("_person")
 
 
 def person_rows(elements: DataFrame, seed: str) -> DataFrame:

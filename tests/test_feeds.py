@@ -121,3 +121,19 @@ def test_product_ingest(spark):
     items, quarantine = feeds.quarantine_products(bad)
     assert items.count() == 3
     assert [(r["seq"], r["reason"]) for r in quarantine.collect()] == [(7, "id")]
+
+
+def test_one_odd_person_does_not_void_its_page(spark):
+    import datetime as dt
+
+    # Made-up persons for the test: only the first and the last are complete.
+    ages = [36, "34", 99999999999, 10**30, 33.5, True, None, -1]
+    odd = [5, None, "text", [1], {"name": "Ada", "dob": 3}]
+    body = json.dumps({"results": [_person(age=a) for a in ages] + odd + [_person("Last")]})
+    twice = body.replace('"nat": "GB"', '"nat": "GB", "nat": "GB"', 1)
+    when = dt.datetime(2026, 3, 2, 10, 0)
+    persons, quarantine = feeds.quarantine_person_pages(_pages(spark, [(1, when, 200, body)]), "seed")
+    assert sorted((r["POS"], r["AGE"]) for r in persons.collect()) == [(0, 36), (7, -1), (13, 36)]
+    assert sorted(r["pos"] for r in quarantine.collect()) == [1, 2, 3, 4, 5, 6, 8, 9, 10, 11, 12]
+    repeated_field, _ = feeds.quarantine_person_pages(_pages(spark, [(1, when, 200, twice)]), "seed")
+    repeated_field.collect()

@@ -30,10 +30,11 @@ def test_scan_pads_cuts_and_skips(spark):
     ])
     got = sorted((r["LINE_NO"], r["FIELDS"]) for r in ld.scan_csv_lines(lines, "true").collect())
     assert got == [(2, ["2", None]), (3, ["3", "y"]), (4, ["4", None])]
-    got = sorted((r["LINE_NO"], r["FIELDS"]) for r in ld.scan_csv_lines(lines, False).collect())
+    got = sorted((r["LINE_NO"], r["FIELDS"]) for r in ld.scan_csv_lines(lines, "false").collect())
     assert got[0] == (1, ["A", "B"])
-    with pytest.raises(ValueError):
-        ld.scan_csv_lines(lines, "True")
+    for other in ("True", False, None):
+        with pytest.raises(ValueError):
+            ld.scan_csv_lines(lines, other)
 
 
 def test_directory_without_loadable_file_fails(spark):
