@@ -32,6 +32,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -42,7 +43,8 @@ TIERS = (2048, 1024, 512, 256)
 END_ID = 1
 POOL_TOKENS = 8_000_000
 STEP_TOKENS = 65_536
-KNOWN_PIECES = 1_000_000
+KNOWN_CHARS = 10_000_000
+ENCODED_CHARS = 6_000_000
 
 PIECES = (
     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,"
@@ -51,13 +53,13 @@ PIECES = (
 
 
 class PieceEncoder:
-    """Ids of whole texts, with each different piece of text encoded once.
+    """Ids of whole texts, with each different word encoded once.
 
     For tokenizers that drop white space, lower-case, split with one pattern
-    and merge bytes within a piece.  The pieces that are not known yet go
-    through the tokenizer's model together, which costs a fraction of
-    encoding every text in full and gives the same ids.  ``tokenizer_json`` is
-    the content of the tokenizer's file.
+    and merge bytes within a piece.  Only words that are not known yet are
+    split into pieces, and their new pieces go through the tokenizer's model
+    together, which costs a fraction of encoding every text in full and gives
+    the same ids.  ``tokenizer_json`` is the content of the tokenizer's file.
     """
 
     PATTERN = regex.compile(r"\p{L}+|'s|'t|'re|'ve|'m|'ll|'d|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -66,41 +68,69 @@ class PieceEncoder:
     def __init__(self, tokenizer_json: str):
         self.json = tokenizer_json
         self.model = Tokenizer.from_str(tokenizer_json)
+        # Texts with these go through the whole tokenizer: its special tokens, and the
+        # controls that are white space for Arrow but not for the tokenizer.
         self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
+        self.special += ["\x1c", "\x1d", "\x1e", "\x1f"]
         self.model.normalizer = normalizers.Sequence([])
         self.model.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self.letters = _byte_letters()
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {}  # ids of words and pieces
+        self.known_chars = 0
 
     @functools.cached_property
     def full(self) -> Tokenizer:
         return Tokenizer.from_str(self.json)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        if len(self.known) > KNOWN_PIECES:
+        if self.known_chars > KNOWN_CHARS:
             self.known.clear()
-        normal = (unicodedata.normalize("NFC", text).replace("Σ", "σ").lower() for text in texts)
-        split = [(self.ASCII_PATTERN if text.isascii() else self.PATTERN).findall(text) for text in normal]
-        self._learn(list(set().union(*split).difference(self.known)))
-        ids = [np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<u4") for pieces in split]
+            self.known_chars = 0
+        normal = [unicodedata.normalize("NFC", text).replace("Σ", "σ").lower() for text in texts]
+        words = pc.utf8_split_whitespace(pa.array(normal, pa.large_string()))
+        coded = words.flatten().dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self._learn_words(set(distinct).difference(self.known))
+        found = [self.known[word] for word in distinct]
+        vocabulary = np.frombuffer(b"".join(found), "<u4")
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        word = coded.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(lengths[word])])
+        shift = (np.cumsum(lengths) - lengths)[word] - ends[:-1]
+        joined = vocabulary[np.arange(ends[-1]) + np.repeat(shift, lengths[word])]
+        cuts = ends[words.offsets.to_numpy()].tolist()
+        ids = [joined[start:end] for start, end in itertools.pairwise(cuts)]
         for i, text in enumerate(texts):
             if any(mark in text for mark in self.special):
                 ids[i] = np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4")
         return ids
 
+    def _pieces(self, text: str) -> list[str]:
+        return (self.ASCII_PATTERN if text.isascii() else self.PATTERN).findall(text)
+
+    def _learn_words(self, words: set[str]) -> None:
+        split = {word: self._pieces(word) for word in words}
+        self._learn(list(set().union(*split.values()).difference(self.known)))
+        for word, pieces in split.items():
+            if len(pieces) != 1:
+                self.known[word] = b"".join(map(self.known.__getitem__, pieces))
+        self.known_chars += sum(map(len, words))
+
     def _learn(self, pieces: list[str]) -> None:
-        line = " ".join(pieces).encode().decode("latin-1").translate(self.letters)
+        line = self.letters[np.frombuffer(" ".join(pieces).encode(), np.uint8)].tobytes().decode("utf-32-le")
         encoded = self.model.encode(line, add_special_tokens=False)
         ids = np.array(encoded.ids, "<u4").tobytes()
         cuts = 4 * np.searchsorted(encoded.word_ids or [0], np.arange(len(pieces) + 1))
         self.known.update(zip(pieces, (ids[a:b] for a, b in itertools.pairwise(cuts.tolist()))))
 
 
-def _byte_letters() -> dict[int, str]:
-    """The printable letter that byte-level vocabularies write for each byte value but the space."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [byte for byte in range(256) if byte not in shown]
-    return {byte: chr(256 + i) for i, byte in enumerate(hidden) if byte != 32}
+def _byte_letters() -> np.ndarray:
+    """Code points of the printable letters that byte-level vocabularies write for bytes; the space stays."""
+    letters = np.arange(256, dtype="<u4")
+    hidden = [byte for byte in range(256) if byte < 33 or 126 < byte < 161 or byte == 173]
+    letters[hidden] = np.arange(256, 256 + len(hidden))
+    letters[32] = 32
+    return letters
 
 
 class Pool:
@@ -215,9 +245,11 @@ def pack_documents(
         n_docs = 0
         for batch in batches:
             texts = batch.column(1).to_pylist()
-            for first in range(0, len(texts), 500):
-                part = encoder.encode([text or "" for text in texts[first : first + 500]])
-                for doc_id, ids in zip(batch.column(0)[first : first + 500].to_pylist(), part):
+            group = np.cumsum([len(text or "") for text in texts]) // ENCODED_CHARS
+            cuts = sorted({0, len(texts), *(np.flatnonzero(np.diff(group)) + 1).tolist()})
+            for first, last in itertools.pairwise(cuts):
+                part = encoder.encode([text or "" for text in texts[first:last]])
+                for doc_id, ids in zip(batch.column(0)[first:last].to_pylist(), part):
                     held[n_docs] = (doc_id, np.append(ids, np.uint32(end_id)).astype("<u4"))
                     length, start = len(ids) + 1, 0
                     while length - start > tiers[0]:

@@ -84,6 +84,17 @@ def test_highest_quotients_win():
     assert mixing.capped_targets([10, 90], [9, 1], 3) == [30, 70]
 
 
+def test_known_words_encode_as_the_tokenizer_does():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = packing.PieceEncoder(file.read())
+    # Made-up texts with unusual white space, letters and marks.
+    texts = ["", "  ", "a\x1cb c\x1f", "Don't 'rex !'s x1y22", "\u0391\u03a3 \u0391\u03a3. E\u0301", "\u4e2d\u6587\u3000\u3002",
+             "</s> hi", "\x85x\u200bz\xa0y", "Don't, don't"]
+    for _ in range(2):  # the second time from memory
+        got = [ids.tolist() for ids in encoder.encode(texts)]
+        assert got == [encoder.full.encode(text, add_special_tokens=False).ids for text in texts]
+
+
 def test_packed_pieces_give_back_every_id(docs, empty):
     full = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     pieces = packing.pack_documents(docs, with_ids=True).collect()
