@@ -46,6 +46,9 @@ PEOPLE, ITEMS, TRANSACTIONS = "people", "items", "transactions"
 # The data set's directory for each target table, in load order.
 LOAD_ORDER = [(PEOPLE, "person"), (ITEMS, "item"), (TRANSACTIONS, "transaction")]
 
+# Person files from this instant on are appended to what older ones left.
+APPEND_CUTOFF = dt.datetime(2026, 4, 1, tzinfo=dt.timezone.utc)
+
 _COLUMNS = {"person": PERSON_CSV_COLUMNS, "item": ITEM_CSV_COLUMNS, "transaction": TRANSACTION_CSV_COLUMNS}
 _TRANSFORM = {
     "person": person_load_columns,
@@ -133,9 +136,13 @@ def load_people_in_two_batches(
 
     ``cutoff`` should carry a time zone; a naive value is taken as UTC.
     """
+    append_newer_people(read_directory(spark, person_dir, "person", with_file_facts=True), target, cutoff)
+
+
+def append_newer_people(rows: DataFrame, target: TableTarget, cutoff: dt.datetime) -> None:
+    """Person rows with a FILE_TIME before ``cutoff`` replace ``people``; the others are appended."""
     if cutoff.tzinfo is None:
         cutoff = cutoff.replace(tzinfo=dt.timezone.utc)
-    rows = read_directory(spark, person_dir, "person", with_file_facts=True)
     older = F.col("FILE_TIME") < F.lit(cutoff)
     target.replace(PEOPLE, person_load_columns(rows.where(older)))
     target.append(PEOPLE, person_load_columns(rows.where(~older)))
@@ -173,7 +180,11 @@ def load_transactions_incrementally(
     stops before its commit leaves nothing visible and the next run loads
     those files again; a file copied under a new name is a new file.
     """
-    rows = read_directory(spark, txn_dir, "transaction", with_file_facts=True)
+    append_new_files(read_directory(spark, txn_dir, "transaction", with_file_facts=True), target, name)
+
+
+def append_new_files(rows: DataFrame, target: TableTarget, name: str = TRANSACTIONS) -> None:
+    """Append the transaction rows whose SRC_FILE table ``name`` does not hold yet."""
     incoming = rows.select(
         *[empty_as_null(c).alias(c) for c in TRANSACTION_CSV_COLUMNS], "SRC_FILE"
     )
@@ -185,6 +196,32 @@ def load_transactions_incrementally(
     target.append(name, incoming)
 
 
+def people_append_load(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The people table after older files replaced it and newer ones were appended."""
+    target = FolderTarget(spark, root or fresh_dir(spark, "people-append"))
+    append_newer_people(tables.people(spark, base_dir), target, APPEND_CUTOFF)
+    return target.read(PEOPLE)
+
+
+PEOPLE_APPEND_LOAD_SQL = f"SELECT {PEOPLE_LOAD_COLUMNS} FROM person_csv"
+
+
+def transactions_incremental_load(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """The transactions table after a run over the older half of the files and one over all."""
+    target = FolderTarget(spark, root or fresh_dir(spark, "incremental-load"))
+    rows = tables.transactions(spark, base_dir)
+    middle = rows.agg(F.percentile_approx("FILE_TIME", 0.5).alias("T"))
+    append_new_files(rows.join(F.broadcast(middle), F.col("FILE_TIME") <= F.col("T")), target)
+    append_new_files(rows, target)
+    return target.read(TRANSACTIONS)
+
+
+TRANSACTIONS_INCREMENTAL_LOAD_SQL = (
+    "SELECT NULLIF(ID, '') AS ID, NULLIF(PERSON_ID, '') AS PERSON_ID, "
+    "NULLIF(ITEM_ID, '') AS ITEM_ID, SRC_FILE FROM txn_csv"
+)
+
+
 # ---------------------------------------------------------------- reconciliation
 
 

@@ -147,4 +147,8 @@ def test_merges_and_reconciliation_match_sql(spark, request, which, scratch_dir)
                 duck(base, loads.PEOPLE_UPSERT_SQL))
     assert_same(loads.item_catalogue_refresh(spark, base, os.path.join(scratch_dir, "b")),
                 duck(base, feed_plans.ITEM_CATALOGUE_REFRESH_SQL))
+    assert_same(loads.people_append_load(spark, base, os.path.join(scratch_dir, "c")),
+                duck(base, loads.PEOPLE_APPEND_LOAD_SQL))
+    assert_same(loads.transactions_incremental_load(spark, base, os.path.join(scratch_dir, "d")),
+                duck(base, loads.TRANSACTIONS_INCREMENTAL_LOAD_SQL))
     assert_same(loads.load_reconciliation(spark, base), duck(base, loads.LOAD_RECONCILIATION_SQL))
