@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import first_category
 from shopfloor.sources import feeds, tables
+from shopfloor.sources.targets import FolderTarget
+from shopfloor.sources.workspace import fresh_dir
 
 
 def new_seed() -> str:
@@ -19,16 +21,18 @@ def new_seed() -> str:
 # ---------------------------------------------------------------- person feed
 
 
-def person_feed_quarantine(spark: SparkSession, base_dir: str, seed: str | None = None) -> DataFrame:
-    """Good persons of the stored feed; failed pages and incomplete persons set aside."""
-    persons, _ = feeds.quarantine_person_pages(tables.person_pages(spark, base_dir), seed or new_seed())
-    return persons
+def person_feed_quarantine(
+    spark: SparkSession, base_dir: str, seed: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Good persons of the stored feed; failed pages and incomplete persons set aside.
 
-
-def person_feed_quarantine_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The quarantine side of ``person_feed_quarantine``."""
-    _, quarantine = feeds.quarantine_person_pages(tables.person_pages(spark, base_dir), "unused")
-    return quarantine
+    Writes the tables ``persons`` and ``persons_quarantine`` under ``root`` and returns the persons.
+    """
+    target = FolderTarget(spark, root or fresh_dir(spark, "person-feed"))
+    persons, quarantine = feeds.quarantine_person_pages(tables.person_pages(spark, base_dir), seed or new_seed())
+    target.replace("persons", persons)
+    target.replace("persons_quarantine", quarantine)
+    return target.read("persons")
 
 
 def person_feed_ingest(spark: SparkSession, base_dir: str, seed: str | None = None) -> DataFrame:
@@ -137,7 +141,7 @@ FROM el GROUP BY 1
 
 def feed_age_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     """Usable feed persons by gender and ten-year age band, with their mean age."""
-    persons = person_feed_quarantine(spark, base_dir, seed="profile")
+    persons, _ = feeds.quarantine_person_pages(tables.person_pages(spark, base_dir), "profile")
     band = (F.floor(F.col("AGE") / 10) * 10).cast("int")
     return persons.groupBy("GENDER", band.alias("AGE_BAND")).agg(
         F.count(F.lit(1)).alias("PERSONS"), F.avg("AGE").alias("MEAN_AGE")
@@ -155,16 +159,16 @@ FROM p GROUP BY ALL
 # ---------------------------------------------------------------- catalogue
 
 
-def item_feed_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Matching catalogue products as items; ones without id or categories set aside."""
-    items, _ = feeds.quarantine_products(tables.product_feed(spark, base_dir))
-    return items
-
+def item_feed_quarantine(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Matching catalogue products as items; ones without id or categories set aside.
 
-def item_feed_quarantine_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The quarantine side of ``item_feed_quarantine``."""
-    _, quarantine = feeds.quarantine_products(tables.product_feed(spark, base_dir))
-    return quarantine
+    Writes the tables ``products`` and ``products_quarantine`` under ``root`` and returns the products.
+    """
+    target = FolderTarget(spark, root or fresh_dir(spark, "item-feed"))
+    products, quarantine = feeds.quarantine_products(tables.product_feed(spark, base_dir))
+    target.replace("products", products)
+    target.replace("products_quarantine", quarantine)
+    return target.read("products")
 
 
 def item_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

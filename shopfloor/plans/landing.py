@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.operators.joins import hot_key_join
 from shopfloor.sources import tables
 from shopfloor.sources.csv import ITEM_CSV_COLUMNS, PERSON_CSV_COLUMNS, TRANSACTION_CSV_COLUMNS
 
@@ -80,19 +81,19 @@ def scan_csv_lines(lines: DataFrame, header: str = "true") -> DataFrame:
     With a header, line 1 names the columns and is not a row.  The column
     count is line 1's field count; short rows are NULL-padded, extra fields
     dropped, blank lines skipped, a trailing CR and a leading byte-order
-    mark removed.
+    mark removed.  The lines of a huge file are spread over many tasks.
     """
     if header not in ("true", "false"):
         raise ValueError(f"header must be 'true' or 'false', not {header!r}")
     files = lines.where(F.col("path").endswith(".csv"))
     clean = files.select("path", "line_no", without_bom(without_cr(F.col("text"))).alias("t"))
     widths = clean.where(F.col("line_no") == 1).select(
-        "path", F.size(F.split("t", ",", -1)).alias("width")
+        F.col("path").alias("file"), F.size(F.split("t", ",", -1)).alias("width")
     )
     rows = clean.where(F.col("t") != "")
     if header == "true":
         rows = rows.where(F.col("line_no") != 1)
-    return rows.join(widths, "path", "left").select(
+    return hot_key_join(rows, widths, "path", "file").select(
         F.col("path").alias("PATH"),
         F.col("line_no").alias("LINE_NO"),
         padded(split_fields(F.col("t")), F.coalesce("width", F.lit(1))).alias("FIELDS"),

@@ -225,8 +225,12 @@ TRANSACTIONS_INCREMENTAL_LOAD_SQL = (
 # ---------------------------------------------------------------- reconciliation
 
 
-def load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rows read, rows the load writes, values lost to casts and missing keys per table."""
+def load_reconciliation(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Rows read, rows loaded, values lost to casts and missing keys per table.
+
+    The three tables are loaded under ``root``; LOADED_ROWS counts what they hold afterwards.
+    """
+    target = FolderTarget(spark, root or fresh_dir(spark, "reconciliation"))
     sources = {
         PEOPLE: (tables.people(spark, base_dir), person_load_columns, "AGE",
                  lambda: lenient_int(empty_as_null("AGE"))),
@@ -242,7 +246,8 @@ def load_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
             lost = empty_as_null(cast_col).isNotNull() & cast_expr().isNull()
             stats.append(F.count(F.when(lost, 1)).alias("CAST_NULLS"))
         s = df.agg(*stats).first()
-        loaded = transform(df).count()
+        target.replace(name, transform(df))
+        loaded = target.read(name).count()
         rows.append((name, s["SOURCE_ROWS"], loaded, s["CAST_NULLS"] if cast_col else 0, s["NULL_KEYS"]))
     schema = "TABLE_NAME STRING, SOURCE_ROWS BIGINT, LOADED_ROWS BIGINT, CAST_NULLS BIGINT, NULL_KEYS BIGINT"
     return spark.createDataFrame(rows, schema)

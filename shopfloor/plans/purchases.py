@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import empty_as_null, lenient_float32, normalise_gender
 from shopfloor.operators.joins import bounded_broadcast, hot_key_join
+from shopfloor.operators.lineage import as_table
 from shopfloor.operators.versions import (
     current_items,
     current_people,
@@ -152,6 +153,12 @@ def _by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.join(cats, "ITEM_ID", "inner")
 
 
+def _by_item(spark: SparkSession, base_dir: str) -> DataFrame:
+    """PURCHASES and CATEGORY of every known item that was bought."""
+    counts = _purchases(spark, base_dir).groupBy("ITEM_ID").agg(F.count(F.lit(1)).alias("PURCHASES"))
+    return counts.join(_item_categories(spark, base_dir), "ITEM_ID", "inner")
+
+
 def purchases_per_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Purchases, distinct products and distinct buyers per product category."""
     return (
@@ -226,11 +233,7 @@ WHERE RANK <= 10
 
 def top_items_per_category(spark: SparkSession, base_dir: str, n: int = 3) -> DataFrame:
     """The ``n`` most purchased products of each category."""
-    per = (
-        _by_category(spark, base_dir)
-        .groupBy("CATEGORY", "ITEM_ID")
-        .agg(F.sum("N").alias("PURCHASES"))
-    )
+    per = _by_item(spark, base_dir)
     w = Window.partitionBy("CATEGORY").orderBy(F.col("PURCHASES").desc(), F.col("ITEM_ID").asc())
     ranked = per.withColumn("RANK", F.row_number().over(w)).where(F.col("RANK") <= n)
     return ranked.select("CATEGORY", "RANK", "ITEM_ID", "PURCHASES")
@@ -248,7 +251,7 @@ WHERE RANK <= 3
 
 def category_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each category's share of all purchases of known products."""
-    per = _by_category(spark, base_dir).groupBy("CATEGORY").agg(F.sum("N").alias("PURCHASES"))
+    per = as_table(_by_item(spark, base_dir).groupBy("CATEGORY").agg(F.sum("PURCHASES").alias("PURCHASES")), "categories")
     # The total is one scalar; reading it back keeps the per-category rows spread.
     total = per.agg(F.sum("PURCHASES")).first()[0] or 0
     return per.select(
@@ -514,10 +517,11 @@ def hot_key_report(spark: SparkSession, base_dir: str) -> DataFrame:
     all_rows = float(txn.count())
     rows = []
     for column in ["PERSON_ID", "ITEM_ID"]:
-        counts = (
+        counts = as_table(
             txn.where(F.col(column).isNotNull())
             .groupBy(F.col(column).alias("KEY"))
-            .agg(F.count(F.lit(1)).alias("N"))
+            .agg(F.count(F.lit(1)).alias("N")),
+            "key-counts",
         )
         top = counts.agg(
             F.count(F.lit(1)).alias("KEYS"),

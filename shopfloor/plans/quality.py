@@ -22,9 +22,12 @@ from shopfloor.functions import (
     normalise_gender,
 )
 from shopfloor.operators.joins import bounded_broadcast, hot_key_join
-from shopfloor.operators.versions import PURCHASE_KEY, distinct_purchases
+from shopfloor.operators.lineage import as_table
+from shopfloor.operators.versions import PURCHASE_KEY, distinct_purchases, item_load_columns, person_load_columns
 from shopfloor.plans.sql_common import lenient_float_sql, lenient_int_sql, normalise_gender_sql
 from shopfloor.sources import tables
+from shopfloor.sources.targets import FolderTarget, TableTarget
+from shopfloor.sources.workspace import fresh_dir
 
 ROW_CAP = 50_000
 
@@ -166,13 +169,19 @@ FROM txn_csv GROUP BY ID HAVING count(*) >= 2
 """
 
 
-def transactions_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each distinct transaction once, with when it was first written and how often."""
-    return (
+def transactions_dedup(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Each distinct transaction once, with when it was first written and how often.
+
+    The rows are written as table ``distinct_transactions`` under ``root`` and read from it.
+    """
+    target = FolderTarget(spark, root or fresh_dir(spark, "transactions-dedup"))
+    target.replace(
+        "distinct_transactions",
         tables.transactions(spark, base_dir)
         .groupBy(*PURCHASE_KEY)
-        .agg(F.min("FILE_TIME").alias("FIRST_SEEN"), F.count(F.lit(1)).alias("COPIES"))
+        .agg(F.min("FILE_TIME").alias("FIRST_SEEN"), F.count(F.lit(1)).alias("COPIES")),
     )
+    return target.read("distinct_transactions")
 
 
 TRANSACTIONS_DEDUP_SQL = """
@@ -247,7 +256,7 @@ WHERE ID NOT IN (SELECT ITEM_ID FROM txn_csv WHERE ITEM_ID IS NOT NULL) GROUP BY
 def transaction_integrity_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row of health counts for the transaction data."""
     txn = tables.transactions(spark, base_dir)
-    purchases = distinct_purchases(txn)
+    purchases = as_table(distinct_purchases(txn), "purchases")
     rows = txn.count()
     reused = (
         purchases.groupBy("ID").agg(F.count(F.lit(1)).alias("N")).where(F.col("N") >= 2).count()
@@ -417,11 +426,26 @@ def person_reject_reason() -> Column:
     )
 
 
-def people_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every person row with the first check it fails, NULL when clean."""
-    return tables.people(spark, base_dir).select(
-        "ID", "SRC_FILE", "AGE", person_reject_reason().alias("REASON")
-    )
+def load_checked(target: TableTarget, name: str, rows: DataFrame, reason: Column, load_columns) -> DataFrame:
+    """Load the clean ``rows`` into table ``name`` and the others, with REASON, into ``<name>_quarantine``.
+
+    Returns all rows with their REASON, NULL when clean.
+    """
+    checked = rows.withColumn("REASON", reason)
+    target.replace(name, load_columns(checked.where(F.col("REASON").isNull())))
+    target.replace(f"{name}_quarantine", checked.where(F.col("REASON").isNotNull()))
+    return checked
+
+
+def people_quarantine(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Every person row with the first check it fails, NULL when clean.
+
+    Writes the tables ``people`` and ``people_quarantine`` under ``root``.
+    """
+    target = FolderTarget(spark, root or fresh_dir(spark, "people-quarantine"))
+    people = tables.people(spark, base_dir)
+    checked = load_checked(target, "people", people, person_reject_reason(), person_load_columns)
+    return checked.select("ID", "SRC_FILE", "AGE", "REASON")
 
 
 PEOPLE_QUARANTINE_SQL = f"""
@@ -446,11 +470,15 @@ def item_reject_reason() -> Column:
     )
 
 
-def items_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every item row with the reason it cannot be loaded, NULL when clean."""
-    return tables.items(spark, base_dir).select(
-        "ID", "SRC_FILE", "PRICE", item_reject_reason().alias("REASON")
-    )
+def items_quarantine(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Every item row with the reason it cannot be loaded, NULL when clean.
+
+    Writes the tables ``items`` and ``items_quarantine`` under ``root``.
+    """
+    target = FolderTarget(spark, root or fresh_dir(spark, "items-quarantine"))
+    items = tables.items(spark, base_dir)
+    checked = load_checked(target, "items", items, item_reject_reason(), item_load_columns)
+    return checked.select("ID", "SRC_FILE", "PRICE", "REASON")
 
 
 ITEMS_QUARANTINE_SQL = f"""

@@ -18,6 +18,7 @@ run committed which table lets a resumed run skip finished tables.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 from dataclasses import dataclass
 
@@ -125,26 +126,27 @@ class FolderTarget(TableTarget):
         except AnalysisException:
             return None
 
-    def _commits(self, name: str) -> list:
+    def _live(self, name: str) -> list:
+        """The commits that make up the table now: its last replace and the appends after it."""
         log = self._log(name)
         if log is None:
             return []
-        # One small record per commit; reading them back is a scalar-sized collect.
-        return sorted(log.collect(), key=lambda r: r["seq"])
+        start = log.where("kind = 'replace'").agg(F.max("seq")).first()[0]
+        return log.where(F.col("seq") >= F.lit(start)).orderBy("seq").collect()
 
     def exists(self, name: str) -> bool:
-        return bool(self._commits(name))
+        log = self._log(name)
+        return log is not None and not log.isEmpty()
 
     def committed_by(self, name: str, run: str) -> bool:
-        return any(c["run"] == run for c in self._commits(name))
+        log = self._log(name)
+        return log is not None and not log.where(F.col("run") == run).isEmpty()
 
     def read(self, name: str) -> DataFrame:
-        commits = self._commits(name)
-        if not commits:
+        live = self._live(name)
+        if not live:
             raise AnalysisException(f"table {name} does not exist in {self.root}")
-        last_replace = max(i for i, c in enumerate(commits) if c["kind"] == "replace")
-        live = commits[last_replace:]
-        schema = T.StructType.fromJson(__import__("json").loads(live[0]["schema"]))
+        schema = T.StructType.fromJson(json.loads(live[0]["schema"]))
         paths = [f"{self._table_dir(name)}/v={c['version']}" for c in live]
         return self.spark.read.schema(schema).parquet(*paths)
 
@@ -156,8 +158,9 @@ class FolderTarget(TableTarget):
 
     def commit(self, staged: StagedVersion, kind: str, run: str | None = None) -> None:
         """Make a staged version visible as a replace or an append."""
-        commits = self._commits(staged.name)
-        seq = (commits[-1]["seq"] + 1) if commits else 0
+        log = self._log(staged.name)
+        last = None if log is None else log.agg(F.max("seq")).first()[0]
+        seq = 0 if last is None else last + 1
         record = [(seq, staged.version, kind, run, staged.schema.json(),
                    dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
         (

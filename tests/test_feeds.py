@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopfloor.functions import is_canonical_uuid
 from shopfloor.plans import feeds as fp
 from shopfloor.sources import feeds
+from shopfloor.sources.targets import FolderTarget
 from tests.oracle import assert_same, duck
 
 REPORTS = [
@@ -43,6 +44,18 @@ def test_quarantined_persons_match_sql_and_get_fresh_keys(spark, request, which)
     assert again.join(persons, "ID").count() == 0
 
 
+def test_what_is_set_aside_is_written_beside_the_good_rows(spark, sf001, scratch_dir):
+    target = FolderTarget(spark, scratch_dir)
+    persons = fp.person_feed_quarantine(spark, sf001, root=scratch_dir)
+    assert persons.count() == target.read("persons").count()
+    reasons = {r.REASON for r in target.read("persons_quarantine").select("REASON").distinct().collect()}
+    assert reasons and reasons <= {"status", "body", "person"}
+    products = fp.item_feed_quarantine(spark, sf001, root=scratch_dir)
+    aside = target.read("products_quarantine")
+    matching = duck(sf001, f"SELECT count(*) AS n FROM product_feed WHERE {fp._MATCH_SQL}")
+    assert products.count() + aside.count() == matching.rows[0][0]
+
+
 def _pages(spark, rows):
     return spark.createDataFrame(
         rows, "page_no BIGINT, fetched_at TIMESTAMP, status INT, body STRING"

@@ -101,8 +101,22 @@ def test_resumable_load_skips_finished_tables(spark, scratch_dir):
     target.replace("people", loads.transformed(spark, os.path.join(scratch_dir, "person"), "person"), run="r1")
     report = loads.load_dataset_resumable(spark, scratch_dir, target, run="r1")
     assert sorted(tuple(r) for r in report.collect()) == [("items", 1), ("people", 7), ("transactions", 1)]
-    log = target._commits("people")
-    assert len(log) == 1
+    assert target._log("people").count() == 1
+
+
+def test_appends_after_a_replace_are_read_with_it(spark, scratch_dir):
+    target = FolderTarget(spark, scratch_dir)
+    assert not target.exists("t") and not target.committed_by("t", "r0")
+    for i, write in enumerate([target.append, target.append, target.replace, target.append]):
+        write("t", spark.createDataFrame([(i,)], "N INT"), run=f"r{i}")
+    assert sorted(r.N for r in target.read("t").collect()) == [2, 3]
+    assert target.exists("t") and target.committed_by("t", "r0") and not target.committed_by("t", "r9")
+
+
+def test_reconciliation_counts_the_loaded_tables(spark, odd, scratch_dir):
+    target = FolderTarget(spark, scratch_dir)
+    for row in loads.load_reconciliation(spark, odd, root=scratch_dir).collect():
+        assert row.SOURCE_ROWS == row.LOADED_ROWS == target.read(row.TABLE_NAME).count()
 
 
 def test_write_csv_fills_files_exactly_and_round_trips(spark, scratch_dir):

@@ -1,7 +1,8 @@
 import pytest
 
 from shopfloor.plans import quality as q
-from tests.oracle import assert_same, duck
+from shopfloor.sources.targets import FolderTarget
+from tests.oracle import assert_same, duck, spark_rows
 
 REPORTS = [
     (q.file_row_cap_check, q.FILE_ROW_CAP_CHECK_SQL),
@@ -29,6 +30,17 @@ def test_report_matches_sql(spark, request, which, query, sql):
     assert_same(query(spark, base), duck(base, sql))
 
 
+def test_clean_and_failing_rows_are_written_apart(spark, odd, scratch_dir):
+    target = FolderTarget(spark, scratch_dir)
+    for job, name in ((q.people_quarantine, "people"), (q.items_quarantine, "items")):
+        rows = job(spark, odd, root=scratch_dir)
+        bad = target.read(f"{name}_quarantine")
+        assert target.read(name).count() == rows.where("REASON IS NULL").count() > 0
+        assert_same(bad.select(rows.columns), spark_rows(rows.where("REASON IS NOT NULL")))
+    found = q.transactions_dedup(spark, odd, root=scratch_dir)
+    assert found.count() == target.read("distinct_transactions").count() > 0
+
+
 def test_duplicate_files_sees_null_positions(spark):
     # Two files whose rows differ only in which column is null are not copies.
     rows = [
