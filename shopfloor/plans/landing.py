@@ -13,9 +13,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopfloor.functions import lenient_float32
 from shopfloor.operators.joins import hot_key_join
+from shopfloor.operators.lineage import as_table
+from shopfloor.operators.versions import person_load_columns
+from shopfloor.plans.sql_common import PEOPLE_LOAD_COLUMNS, lenient_float_sql
 from shopfloor.sources import tables
 from shopfloor.sources.csv import ITEM_CSV_COLUMNS, PERSON_CSV_COLUMNS, TRANSACTION_CSV_COLUMNS
+from shopfloor.sources.targets import FolderTarget
+from shopfloor.sources.workspace import fresh_dir
 
 # Header each kind of directory expects, exactly as written.
 EXPECTED_HEADERS = {
@@ -279,3 +285,89 @@ def header_mismatches(lines: DataFrame) -> DataFrame:
     return firsts.withColumn("EXPECTED", F.element_at(expected, F.col("KIND"))).where(
         F.col("HEADER") != F.col("EXPECTED")
     )
+
+
+# ---------------------------------------------------------------- load
+
+# The target table of each kind of directory, with its columns.
+LOADED_COLUMNS = {
+    "people": ["ID", "TITLE", "NAME", "AGE", "GENDER", "FIRST_NAME", "LAST_NAME"],
+    "items": ["ID", "PRICE", "CATEGORY"],
+    "transactions": ["ID", "PERSON_ID", "ITEM_ID"],
+}
+
+
+def checked_lines(lines: DataFrame) -> DataFrame:
+    """Every data line of the loadable files with its values by column name, or the REASON it is malformed.
+
+    REASON is 'header' when line 1 is missing or does not hold the expected
+    names (in any order and case), 'fields' when a line has another number of
+    fields, 'id' when its ID is empty.  Malformed lines have no values.
+    """
+    files = lines.where(loadable_in(KINDS)).select("path", "line_no", "text", without_cr(F.col("text")).alias("t"))
+    names = F.split(F.upper(F.max(without_bom(F.col("t")))), ",")
+    headers = files.where(F.col("line_no") == 1).groupBy(F.col("path").alias("file")).agg(names.alias("names"))
+    rows = hot_key_join(files.where((F.col("line_no") != 1) & (F.col("t") != "")), headers, "path", "file")
+    kind = kind_of_parent(F.col("path"))
+    expected = F.create_map(*[
+        x for k, h in EXPECTED_HEADERS.items() for x in (F.lit(k), F.array(*[F.lit(c) for c in sorted(h.split(","))]))
+    ])
+    table = F.create_map(*[F.lit(x) for pair in zip(KINDS, LOADED_COLUMNS) for x in pair])
+    fields = F.split("t", ",", -1)
+
+    def value(column: str) -> Column:
+        at = F.array_position("names", F.lit(column))
+        return F.when(at > 0, F.nullif(F.get(fields, (at - 1).cast("int")), F.lit("")))
+
+    good_header = F.coalesce(F.array_sort("names") == F.element_at(expected, kind), F.lit(False))
+    reason = (
+        F.when(~good_header, "header").when(F.size(fields) != F.size("names"), "fields").when(value("ID").isNull(), "id")
+    )
+    columns = dict.fromkeys(PERSON_CSV_COLUMNS + ITEM_CSV_COLUMNS + TRANSACTION_CSV_COLUMNS)
+    raw = rows.withColumn("REASON", reason).select(
+        F.col("path").alias("PATH"), F.col("line_no").alias("LINE_NO"), F.element_at(table, kind).alias("TABLE_NAME"),
+        "REASON", F.col("text").alias("TEXT"), *[F.when(F.col("REASON").isNull(), value(c)).alias(c) for c in columns],
+    )
+    rest = ["PATH", "LINE_NO", "TABLE_NAME", "REASON", "TEXT", "CATEGORY", "PERSON_ID", "ITEM_ID"]
+    return person_load_columns(raw, keep=[*rest, lenient_float32(F.col("PRICE")).alias("PRICE")])
+
+
+def landing_load(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Load all landed drops into people, items and transactions, malformed lines into a quarantine table.
+
+    The tables lie under ``root``.  Returns every line with its loaded values or its REASON.
+    """
+    checked = as_table(checked_lines(tables.landing_lines(spark, base_dir)), "landed-lines")
+    target = FolderTarget(spark, root or fresh_dir(spark, "landing-load"))
+    clean = F.col("REASON").isNull()
+    for name, columns in LOADED_COLUMNS.items():
+        target.replace(name, checked.where(clean & (F.col("TABLE_NAME") == name)).select(*columns))
+    target.replace("landing_quarantine", checked.where(~clean).select("PATH", "LINE_NO", "TEXT", "REASON"))
+    return checked.select(
+        "PATH", "LINE_NO", "TABLE_NAME", "REASON", *LOADED_COLUMNS["people"], "PRICE", "CATEGORY", "PERSON_ID", "ITEM_ID"
+    )
+
+
+LANDING_LOAD_SQL = f"""
+WITH f AS (SELECT path, line_no, regexp_replace(text, '\\r$', '') AS t,
+                  regexp_extract(path, '(^|/)([^/]+)/[^/]+$', 2) AS kind
+           FROM landing_lines WHERE {_loadable_sql(KINDS)}),
+h AS (SELECT path, string_split(upper(max(regexp_replace(t, '^\\x{{FEFF}}', ''))), ',') AS names
+      FROM f WHERE line_no = 1 GROUP BY path),
+e AS (SELECT * FROM (VALUES ('person', 'people', '{EXPECTED_HEADERS["person"]}'),
+                            ('item', 'items', '{EXPECTED_HEADERS["item"]}'),
+                            ('transaction', 'transactions', '{EXPECTED_HEADERS["transaction"]}')) v(kind, tab, header)),
+r AS (SELECT *, string_split(t, ',') AS v FROM f JOIN e USING (kind) LEFT JOIN h USING (path)
+      WHERE line_no <> 1 AND t <> ''),
+c AS (SELECT *, CASE WHEN names IS NULL OR list_sort(names) <> list_sort(string_split(header, ',')) THEN 'header'
+                     WHEN len(v) <> len(names) THEN 'fields'
+                     WHEN v[list_position(names, 'ID')] = '' THEN 'id' END AS REASON FROM r),
+x AS (SELECT path AS PATH, line_no AS LINE_NO, tab AS TABLE_NAME, REASON,
+             {", ".join(f"CASE WHEN REASON IS NULL THEN v[list_position(names, '{c}')] END AS {c}"
+                        for c in dict.fromkeys(PERSON_CSV_COLUMNS + ITEM_CSV_COLUMNS + TRANSACTION_CSV_COLUMNS))}
+      FROM c)
+SELECT PATH, LINE_NO, TABLE_NAME, REASON, {PEOPLE_LOAD_COLUMNS},
+       {lenient_float_sql("NULLIF(PRICE, '')")} AS PRICE, NULLIF(CATEGORY, '') AS CATEGORY,
+       NULLIF(PERSON_ID, '') AS PERSON_ID, NULLIF(ITEM_ID, '') AS ITEM_ID
+FROM x
+"""

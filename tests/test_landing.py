@@ -1,6 +1,7 @@
 import pytest
 
 from shopfloor.plans import landing as ld
+from shopfloor.sources.targets import FolderTarget
 from tests.oracle import assert_same, duck
 
 REPORTS = [
@@ -59,3 +60,14 @@ def test_header_check_is_exact(spark):
     assert bad == ["l/x/item/b.csv", "l/x/person/c.csv"]
     with pytest.raises(ld.UnexpectedHeaderError):
         ld.check_landing_headers(lines)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_landed_drops_are_loaded_or_set_aside(spark, request, which, scratch_dir):
+    base = request.getfixturevalue(which)
+    rows = ld.landing_load(spark, base, root=scratch_dir)
+    assert_same(rows, duck(base, ld.LANDING_LOAD_SQL))
+    target = FolderTarget(spark, scratch_dir)
+    loaded = {name: target.read(name).count() for name in (*ld.LOADED_COLUMNS, "landing_quarantine")}
+    assert sum(loaded.values()) == rows.count()
+    assert loaded["landing_quarantine"] == rows.where("REASON IS NOT NULL").count()
