@@ -110,3 +110,19 @@ SELECT ID, PERSON_ID, ITEM_ID, FILE_TIME FROM (
          PERSON_ID NULLS FIRST, ITEM_ID NULLS FIRST) AS rn FROM txn_csv)
 WHERE rn = 1
 """
+
+
+def transactions_stream_resolve(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Streamed transactions once their buyer and product have arrived too."""
+    root, target = _workspace(spark, "transaction-resolve", root)
+    for name, table in (("transactions", "txn_csv"), ("people", "person_csv"), ("items", "item_csv")):
+        jobs.run_to_end(jobs.start_arrivals(table_stream(spark, base_dir, table), name, f"{root}/checkpoint-{name}", target))
+    return jobs.publish_resolved(target)
+
+
+TRANSACTIONS_STREAM_RESOLVE_SQL = """
+WITH t AS (SELECT ID, PERSON_ID, ITEM_ID, min(FILE_TIME) AS T FROM txn_csv GROUP BY ALL),
+p AS (SELECT ID AS PERSON_ID, min(FILE_TIME) AS P FROM person_csv GROUP BY ALL),
+i AS (SELECT ID AS ITEM_ID, min(FILE_TIME) AS I FROM item_csv GROUP BY ALL)
+SELECT ID, PERSON_ID, ITEM_ID, greatest(T, P, I) AS READY_AT FROM t JOIN p USING (PERSON_ID) JOIN i USING (ITEM_ID)
+"""

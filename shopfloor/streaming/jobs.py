@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shopfloor.operators.joins import hot_key_join
+from shopfloor.operators.lineage import as_table
 from shopfloor.sources import feeds
 from shopfloor.sources.targets import FolderTarget
 
@@ -216,3 +218,43 @@ def publish_transactions(target: FolderTarget) -> DataFrame:
     )
     target.replace("first_transactions", latest.select("ID", "F.PERSON_ID", "F.ITEM_ID", "F.FILE_TIME"))
     return target.read("first_transactions")
+
+
+# The tables a transaction waits for, with the columns that name a row of each.
+ARRIVALS = {"transactions": ["ID", "PERSON_ID", "ITEM_ID"], "people": ["ID"], "items": ["ID"]}
+
+
+def start_arrivals(
+    rows: DataFrame, name: str, checkpoint: str, target: FolderTarget, available_now: bool = True
+) -> StreamingQuery:
+    """Keep when each row of table ``name`` (a key of ``ARRIVALS``) was first written.
+
+    Keys stay in checkpointed state however long they wait for their partners
+    in the other tables.  Each batch appends the keys it brought or dated
+    earlier to ``<name>_arrivals``.
+    """
+    first = rows.groupBy(*ARRIVALS[name]).agg(F.min("FILE_TIME").alias("SINCE"))
+    writer = first.writeStream.outputMode("update").foreachBatch(
+        BatchAppendSink(target, f"{name}_arrivals", f"{name}-arrivals")
+    ).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
+def publish_resolved(target: FolderTarget) -> DataFrame:
+    """Replace ``resolved_transactions`` with every transaction whose buyer and product have arrived.
+
+    READY_AT is the latest of the three first times.  Run it after a catch-up
+    or on a schedule; transactions without a partner simply wait for a later run.
+    """
+    since = {
+        name: target.read(f"{name}_arrivals").groupBy(*keys).agg(F.min("SINCE").alias(f"{name}_since"))
+        for name, keys in ARRIVALS.items()
+    }
+    people = since["people"].withColumnRenamed("ID", "BUYER")
+    items = since["items"].withColumnRenamed("ID", "PRODUCT")
+    ready = hot_key_join(as_table(since["transactions"], "arrivals"), people, "PERSON_ID", "BUYER", how="inner")
+    ready = hot_key_join(as_table(ready, "known-buyers"), items, "ITEM_ID", "PRODUCT", how="inner")
+    latest = F.greatest(*[f"{name}_since" for name in ARRIVALS]).alias("READY_AT")
+    target.replace("resolved_transactions", ready.select("ID", "PERSON_ID", "ITEM_ID", latest))
+    return target.read("resolved_transactions")

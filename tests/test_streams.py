@@ -15,6 +15,7 @@ CASES = [
     (streams.transactions_stream_counts, streams.TRANSACTIONS_STREAM_COUNTS_SQL),
     (streams.stream_orphan_alerts, streams.STREAM_ORPHAN_ALERTS_SQL),
     (streams.transactions_stream_dedup, streams.TRANSACTIONS_STREAM_DEDUP_SQL),
+    (streams.transactions_stream_resolve, streams.TRANSACTIONS_STREAM_RESOLVE_SQL),
 ]
 
 
