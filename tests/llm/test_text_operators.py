@@ -187,6 +187,28 @@ def test_junk_is_less_likely_than_trusted_text(spark, docs, empty):
     assert kneser_ney.rate_quality(empty, labels).count() == 0
 
 
+def test_short_trusted_texts_do_not_let_long_junk_pass(spark):
+    rng = np.random.default_rng(6)
+    rows, labels = [], []
+    for lang in ("en", "de", "fr"):
+        words = [f"{lang}{i}" for i in range(50)]
+        for i in range(900):  # a third are two words never seen elsewhere
+            text = f"{lang}odd{i} {lang}rare{i}" if i % 3 == 0 else " ".join(rng.choice(words, 80))
+            labels.append((len(rows), 1, 0))
+            rows.append((len(rows), text, lang))
+        for i in range(20):  # made-up junk: half of the words unknown
+            junk = " ".join(f"{w} x{lang}{i}y{n}" for n, w in enumerate(rng.choice(words, 40)))
+            rows.append((len(rows), junk, lang))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    trusted = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
+    good = {i for i, _, _ in labels}
+    rated = kneser_ney.rate_quality(docs, trusted).collect()
+    assert not any(r.kept for r in rated if r.doc_id not in good)
+    assert sum(r.kept for r in rated if r.doc_id in good) >= 0.98 * len(good)
+    left = {r.doc_id for r in kneser_ney.drop_low_quality(docs, trusted).collect()}
+    assert left == {r.doc_id for r in rated if r.kept}
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 8)) * rng.uniform(0.5, 2, (600, 1))
