@@ -3,12 +3,14 @@
 The model interpolates bigrams with unigrams:
 ``p(w | h) = (c(h, w) + PRIOR * p(w)) / (c(h) + PRIOR)`` with
 ``p(w) = (c(w) - discount) / N``; what the discount frees goes to all unknown
-words together.  Contexts are the most frequent words, the start of a text,
-and a fixed number of classes for all other words.
+words together.  Every word is a context of its own, and the end of a text is
+the context of the next text's first word.  So each token of a text is a context
+once, and its divisor ``c(h) + PRIOR`` is added where the token itself is
+counted: no count of a context has to travel.
 
 Everything is counted and scored in shards of bounded size.  A first pass
-counts the training words of the whole corpus and keeps the totals and a
-fixed number of frequent words.  A second pass sends every token with its
+counts the training words of the whole corpus and keeps the totals and the
+counts of frequent words.  A second pass sends every token with its
 context to the shard of its word (a frequent word's tokens are spread by
 context), where the training tokens become a trie of its n-grams: sorted
 words, monotone pointers to their contexts, the contexts relative to
@@ -36,9 +38,9 @@ from pyspark.sql import functions as F
 
 
 PRIOR = 40.0
-CONTEXTS = 60_000
-CLASSES, FIRST_CLASS = 1024, 64_000  # contexts shared by all words that are not frequent
-START_CONTEXT = 65_535
+CONTEXT_BYTES = 5  # of a context's hash, which tell the contexts of one word apart
+CONTEXT_BITS = np.uint64(8 * CONTEXT_BYTES)
+FREQUENT_WORDS = 60_000  # words that may be dealt to several shards
 SHARD_TOKENS = 2_000_000
 COUNT_SHARDS = 256
 END_OF_TEXT = np.uint64(xxhash.xxh64_intdigest(b" "))
@@ -140,12 +142,12 @@ class Trie:
         keys, word_at = np.unique(words, return_inverse=True)
         counts = word_counts(keys, np.bincount(word_at, minlength=len(keys)), corpus)
         chance = (counts - corpus["discount"]) / max(1, corpus["tokens"])
-        pairs, pair_counts = np.unique((word_at.astype(np.uint64) << np.uint64(16)) | contexts, return_counts=True)
-        owner, context = (pairs >> np.uint64(16)).astype(np.int64), (pairs & np.uint64(65_535)).astype(np.int64)
-        smoothed = (pair_counts + PRIOR * chance[owner]) / (corpus["context_counts"][context] + PRIOR)
+        pairs, pair_counts = np.unique((word_at.astype(np.uint64) << CONTEXT_BITS) | contexts, return_counts=True)
+        owner = (pairs >> CONTEXT_BITS).astype(np.int64)
+        smoothed = pair_counts + PRIOR * chance[owner]
         self.words = EliasFano(keys, 1 << 64)
         self.pointers = EliasFano(np.searchsorted(owner, np.arange(len(keys) + 1)), len(pairs) + 1)
-        self.contexts = EliasFano(pairs, (len(keys) + 1) << 16)
+        self.contexts = EliasFano(pairs, (len(keys) + 1) << 8 * CONTEXT_BYTES)
         for level in (self.words, self.pointers, self.contexts):
             level.map_to(file)
         self.counts = mapped(counts, file)
@@ -153,22 +155,26 @@ class Trie:
         self.bigrams = Quantised(np.log10(smoothed), file)
 
     def look_up(self, words: np.ndarray, contexts: np.ndarray, corpus: dict) -> tuple[np.ndarray, np.ndarray]:
-        """Count of each word in the training data and its log10 probability after its context."""
+        """Count of each word in the training data and what its token adds to the score of its text.
+
+        That is the log10 of the word's smoothed count after its context, less
+        that of the divisor for the word as the context of the next one.
+        """
         keys, asked = np.unique(words, return_inverse=True)
         at = self.words.successor(keys)
         known = at < self.words.n
         known[known] = self.words[at[known]] == keys[known]
         counts, unigram = np.zeros(len(keys), np.int64), np.full(len(keys), corpus["unknown"])
         counts[known], unigram[known] = self.counts[at[known]], self.unigrams[at[known]]
-        score = unigram[asked] + corpus["backoff"][contexts]
+        score = (unigram + np.log10(PRIOR))[asked]
         old = np.flatnonzero(known[asked])
         word_at = at[asked[old]]
-        wanted = (word_at.astype(np.uint64) << np.uint64(16)) | contexts[old]
+        wanted = (word_at.astype(np.uint64) << CONTEXT_BITS) | contexts[old]
         pair = self.contexts.successor(wanted)
         inside = np.flatnonzero(pair < self.pointers[word_at + 1].astype(np.int64))
         inside = inside[self.contexts[pair[inside]] == wanted[inside]]
         score[old[inside]] = self.bigrams[pair[inside]]
-        return counts[asked], score
+        return counts[asked], score - np.log10(counts + PRIOR)[asked]
 
 
 def word_counts(keys: np.ndarray, own: np.ndarray, corpus: dict) -> np.ndarray:
@@ -190,6 +196,16 @@ def pack(array: np.ndarray, kind: type) -> bytes:
     return array.astype(kind).tobytes()
 
 
+def pack_contexts(contexts: np.ndarray) -> bytes:
+    return contexts.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :CONTEXT_BYTES].tobytes()
+
+
+def unpack_contexts(packed: bytes) -> np.ndarray:
+    whole = np.zeros((len(packed) // CONTEXT_BYTES, 8), np.uint8)
+    whole[:, :CONTEXT_BYTES] = np.frombuffer(packed, np.uint8).reshape(-1, CONTEXT_BYTES)
+    return whole.view("<u8").ravel()
+
+
 def count_corpus(docs: DataFrame) -> dict:
     """Totals of the training data and its frequent words with their counts."""
 
@@ -210,48 +226,30 @@ def count_corpus(docs: DataFrame) -> dict:
         words = np.frombuffer(b"".join(rows["words"].to_pylist()), np.uint64)
         keys, at = np.unique(words, return_inverse=True)
         counts = np.bincount(at, np.frombuffer(b"".join(rows["counts"].to_pylist()), np.uint32)).astype(np.int64)
-        top = np.sort(np.argsort(-counts, kind="stable")[: CONTEXTS // COUNT_SHARDS])
+        top = np.sort(np.argsort(-counts, kind="stable")[: FREQUENT_WORDS // COUNT_SHARDS])
         return pa.table({
             "tokens": [int(counts.sum())], "distinct": [len(keys)],
             "once": [int((counts == 1).sum())], "twice": [int((counts == 2).sum())],
             "top": [pack(keys[top], np.uint64)], "top_counts": [pack(counts[top], np.int64)],
-            "classes": [pack(class_counts(keys, counts), np.float64)],
         })
 
     shards = (
         docs.mapInArrow(count, "shard long, words binary, counts binary").groupBy("shard")
-        .applyInArrow(total, "tokens long, distinct long, once long, twice long, top binary, top_counts binary, classes binary")
+        .applyInArrow(total, "tokens long, distinct long, once long, twice long, top binary, top_counts binary")
         .collect()
     )
     frequent = np.frombuffer(b"".join(r["top"] for r in shards) or pack(END_OF_TEXT[None], np.uint64), np.uint64)
     counts = np.frombuffer(b"".join(r["top_counts"] for r in shards) or bytes(8), np.int64)
     order = np.argsort(frequent)
     tokens, distinct, once, twice = (sum(r[c] for r in shards) for c in ("tokens", "distinct", "once", "twice"))
-    classes = sum((np.frombuffer(r["classes"]) for r in shards), np.zeros(CLASSES)) - class_counts(frequent, counts)
-    return corpus_model(frequent[order], counts[order], classes, tokens, distinct, once, twice)
-
-
-def class_of(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(20)) % np.uint64(CLASSES)
-
-
-def class_counts(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    return np.bincount(class_of(words).astype(np.int64), counts, CLASSES)
+    return corpus_model(frequent[order], counts[order], tokens, distinct, once, twice)
 
 
-def corpus_model(
-    frequent: np.ndarray, counts: np.ndarray, classes: np.ndarray, tokens: int, distinct: int, once: int, twice: int
-) -> dict:
+def corpus_model(frequent: np.ndarray, counts: np.ndarray, tokens: int, distinct: int, once: int, twice: int) -> dict:
     """What every shard needs to know of the whole corpus; its size is fixed."""
-    texts = int(counts[frequent == END_OF_TEXT].sum())
-    context_counts = np.zeros(65_536)
-    context_counts[: len(counts)] = counts
-    context_counts[START_CONTEXT] = texts
-    context_counts[FIRST_CLASS : FIRST_CLASS + CLASSES] = classes
     discount = min(0.9, max(0.1, once / (once + 2 * twice))) if once else 0.5
     return {
-        "frequent": frequent, "frequent_counts": counts, "context_counts": context_counts,
-        "backoff": np.log10(PRIOR / (context_counts + PRIOR)), "discount": discount,
+        "frequent": frequent, "frequent_counts": counts, "discount": discount,
         "tokens": tokens, "distinct": distinct,
         "unknown": np.log10(discount * distinct / tokens) if tokens else 0.0,
     }
@@ -281,11 +279,9 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                 continue
             lengths, words = np.array([len(t) for t in texts]), np.concatenate(texts)
             at = np.minimum(np.searchsorted(frequent, words), len(frequent) - 1)
-            found = frequent[at] == words
-            context = np.roll(np.where(found, at, FIRST_CLASS + class_of(words).astype(np.int64)), 1)
-            context[np.cumsum(lengths) - lengths] = START_CONTEXT
-            hot = found & (counts[at] > spread)
-            shard = ((words >> np.uint64(8)) + np.where(hot, context, 0).astype(np.uint64)) % np.uint64(shards)
+            context = np.roll(words, 1) & ((np.uint64(1) << CONTEXT_BITS) - np.uint64(1))
+            hot = (frequent[at] == words) & (counts[at] > spread)
+            shard = ((words >> np.uint64(8)) + np.where(hot, context, np.uint64(0))) % np.uint64(shards)
             by_shard = np.lexsort((words, shard))
             ends = np.searchsorted(shard[by_shard], np.arange(shards + 1))
             document = np.repeat(np.arange(len(texts)), lengths)
@@ -299,7 +295,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                     out.append({
                         "shard": s, "batch": task + n, "trained": trained,
                         "words": pack(keys, np.uint64), "runs": pack(runs, np.uint32),
-                        "contexts": pack(context[part], np.uint16), "documents": pack(document[part], np.uint32),
+                        "contexts": pack_contexts(context[part]), "documents": pack(document[part], np.uint32),
                         "ids": [ids[i] for i in order] if s == home else None,
                         "lengths": lengths.tolist() if s == home else None,
                     })
@@ -309,7 +305,7 @@ def score_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         parts = []
         for row in rows.to_pylist():
             words = np.repeat(np.frombuffer(row["words"], np.uint64), np.frombuffer(row["runs"], np.uint32))
-            parts.append((words, np.frombuffer(row["contexts"], np.uint16), np.frombuffer(row["documents"], np.uint32)))
+            parts.append((words, unpack_contexts(row["contexts"]), np.frombuffer(row["documents"], np.uint32)))
         ends = np.cumsum([len(words) for words, _, _ in parts])
         words, contexts = (np.concatenate([part[i] for part in parts]) for i in (0, 1))
         learn = np.concatenate([part[2] < trained for part, trained in zip(parts, rows["trained"].to_pylist())])

@@ -1,6 +1,7 @@
 """Text operators on small rows made up for these tests, compared with brute force or read back."""
 
 import os
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -178,6 +179,28 @@ def test_scores_beat_add_one_on_held_out_texts(docs, empty):
     assert ngram_trie.score_documents(empty).count() == 0
 
 
+def test_every_seen_word_pair_counts_however_many_words_there_are(spark):
+    rng = np.random.default_rng(8)
+    chains = [" ".join(f"w{i}x{n}" for n in range(2500)) for i in range(40)]
+    texts = {i: chains[i % 40] + " " + " ".join(rng.choice(WORDS, 50)) for i in range(90)}
+    split = {i: [*text.split(), "\n"] for i, text in texts.items()}  # the end of a text is its last word
+    learnt = [words for i, words in split.items() if not ngram_trie.is_held_out(i)]
+    single = Counter(word for words in learnt for word in words)
+    pairs = Counter(pair for words in learnt for pair in zip(["\n", *words], words))
+    total, seen = single.total(), Counter(single.values())
+    discount = min(0.9, max(0.1, seen[1] / (seen[1] + 2 * seen[2])))
+
+    def chance(before, word):
+        alone = (single[word] - discount if word in single else discount * len(single)) / total
+        return (pairs[before, word] + ngram_trie.PRIOR * alone) / (single[before] + ngram_trie.PRIOR)
+
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    for r in ngram_trie.score_documents(docs).collect():
+        words = split[r.doc_id]
+        want = sum(np.log10(chance(*pair)) for pair in zip(["\n", *words], words))
+        assert abs(r.score - want) < 1e-3 * len(words)
+
+
 def test_junk_is_less_likely_than_trusted_text(spark, docs, empty):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
     junk = docs.limit(1).withColumns({"doc_id": F.lit(99).cast("long"), "text": F.lit("x%% y&& z$$ " * 20)})
