@@ -6,7 +6,9 @@ gives every source an integer number of blocks, and every shard of the mix
 (a run of consecutive awards) integer quotas close to the same weights.  Each
 source's documents are then laid end to end in a seeded random order and cut
 into blocks; a quota takes the next blocks of its source and starts again
-from the first when the source is used up.
+from the first when the source is used up.  What whole blocks leave of a
+source's target is added to its last shard in words, or taken off its last
+blocks, so that sources smaller than a block get their words too.
 
 Defined cases: a null source is a source of its own, last in order.  A null
 or empty text has no words and is never taken.  Rows with equal ids keep
@@ -100,10 +102,24 @@ def plan_mix(
     block = max(1, sum(counts) // blocks)
     limits = [max_repeats * n // block for n in counts]
     ends = award_blocks(targets, limits, round(sum(targets) / block), shards)
-    return [
-        Share(name, counts[i], targets[i], ends[-1][i] * block, [end[i] * block for end in ends])
-        for i, name in enumerate(names)
-    ]
+    wanted = whole_targets(targets)
+    shares = []
+    for i, name in enumerate(names):
+        shard_ends = [min(end[i] * block, wanted[i]) for end in ends]
+        # Sources smaller than a block are dealt over the shards, so that they do not pile up in the last.
+        first = i % shards if not ends[-1][i] else shards - 1
+        shard_ends[first:] = [wanted[i]] * (shards - first)
+        shares.append(Share(name, counts[i], targets[i], wanted[i], shard_ends))
+    return shares
+
+
+def whole_targets(targets: list[float]) -> list[int]:
+    """``targets`` in whole words with the same sum, the largest fractions rounded up."""
+    words = [int(target) for target in targets]
+    by_fraction = sorted(range(len(targets)), key=lambda i: (words[i] - targets[i], i))
+    for i in by_fraction[: round(sum(targets)) - sum(words)]:
+        words[i] += 1
+    return words
 
 
 def ranked_weights(sources: list[str | None], cycle: tuple[float, ...] = (5, 2, 1)) -> dict[str | None, float]:

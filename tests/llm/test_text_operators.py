@@ -85,6 +85,15 @@ def test_highest_quotients_win():
     assert mixing.capped_targets([10, 90], [9, 1], 3) == [30, 70]
 
 
+def test_small_sources_meet_their_targets_in_a_large_mix():
+    sizes = {"large": 5_000_000_000, "small": 9_000, "middle": 120_000, None: 16_000}
+    shares = mixing.plan_mix(sizes, {"large": 1, "small": 5, "middle": 2, None: 1})
+    assert sum(s.taken for s in shares) == sum(sizes.values())
+    for s in shares:
+        assert abs(s.taken - s.target) <= 1 and 0 < s.taken <= 3 * s.size
+        assert s.shard_ends == sorted(s.shard_ends) and s.shard_ends[-1] == s.taken
+
+
 def test_known_words_encode_as_the_tokenizer_does():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         encoder = packing.PieceEncoder(file.read())
