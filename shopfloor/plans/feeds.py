@@ -36,8 +36,8 @@ def person_feed_quarantine(
 
 
 def person_feed_ingest(spark: SparkSession, base_dir: str, seed: str | None = None) -> DataFrame:
-    """Persons of the stored feed, failing on any bad page or incomplete person."""
-    return feeds.ingest_person_pages(tables.person_pages(spark, base_dir), seed or new_seed())
+    """Persons of the pages of generator runs, failing on any bad page or incomplete person."""
+    return feeds.ingest_person_pages(tables.run_pages(spark, base_dir), seed or new_seed())
 
 
 # Bodies that are valid JSON, NULL otherwise (DuckDB does not short-circuit).
@@ -172,8 +172,8 @@ def item_feed_quarantine(spark: SparkSession, base_dir: str, root: str | None =
 
 
 def item_feed_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Matching catalogue products as items, failing on one without id or categories."""
-    return feeds.ingest_products(tables.product_feed(spark, base_dir))
+    """Matching products of generator runs as items, failing on one without id or categories."""
+    return feeds.ingest_products(tables.run_products(spark, base_dir))
 
 
 _MATCH_SQL = (
@@ -186,6 +186,11 @@ SELECT seq AS SEQ, id AS ID, split_part(categories, ',', 1) AS CATEGORY, 1.0::DO
 FROM product_feed WHERE {_MATCH_SQL} AND id IS NOT NULL AND categories IS NOT NULL
 """
 
+ITEM_FEED_INGEST_SQL = f"""
+SELECT seq AS SEQ, id AS ID, split_part(categories, ',', 1) AS CATEGORY, 1.0::DOUBLE AS PRICE
+FROM run_products WHERE {_MATCH_SQL}
+"""
+
 
 def product_duplicate_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product ids the catalogue lists more than once."""

@@ -44,6 +44,16 @@ def product_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "product_feed")
 
 
+def run_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Person-feed responses of generator runs, which a strict ingest takes."""
+    return read_table(spark, base_dir, "run_pages")
+
+
+def run_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Catalogue products of generator runs, which a strict ingest takes."""
+    return read_table(spark, base_dir, "run_products")
+
+
 def landing_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw text lines of landed CSV drops."""
     return read_table(spark, base_dir, "landing_lines")

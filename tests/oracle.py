@@ -9,7 +9,8 @@ import os
 
 import duckdb
 
-TABLES = ["txn_csv", "person_csv", "item_csv", "person_pages", "product_feed", "landing_lines"]
+TABLES = ["txn_csv", "person_csv", "item_csv", "person_pages", "product_feed", "landing_lines",
+          "run_pages", "run_products"]
 
 
 class Result:

@@ -56,6 +56,15 @@ def test_what_is_set_aside_is_written_beside_the_good_rows(spark, sf001, scratch
     assert products.count() + aside.count() == matching.rows[0][0]
 
 
+def test_strict_jobs_take_the_feeds_of_generator_runs(spark, sf001):
+    persons = fp.person_feed_ingest(spark, sf001)
+    cols = [c for c in persons.columns if c != "ID"]
+    sql = fp.PERSON_FEED_PERSONS_SQL.replace("person_pages", "run_pages")
+    assert_same(persons.select(cols), duck(sf001, sql))
+    assert persons.select("ID").distinct().count() == persons.count() > 0
+    assert_same(fp.item_feed_ingest(spark, sf001), duck(sf001, fp.ITEM_FEED_INGEST_SQL))
+
+
 def _pages(spark, rows):
     return spark.createDataFrame(
         rows, "page_no BIGINT, fetched_at TIMESTAMP, status INT, body STRING"
