@@ -42,6 +42,8 @@ FURNITURE_NAMES = frozenset(
     "contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo "
     "related search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+# Beside these words such a name tells how the element around the text is laid out (no-sidebar, content-sidebar-wrap).
+LAYOUT_WORDS = frozenset("no not has with without is content main page layout wrap wrapper container open".split())
 INLINE_TAGS = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img input ins kbd label mark q s samp "
     "small span strike strong sub sup time tt u var wbr".split()
@@ -55,8 +57,8 @@ MARKUP = re.compile(
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)>",
     re.IGNORECASE | re.DOTALL,
 )
-NAMING = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?until)|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
 
 
 class Block:
@@ -73,8 +75,24 @@ def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes or tag in ("html", "body", "article", "main"):
         return False
-    names = " ".join(NAMING.findall(attributes)).lower()
-    return not FURNITURE_NAMES.isdisjoint(re.split(r"[^a-z]+", names)) or bool(HIDDEN.search(attributes))
+    values = {name: a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes.lower())}
+    return is_hidden(values) or any(
+        names_furniture(token) for name in ("class", "id", "role") for token in values.get(name, "").split()
+    )
+
+
+def is_hidden(values: dict[str, str]) -> bool:
+    """Whether the attributes ``values`` keep an element from being shown."""
+    return (
+        not values.get("hidden", "until-found").startswith("until")
+        or values.get("aria-hidden") == "true"
+        or bool(NOT_DISPLAYED.search(values.get("style", "")))
+    )
+
+
+def names_furniture(token: str) -> bool:
+    words = re.split(r"[^a-z]+", token)
+    return not FURNITURE_NAMES.isdisjoint(words) and LAYOUT_WORDS.isdisjoint(words)
 
 
 def blocks_of(page: str) -> list[tuple[str, Block]]:

@@ -173,6 +173,21 @@ def test_main_text_without_page_furniture():
     assert html_text.main_text("") == html_text.main_text("<p>") == ""
 
 
+@pytest.mark.parametrize("wrapper", [
+    'class="overflow-hidden"', 'aria-hidden="false"', 'class="no-sidebar"', "class='page has-sidebar'",
+    'data-role="search"', 'title="hidden"', 'hidden="until-found"',
+])
+def test_wrappers_do_not_hide_an_article(wrapper):
+    assert html_text.main_text(f"<div {wrapper}><article><p>A river.</p></article></div>") == "A river."
+
+
+@pytest.mark.parametrize("wrapper", [
+    "hidden", 'hidden=""', 'aria-hidden="true"', 'style="display: none"', 'class="x ad"', "id=site-footer", 'class="cookie-banner"',
+])
+def test_hidden_parts_and_furniture_go(wrapper):
+    assert html_text.main_text(f"<article><p>A river.</p><div {wrapper}>Other</div></article>") == "A river."
+
+
 def test_elias_fano_finds_successors():
     values = np.unique(np.random.default_rng(2).integers(0, 1 << 40, 500)).astype(np.uint64)
     coded = ngram_trie.EliasFano(values, 1 << 40)
