@@ -5,7 +5,8 @@ block by itself: page furniture (menus, headers, footers, sidebars, notices,
 adverts, forms, comments) and blocks full of links go; blocks of the marked
 article stay, and elsewhere long blocks with many stop words.  Short or
 doubtful blocks stay open.  The second pass gives those the label of their
-nearest decided neighbour.
+nearest decided neighbour.  Where no block is kept, the page may be in a
+language without stop words here: then length and links alone decide.
 
 Defined cases: null or empty HTML, and pages without main text, give an empty
 text.  Unclosed tags end with the element around them; an unclosed comment or
@@ -25,6 +26,8 @@ from pyspark.sql.types import StringType
 SHORT_CHARS, LONG_CHARS = 70, 200
 FEW_STOP_WORDS, MANY_STOP_WORDS = 0.25, 0.32
 MOST_LINKED = 0.2
+# Chinese, Japanese and Korean characters, each of which says about as much as three letters.
+DENSE_SCRIPT = re.compile("[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 
 # Frequent function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -135,7 +138,7 @@ def _add(block: Block, text: str, stack: list) -> None:
         block.linked += len(text.strip())
 
 
-def first_label(text: str, block: Block) -> bool | None:
+def first_label(text: str, block: Block, known_language: bool = True) -> bool | None:
     """Whether a block is main text by itself; None where its neighbours must tell."""
     if block.furniture:
         return False
@@ -143,6 +146,8 @@ def first_label(text: str, block: Block) -> bool | None:
         return True
     if block.linked > MOST_LINKED * len(text) or "©" in text:
         return False
+    if not known_language:
+        return True if len(text) + 2 * len(DENSE_SCRIPT.findall(text)) >= SHORT_CHARS else None
     if len(text) < SHORT_CHARS:
         return None
     words = text.lower().split()
@@ -171,7 +176,10 @@ def settled(labels: list[bool | None]) -> list[bool]:
 
 def main_text(page: str) -> str:
     blocks = blocks_of(page)
-    labels = settled([first_label(text, block) for text, block in blocks])
+    labels = [first_label(text, block) for text, block in blocks]
+    if True not in labels:
+        labels = [first_label(text, block, known_language=False) for text, block in blocks]
+    labels = settled(labels)
     return "\n".join(text for (text, _), keep in zip(blocks, labels) if keep)
 
 

@@ -188,6 +188,16 @@ def test_hidden_parts_and_furniture_go(wrapper):
     assert html_text.main_text(f"<article><p>A river.</p><div {wrapper}>Other</div></article>") == "A river."
 
 
+@pytest.mark.parametrize("text", [
+    "Река медленно течёт мимо старого моста, и люди, живущие на её берегах, помнят каждое наводнение. " * 3,
+    "Rzeka płynie powoli obok starego mostu, a ludzie mieszkający nad jej brzegami pamiętają każdą powódź. " * 3,
+    "河水缓缓流过古老的石桥，住在两岸的人们记得每一次洪水，也记得桥边的灯光。",
+])
+def test_main_text_in_languages_without_stop_words(text):
+    page = f"<nav>{text}</nav><div><h1>X</h1><p>{text}</p></div><div><a href=x>{text}</a></div>"
+    assert html_text.main_text(page) == f"X\n{text.strip()}"
+
+
 def test_elias_fano_finds_successors():
     values = np.unique(np.random.default_rng(2).integers(0, 1 << 40, 500)).astype(np.uint64)
     coded = ngram_trie.EliasFano(values, 1 << 40)
