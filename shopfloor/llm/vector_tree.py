@@ -12,8 +12,8 @@ Vectors of different lengths get one more dimension that makes them equally
 long, so that the nearest by distance are those of largest inner product.
 
 Defined cases: null, empty and zero vectors, vectors holding null or
-non-finite components and vectors of another dimension than the first take
-no part.  Ties go to the smaller id.  A query with fewer candidates than asked for
+non-finite components and vectors of another dimension than the most frequent
+one (the larger at equal counts) take no part.  Ties go to the smaller id.  A query with fewer candidates than asked for
 gets them all.
 """
 
@@ -149,9 +149,10 @@ def nearest_vectors(
     rows = table.select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector"))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
     rows = rows.where(F.col("vector").isNotNull() & sound).withColumn("norm", F.sqrt(squares)).where("norm > 0")
-    found = rows.agg(F.max("norm").alias("longest"), F.count(F.lit(1)).alias("n"), F.min_by(F.size("vector"), "vec_id").alias("width")).first()
+    widths = rows.groupBy(F.size("vector").alias("width")).agg(F.max("norm").alias("longest"), F.count(F.lit(1)).alias("n"))
+    found = widths.orderBy(F.desc("n"), F.desc("width")).first()
     result = "query_id long, rank int, vec_id long, score double"
-    if not found["n"]:
+    if found is None:
         return spark.createDataFrame([], result)
     rows = rows.where(F.size("vector") == found["width"])
     longest = found["longest"]

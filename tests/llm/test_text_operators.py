@@ -280,3 +280,10 @@ def test_nearest_vectors_match_brute_force(spark):
     hits = sum(len(found[i] & set(np.argsort(-scores[i])[:5].tolist())) for i in range(0, 600, 20))
     assert len(found) == 30 and hits >= 0.9 * 150
     assert vector_tree.nearest_vectors(table.limit(0), "vec_id % 20 = 0").count() == 0
+
+
+def test_a_truncated_first_vector_does_not_drop_the_others(spark):
+    rows = [(0, [1.0, 2.0])] + [(i, [float(i), 1.0, 2.0]) for i in range(1, 9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = vector_tree.nearest_vectors(table, "vec_id = 1", k=3).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [8, 7, 6]
