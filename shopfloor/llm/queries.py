@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm import exact_dedup, html_text, kneser_ney, mixing, ngram_trie, packing, ring_sharding, simhash, vector_tree
+from shopfloor.llm import exact_dedup, html_text, kneser_ney, license_scan, mixing, ngram_trie, packing, ring_sharding, simhash, vector_tree
 from shopfloor.sources.tables import read_table
 
 
@@ -66,3 +66,8 @@ def document_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's perplexity and whether it is kept in its language."""
     return kneser_ney.rate_quality(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence labels of every document and where the fixed phrases stand."""
+    return license_scan.license_labels(read_table(spark, base_dir, "documents"))
