@@ -26,7 +26,9 @@ from shopfloor.sources.csv import (
     ITEM_CSV_COLUMNS,
     PERSON_CSV_COLUMNS,
     TRANSACTION_CSV_COLUMNS,
-    read_csv,
+    EmptyDirectoryError,
+    read_csv_directory,
+    string_schema,
     with_row_index,
     write_csv,
 )
@@ -196,6 +198,14 @@ def generate_and_load(
 # ---------------------------------------------------------------- exports
 
 
+def _read_back(spark: SparkSession, out_dir: str, columns: list[str]) -> DataFrame:
+    """The rows of an export as strings; none when the export had none to write."""
+    try:
+        return read_csv_directory(spark, out_dir, columns, check_header=True, spans_lines=True)
+    except EmptyDirectoryError:
+        return spark.createDataFrame([], string_schema(columns))
+
+
 def export_persons(persons: DataFrame, out_dir: str, max_rows: int = DEFAULT_ROWS_PER_FILE) -> None:
     """Write feed persons as person CSV rows: ID, TITLE, NAME, AGE, GENDER as text."""
     rows = persons.select(
@@ -211,7 +221,7 @@ def person_export(spark: SparkSession, base_dir: str, out_dir: str | None = None
     persons = materialise(persons)
     out_dir = out_dir or fresh_dir(spark, "person-export")
     export_persons(persons, out_dir)
-    back = read_csv(spark, out_dir)
+    back = _read_back(spark, out_dir, PERSON_CSV_COLUMNS)
     source = persons.select(F.col("ID").alias("_id"), "PAGE_NO", "FETCHED_AT", "POS")
     return back.join(source, back["ID"] == source["_id"]).select(
         "PAGE_NO", "FETCHED_AT", "POS", *PERSON_CSV_COLUMNS
@@ -234,7 +244,7 @@ def item_export(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     items, _ = feeds.quarantine_products(tables.product_feed(spark, base_dir))
     out_dir = out_dir or fresh_dir(spark, "item-export")
     export_items(items, out_dir)
-    back = read_csv(spark, out_dir)
+    back = _read_back(spark, out_dir, ITEM_CSV_COLUMNS)
     rank_back = F.row_number().over(
         Window.partitionBy("ID", "CATEGORY").orderBy("PRICE")
     )
@@ -269,7 +279,7 @@ def transaction_export(spark: SparkSession, base_dir: str, out_dir: str | None =
     rows = tables.transactions(spark, base_dir).select(*TRANSACTION_CSV_COLUMNS)
     out_dir = out_dir or fresh_dir(spark, "transaction-export")
     write_csv(rows, out_dir)
-    return read_csv(spark, out_dir)
+    return _read_back(spark, out_dir, TRANSACTION_CSV_COLUMNS)
 
 
 TRANSACTION_EXPORT_SQL = "SELECT ID, PERSON_ID, ITEM_ID FROM txn_csv"

@@ -60,7 +60,7 @@ _TRANSFORM = {
 def read_directory(spark: SparkSession, directory: str, kind: str, with_file_facts: bool = False) -> DataFrame:
     """Rows of a person, item or transaction directory, header names checked."""
     return read_csv_directory(
-        spark, directory, _COLUMNS[kind], check_header=True, with_file_facts=with_file_facts
+        spark, directory, _COLUMNS[kind], check_header=True, with_file_facts=with_file_facts, spans_lines=True
     )
 
 

@@ -11,6 +11,9 @@ output, so a data set in many partitions would end in many part-filled
 files.  ``write_csv`` numbers the rows first (a per-partition count and a
 running offset, no global sort) and gives each task consecutive blocks of
 ``max_rows`` rows, so every file but the last holds exactly ``max_rows``.
+
+A value may hold commas, quotes and line breaks: such a field is written in
+quotes, with quotes inside it doubled, and ``spans_lines`` reads it back.
 """
 
 from __future__ import annotations
@@ -32,9 +35,12 @@ PERSON_CSV_COLUMNS = ["ID", "TITLE", "NAME", "AGE", "GENDER"]
 ITEM_CSV_COLUMNS = ["ID", "PRICE", "CATEGORY"]
 TRANSACTION_CSV_COLUMNS = ["ID", "PERSON_ID", "ITEM_ID"]
 
+# A quote inside a quoted field is doubled; a backslash is a character like any other.
+_QUOTING = {"quote": '"', "escape": '"'}
+
 # Write options that keep values exactly as given: no trimming, UTF-8,
 # fields quoted only when they need it.
-_WRITE_OPTIONS = {
+_WRITE_OPTIONS = _QUOTING | {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -54,13 +60,21 @@ def _header_flag(header: str | bool) -> str:
     raise ValueError(f"header must be 'true' or 'false', not {header!r}")
 
 
-def read_csv(spark: SparkSession, path: str, header: str | bool = "true") -> DataFrame:
+def _line_options(spans_lines: bool) -> dict[str, str]:
+    """How records end.  A file whose records may span lines is read by a single task."""
+    return {"multiLine": "true", "lineSep": "\n"} if spans_lines else {}
+
+
+def read_csv(spark: SparkSession, path: str, header: str | bool = "true", spans_lines: bool = False) -> DataFrame:
     """One CSV file (or glob) with every column a string.
 
     ``header`` is 'true' or 'false' (or a bool); without a header the
-    columns are ``_c0, _c1, ...``.
+    columns are ``_c0, _c1, ...``.  ``spans_lines`` takes line breaks inside
+    quoted fields as part of them; it suits files of capped size, as
+    ``write_csv`` leaves them.
     """
-    return spark.read.csv(path, header=_header_flag(header) == "true", inferSchema=False)
+    reader = spark.read.options(**_QUOTING, **_line_options(spans_lines))
+    return reader.csv(path, header=_header_flag(header) == "true", inferSchema=False)
 
 
 class EmptyDirectoryError(FileNotFoundError):
@@ -73,6 +87,7 @@ def read_csv_directory(
     columns: Sequence[str] | None = None,
     check_header: bool = False,
     with_file_facts: bool = False,
+    spans_lines: bool = False,
 ) -> DataFrame:
     """Every top-level ``*.csv`` file of ``directory`` as one table.
 
@@ -81,11 +96,12 @@ def read_csv_directory(
     fields dropped; ``check_header`` additionally rejects a file whose header
     names differ (reordered, renamed).  Without ``columns`` the first file's
     header names the columns.  ``with_file_facts`` adds SRC_FILE (file name)
-    and FILE_TIME (its modification time).  A directory without matching
-    files raises ``EmptyDirectoryError`` before anything else runs.
+    and FILE_TIME (its modification time); ``spans_lines`` is that of
+    ``read_csv``.  A directory without matching files raises ``EmptyDirectoryError`` before anything else runs.
     """
     pattern = f"{directory.rstrip('/')}/*.csv"
     reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    reader = reader.options(**_QUOTING, **_line_options(spans_lines))
     if columns is not None:
         reader = reader.schema(string_schema(columns))
         reader = reader.option("enforceSchema", "false" if check_header else "true")
@@ -146,12 +162,17 @@ def write_csv(
 
     The directory is never cleared: a rerun adds files beside the old ones.
     With ``exact_fill`` every new file but the last holds exactly
-    ``max_rows`` rows.  Writing no rows leaves one header-only file.
+    ``max_rows`` rows.  No rows leave no file.
     """
     writer_df = df
-    if exact_fill:
+    if not exact_fill:
+        if df.isEmpty():
+            return
+    else:
         indexed, total = with_row_index(df)
-        n_files = max(1, -(-total // max_rows))
+        if not total:
+            return
+        n_files = -(-total // max_rows)
         usual_tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         n_tasks = min(n_files, max(usual_tasks, -(-total // ROWS_PER_WRITING_TASK)))
         files_per_task = -(-n_files // n_tasks)

@@ -60,7 +60,7 @@ def parsed_pages(pages: DataFrame) -> DataFrame:
 
 
 def person_complete(elem: Column) -> Column:
-    """True when a person has title, first and last name, a 32-bit integer age and gender."""
+    """True when a person has title, first and last name and gender as texts and a 32-bit integer age."""
     return (
         elem["name"]["title"].isNotNull()
         & elem["name"]["first"].isNotNull()
@@ -74,22 +74,26 @@ def person_complete(elem: Column) -> Column:
 def page_persons(good_pages: DataFrame) -> DataFrame:
     """One row per element of results of every good page, with its position.
 
-    ``P`` holds the fields read from it as text, NULL where absent;
-    ``P.dob.whole`` tells whether the age is written as a whole number.
+    ``P`` holds the fields read from it, NULL where absent or, the age aside,
+    not a JSON string; ``P.dob.whole`` tells whether the age is written as a
+    whole number.
     """
     extra = ["_copy"] if "_copy" in good_pages.columns else []
     elements = good_pages.select(
         "page_no", "fetched_at", *extra, F.posexplode("RESULTS").alias("POS", "_person")
     )
 
+    def kind(path: str) -> Column:
+        return F.schema_of_variant(F.try_variant_get("_person", f"$.{path}", "variant"))
+
     def text(path: str) -> Column:
-        return F.try_variant_get("_person", f"$.{path}", "string")
+        return F.when(kind(path) == "STRING", F.try_variant_get("_person", f"$.{path}", "string"))
 
-    age_type = F.schema_of_variant(F.try_variant_get("_person", "$.dob.age", "variant"))
+    age = F.try_variant_get("_person", "$.dob.age", "string")
     person = F.struct(
         text("gender").alias("gender"),
         F.struct(*[text(f"name.{part}").alias(part) for part in ("title", "first", "last")]).alias("name"),
-        F.struct(text("dob.age").alias("age"), (age_type == "BIGINT").alias("whole")).alias("dob"),
+        F.struct(age.alias("age"), (kind("dob.age") == "BIGINT").alias("whole")).alias("dob"),
         text("nat").alias("nat"),
     )
     return elements.withColumn("P", person).drop("_person")

@@ -105,6 +105,20 @@ def test_strict_ingest_fails_on_bad_page_and_incomplete_person(spark):
             feeds.ingest_person_pages(ok.unionByName(_pages(spark, [bad_row])), "seed")
 
 
+@pytest.mark.parametrize("value", [1, 2.5, True, {"x": 1}, ["Ms"], None])
+@pytest.mark.parametrize("field", ["title", "first", "last", "gender"])
+def test_texts_of_a_person_must_be_strings(spark, field, value):
+    import datetime as dt
+
+    person = _person()
+    (person if field == "gender" else person["name"])[field] = value
+    pages = _pages(spark, [(1, dt.datetime(2026, 3, 2), 200, json.dumps({"results": [_person(), person]}))])
+    with pytest.raises(feeds.FeedError, match="person 1 of page 1"):
+        feeds.ingest_person_pages(pages, "seed")
+    persons, quarantine = feeds.quarantine_person_pages(pages, "seed")
+    assert persons.count() == 1 and [(r.pos, r.reason) for r in quarantine.collect()] == [(1, "person")]
+
+
 def test_quarantine_sorts_pages_and_persons(spark):
     import datetime as dt
 

@@ -135,6 +135,27 @@ def test_write_csv_fills_files_exactly_and_round_trips(spark, scratch_dir):
     assert vals == {"5": "x,y", "6": " pad ", "7": None}
 
 
+def test_any_text_survives_a_csv_file(spark, scratch_dir):
+    # Texts made up to break careless CSV code.
+    texts = ["two\nlines", "\r\n", "\r", 'say "hi"', '"', '""', "a\\", '\\"', "a,b\\", ",", " x ", "é\u2028", "#c", "\n", "ID"]
+    rows = spark.createDataFrame([(str(i), t, "end") for i, t in enumerate(texts)], "ID STRING, NAME STRING, LAST STRING")
+    out = os.path.join(scratch_dir, "out")
+    csv_io.write_csv(rows, out, max_rows=4)
+    want = {(str(i), t, "end") for i, t in enumerate(texts)}
+    assert {tuple(r) for r in csv_io.read_csv(spark, out, spans_lines=True).collect()} == want
+    back = csv_io.read_csv_directory(spark, out, rows.columns, check_header=True, spans_lines=True)
+    assert {tuple(r) for r in back.collect()} == want
+
+
+@pytest.mark.parametrize("exact_fill", [True, False])
+def test_no_rows_leave_no_file(spark, scratch_dir, exact_fill):
+    out = os.path.join(scratch_dir, "out")
+    csv_io.write_csv(spark.range(3).where("id > 5").selectExpr("string(id) AS ID"), out, exact_fill=exact_fill)
+    assert not os.path.exists(out)
+    with pytest.raises(csv_io.EmptyDirectoryError):
+        csv_io.read_csv_directory(spark, out, ["ID"])
+
+
 def test_write_csv_puts_many_full_files_in_one_task(spark, scratch_dir):
     out = os.path.join(scratch_dir, "out")
     csv_io.write_csv(spark.range(0, 40_050, numPartitions=3).selectExpr("string(id) AS ID"), out, max_rows=1_000)
