@@ -27,6 +27,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopfloor.operators.lineage import as_table
+
 
 class TableTarget:
     """Where the load jobs write: named tables with replace, append and merge."""
@@ -70,11 +72,9 @@ class JdbcTarget(TableTarget):
         return {**self.properties, "batchsize": str(self.batch_size)}
 
     def exists(self, name: str) -> bool:
-        try:
-            self.spark.read.jdbc(self.url, name, properties=self._props()).schema
-            return True
-        except Exception:
-            return False
+        """Asks PostgreSQL's catalogue, so that a lost connection raises and never passes for an absent table."""
+        query = f"(SELECT to_regclass('{name}') IS NOT NULL AS found) AS t"
+        return self.spark.read.jdbc(self.url, query, properties=self._props()).first()["found"]
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.jdbc(self.url, name, properties=self._props())
@@ -187,8 +187,9 @@ def merge_latest(
 
     The table and the updates are unioned and reduced with a map-side
     combined ``max`` over a struct of the ordering columns, so replaying old
-    rows never overwrites newer ones and a rerun changes nothing.  The
-    result replaces the table (atomically on a ``FolderTarget``).
+    rows never overwrites newer ones and a rerun changes nothing.  The merged
+    rows are written to shared storage before they replace the table, as a
+    target may drop the table it is about to fill.
     """
     combined = updates
     if target.exists(name):
@@ -198,4 +199,4 @@ def merge_latest(
         F.max(F.struct(*[F.col(c) for c in order + payload])).alias("_m")
     )
     merged = latest.select(key, *[F.col(f"_m.{c}").alias(c) for c in order + payload])
-    target.replace(name, merged.select(*updates.columns))
+    target.replace(name, as_table(merged.select(*updates.columns), "merged-rows"))
