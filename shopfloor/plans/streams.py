@@ -13,7 +13,7 @@ from shopfloor.plans.feeds import new_seed
 from shopfloor.sources import tables
 from shopfloor.sources.targets import FolderTarget
 from shopfloor.sources.workspace import fresh_dir
-from shopfloor.streaming import jobs
+from shopfloor.streaming import jobs, sessions
 
 
 def table_stream(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -126,3 +126,27 @@ p AS (SELECT ID AS PERSON_ID, min(FILE_TIME) AS P FROM person_csv GROUP BY ALL),
 i AS (SELECT ID AS ITEM_ID, min(FILE_TIME) AS I FROM item_csv GROUP BY ALL)
 SELECT ID, PERSON_ID, ITEM_ID, greatest(T, P, I) AS READY_AT FROM t JOIN p USING (PERSON_ID) JOIN i USING (ITEM_ID)
 """
+
+
+def stream_buyer_sessions(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Buying sessions that are over, from transaction files read in order of arrival."""
+    root, target = _workspace(spark, "buyer-sessions", root)
+    arrivals = table_stream(spark, base_dir, "txn_arrivals")
+    jobs.run_to_end(sessions.start_buyer_sessions(arrivals, f"{root}/checkpoint", target))
+    return target.read(sessions.SESSIONS)
+
+
+STREAM_BUYER_SESSIONS_SQL = """
+WITH a AS (SELECT ARRIVED_AT, max(FILE_TIME) AS M FROM txn_arrivals GROUP BY 1),
+c AS (SELECT ARRIVED_AT, max(M) OVER (ORDER BY ARRIVED_AT ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+             - INTERVAL 72 HOUR AS CLOCK FROM a),
+r AS (SELECT t.* FROM txn_arrivals t JOIN c USING (ARRIVED_AT)
+      WHERE PERSON_ID IS NOT NULL AND coalesce(FILE_TIME >= CLOCK, true)),
+g AS (SELECT *, coalesce(FILE_TIME - lag(FILE_TIME) OVER w > INTERVAL 24 HOUR, true) AS first
+      FROM r WINDOW w AS (PARTITION BY PERSON_ID ORDER BY FILE_TIME)),
+s AS (SELECT *, sum(first::INTEGER) OVER (PARTITION BY PERSON_ID ORDER BY FILE_TIME) AS n FROM g)
+SELECT PERSON_ID, min(FILE_TIME) AS SESSION_START, max(FILE_TIME) AS SESSION_END,
+       count(DISTINCT (ID, ITEM_ID))::BIGINT AS PURCHASES, count(DISTINCT ITEM_ID)::BIGINT AS ITEMS
+FROM s GROUP BY PERSON_ID, n
+HAVING max(FILE_TIME) + INTERVAL 24 HOUR < (SELECT max(FILE_TIME) FROM txn_arrivals) - INTERVAL 72 HOUR
+"""

@@ -57,3 +57,13 @@ def run_products(spark: SparkSession, base_dir: str) -> DataFrame:
 def landing_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw text lines of landed CSV drops."""
     return read_table(spark, base_dir, "landing_lines")
+
+
+def person_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Full exports of the person directory, told apart by their time."""
+    return read_table(spark, base_dir, "person_exports")
+
+
+def quoted_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw text lines of CSV files with quoted fields."""
+    return read_table(spark, base_dir, "quoted_lines")

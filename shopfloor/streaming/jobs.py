@@ -34,6 +34,12 @@ def file_stream(
     return reader.parquet(path)
 
 
+def run_name(batch: DataFrame, query: str, batch_id: int) -> str:
+    """Names a micro-batch of one checkpoint, so that a replay of it is recognised."""
+    checkpoint_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query}:{checkpoint_id}:{batch_id}"
+
+
 class BatchAppendSink:
     """A ``foreachBatch`` sink that appends each micro-batch to a table once.
 
@@ -48,8 +54,7 @@ class BatchAppendSink:
         self.target, self.name, self.query, self.transform = target, name, query, transform
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        checkpoint_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        run = f"{self.query}:{checkpoint_id}:{batch_id}"
+        run = run_name(batch, self.query, batch_id)
         out = self.transform(batch) if self.transform else batch
         if self.target.committed_by(self.name, run):
             out.write.format("noop").mode("overwrite").save()

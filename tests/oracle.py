@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["txn_csv", "person_csv", "item_csv", "person_pages", "product_feed", "landing_lines",
-          "run_pages", "run_products"]
+          "run_pages", "run_products", "txn_arrivals", "person_exports", "quoted_lines"]
 
 
 class Result:

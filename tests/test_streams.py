@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from shopfloor.plans import streams
 from shopfloor.plans.feeds import PERSON_FEED_PERSONS_SQL
 from shopfloor.sources.targets import FolderTarget
-from shopfloor.streaming import jobs
+from shopfloor.streaming import jobs, sessions
 from tests.oracle import assert_same, duck
 
 CASES = [
@@ -16,6 +16,7 @@ CASES = [
     (streams.stream_orphan_alerts, streams.STREAM_ORPHAN_ALERTS_SQL),
     (streams.transactions_stream_dedup, streams.TRANSACTIONS_STREAM_DEDUP_SQL),
     (streams.transactions_stream_resolve, streams.TRANSACTIONS_STREAM_RESOLVE_SQL),
+    (streams.stream_buyer_sessions, streams.STREAM_BUYER_SESSIONS_SQL),
 ]
 
 
@@ -103,3 +104,26 @@ def test_new_checkpoint_on_an_old_table_loses_nothing(spark, sf001, scratch_dir)
         stream = jobs.file_stream(spark, half, txn.schema)
         jobs.run_to_end(jobs.start_transaction_dedup(stream, os.path.join(scratch_dir, f"cp{i}"), target))
     assert_same(jobs.publish_transactions(target), duck(sf001, streams.TRANSACTIONS_STREAM_DEDUP_SQL))
+
+
+def test_sessions_do_not_depend_on_batches_or_restarts(spark, odd, scratch_dir):
+    rows = spark.read.parquet(f"{odd}/txn_arrivals.parquet")
+    target = FolderTarget(spark, os.path.join(scratch_dir, "tables"))
+    checkpoint, landing = os.path.join(scratch_dir, "checkpoint"), os.path.join(scratch_dir, "landing")
+    times = [r[0] for r in rows.select("ARRIVED_AT").distinct().orderBy("ARRIVED_AT").collect()]
+    cuts = [times[0], times[1], times[len(times) // 3], times[len(times) // 2], times[-1]]
+    open_rows = []
+    for i, upto in enumerate(cuts):
+        after = F.col("ARRIVED_AT") > cuts[i - 1] if i else F.lit(True)
+        rows.where(after & (F.col("ARRIVED_AT") <= upto)).coalesce(1).write.mode("append").parquet(landing)
+        for crashed in (True, False):
+            stream = jobs.file_stream(spark, landing, rows.schema)
+            jobs.run_to_end(sessions.start_buyer_sessions(stream, checkpoint, target))
+            if crashed:
+                _forget_last_commit(checkpoint)
+        open_rows.append(target.read(sessions.OPEN).count())
+    assert_same(target.read(sessions.SESSIONS), duck(odd, streams.STREAM_BUYER_SESSIONS_SQL))
+    late = """WITH a AS (SELECT ARRIVED_AT, max(FILE_TIME) AS M FROM txn_arrivals GROUP BY 1)
+        SELECT * FROM txn_arrivals t WHERE FILE_TIME < (SELECT max(M) FROM a WHERE a.ARRIVED_AT < t.ARRIVED_AT) - INTERVAL 72 HOUR"""
+    assert_same(target.read(sessions.LATE).select(*rows.columns), duck(odd, late))
+    assert max(open_rows) < rows.count() / 2  # what is over is forgotten
