@@ -38,7 +38,7 @@ BOM = "\ufeff"
 
 def without_cr(text: Column) -> Column:
     """The line without a trailing carriage return."""
-    return F.regexp_replace(text, "\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def without_bom(text: Column) -> Column:
