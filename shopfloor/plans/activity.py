@@ -115,6 +115,37 @@ FROM s GROUP BY PERSON_ID, n
 """
 
 
+def repurchase_survival(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The estimated share of buyers who have not come back after so many days (Kaplan-Meier).
+
+    Buyers who have not returned yet count as at risk up to the latest day with
+    purchases.  They shrink to one row per duration before anything is put in
+    order, so that part depends on the number of days, not of buyers.
+    """
+    bought = timed_purchases(spark, base_dir).where(F.col("PERSON_ID").isNotNull())
+    days = as_table(bought.select("PERSON_ID", utc_day(F.col("T")).alias("DAY")).distinct(), "buying-days")
+    first = days.groupBy("PERSON_ID").agg(F.array_sort(F.collect_set("DAY")).alias("D"))
+    back = F.get("D", F.lit(1))
+    last = F.lit(days.agg(F.max("DAY")).first()[0]).cast("int")
+    lasted = first.select((F.coalesce(back, last) - F.get("D", F.lit(0))).alias("DAYS"), back.isNotNull().alias("BACK"))
+    counts = lasted.groupBy("DAYS").agg(F.count(F.lit(1)).alias("N"), F.count_if("BACK").alias("RETURNED"))
+    later = counts.withColumn("AT_RISK", F.sum("N").over(Window.orderBy(F.desc("DAYS")))).where("RETURNED > 0")
+    staying = F.product(1 - F.col("RETURNED") / F.col("AT_RISK")).over(Window.orderBy("DAYS"))
+    return later.select("DAYS", "AT_RISK", "RETURNED", staying.alias("NOT_YET"))
+
+
+REPURCHASE_SURVIVAL_SQL = f"""
+WITH {_TIMED_SQL},
+d AS (SELECT DISTINCT PERSON_ID, T::DATE AS D FROM timed WHERE PERSON_ID IS NOT NULL),
+o AS (SELECT *, row_number() OVER w AS n, lead(D) OVER w AS B FROM d WINDOW w AS (PARTITION BY PERSON_ID ORDER BY D)),
+l AS (SELECT coalesce(B, (SELECT max(D) FROM d)) - D AS DAYS, B IS NOT NULL AS BACK FROM o WHERE n = 1),
+r AS (SELECT DAYS, count(*) AS RETURNED, (SELECT count(*) FROM l a WHERE a.DAYS >= l.DAYS) AS AT_RISK FROM l WHERE BACK GROUP BY DAYS)
+SELECT DAYS::INTEGER AS DAYS, AT_RISK::BIGINT AS AT_RISK, RETURNED::BIGINT AS RETURNED,
+       (SELECT product(1 - e.RETURNED / e.AT_RISK::DOUBLE) FROM r e WHERE e.DAYS <= r.DAYS) AS NOT_YET
+FROM r
+"""
+
+
 # ---------------------------------------------------------------- products
 
 

@@ -15,10 +15,10 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.operators.baskets import basket_items, cooccurrence_counts, similar_set_candidates
+from shopfloor.operators.baskets import basket_items, cooccurrence_counts, pairs_within_groups, similar_set_candidates
 from shopfloor.operators.components import connected_components
 from shopfloor.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
-from shopfloor.operators.lineage import materialise
+from shopfloor.operators.lineage import as_table, materialise
 from shopfloor.operators.versions import distinct_purchases
 from shopfloor.sources import tables
 
@@ -298,3 +298,46 @@ def buyer_item_components(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     sizes = nodes.groupBy("COMPONENT").agg(F.count(F.lit(1)).alias("COMPONENT_SIZE"))
     return nodes.join(sizes, "COMPONENT").select("NODE_TYPE", "NODE_ID", "COMPONENT", "COMPONENT_SIZE")
+
+
+def copurchase_triangles(spark: SparkSession, base_dir: str, min_buyers: int = 10) -> DataFrame:
+    """Per product its links, the triangles it is part of, and how many of its possible triangles these are.
+
+    Two products are linked when at least ``min_buyers`` baskets hold both.
+    Each triangle is looked for from its product with the fewest links only, so
+    a product linked to all others starts none, and no product starts more pairs
+    than there are links.
+    """
+    pairs = cooccurrence_counts(basket_items(tables.transactions(spark, base_dir)))
+    links = as_table(pairs.where(F.col("BUYERS") >= min_buyers).select("ITEM_A", "ITEM_B"), "product-links")
+    ends = links.select(F.explode(F.array("ITEM_A", "ITEM_B")).alias("ITEM_ID"))
+    degrees = as_table(ends.groupBy("ITEM_ID").agg(F.count(F.lit(1)).alias("LINKS")), "link-counts")
+
+    def rank(item: str) -> DataFrame:
+        return degrees.select(F.col("ITEM_ID").alias(item), F.struct("LINKS", "ITEM_ID").alias(f"RANK_{item[-1]}"))
+
+    ranked = links.join(rank("ITEM_A"), "ITEM_A").join(rank("ITEM_B"), "ITEM_B")
+    outward = ranked.select(
+        F.least("RANK_A", "RANK_B")["ITEM_ID"].alias("FROM_ID"), F.greatest("RANK_A", "RANK_B")["ITEM_ID"].alias("TO_ID")
+    )
+    open_pairs = pairs_within_groups(as_table(outward, "ranked-links"), "FROM_ID", "TO_ID")
+    closed = open_pairs.join(links, (F.col("A") == F.col("ITEM_A")) & (F.col("B") == F.col("ITEM_B")))
+    corners = closed.select(F.explode(F.array("FROM_ID", "A", "B")).alias("ITEM_ID"))
+    triangles = corners.groupBy("ITEM_ID").agg(F.count(F.lit(1)).alias("N"))
+    counted = degrees.join(triangles, "ITEM_ID", "left").withColumn("TRIANGLES", F.coalesce("N", F.lit(0)))
+    possible = F.col("LINKS") * (F.col("LINKS") - 1) / 2
+    return counted.select(
+        "ITEM_ID", "LINKS", "TRIANGLES", F.when(F.col("LINKS") > 1, F.col("TRIANGLES") / possible).alias("CLUSTERING")
+    )
+
+
+COPURCHASE_TRIANGLES_SQL = """
+WITH b AS (SELECT DISTINCT PERSON_ID, ITEM_ID FROM txn_csv WHERE PERSON_ID IS NOT NULL AND ITEM_ID IS NOT NULL),
+l AS (SELECT x.ITEM_ID AS A, y.ITEM_ID AS B FROM b x JOIN b y USING (PERSON_ID) WHERE x.ITEM_ID <> y.ITEM_ID
+      GROUP BY ALL HAVING count(*) >= 10),
+t AS (SELECT p.A, count(*) / 2 AS N FROM l p JOIN l q ON p.B = q.A JOIN l r ON q.B = r.A AND r.B = p.A GROUP BY 1),
+d AS (SELECT A, count(*) AS LINKS FROM l GROUP BY 1)
+SELECT A AS ITEM_ID, LINKS::BIGINT AS LINKS, coalesce(N, 0)::BIGINT AS TRIANGLES,
+       CASE WHEN LINKS > 1 THEN coalesce(N, 0) / (LINKS * (LINKS - 1) / 2.0)::DOUBLE END AS CLUSTERING
+FROM d LEFT JOIN t USING (A)
+"""

@@ -12,6 +12,7 @@ REPORTS = [
     (a.category_affinity, a.CATEGORY_AFFINITY_SQL),
     (a.category_path_purchases, a.CATEGORY_PATH_PURCHASES_SQL),
     (a.people_history, a.PEOPLE_HISTORY_SQL),
+    (a.repurchase_survival, a.REPURCHASE_SURVIVAL_SQL),
 ]
 
 

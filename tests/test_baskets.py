@@ -52,6 +52,14 @@ def test_co_purchase_pairs_match_sql(spark, request, which):
     assert_same(bk.co_purchase_pairs(spark, base), duck(base, bk.CO_PURCHASE_PAIRS_SQL))
 
 
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_triangles_match_sql(spark, request, which):
+    base = request.getfixturevalue(which)
+    expected = duck(base, bk.COPURCHASE_TRIANGLES_SQL)
+    assert any(row[2] for row in expected.rows)
+    assert_same(bk.copurchase_triangles(spark, base), expected)
+
+
 @pytest.mark.parametrize("which", ["sf001", "odd"])
 def test_itemsets_and_rules_match_brute_force(spark, request, which):
     base = request.getfixturevalue(which)
