@@ -32,7 +32,8 @@ def label_copies(
     ``keep`` is 'smallest' or 'largest'.  Columns: ``doc_id``, ``keep_id``,
     ``group_size``, ``kept``, ``text_sha256`` (of the lower-cased text).  Rows
     find their group again by both hashes, so no text is shipped a second
-    time; the groups themselves come from comparing whole texts.
+    time; the groups themselves come from comparing whole texts.  Of rows that
+    share id and text, one at most has ``kept`` true.
     """
     best = {"smallest": F.min, "largest": F.max}[keep]
     texts = docs.select(F.col(id_col).alias("doc_id"), folded(F.col(text_col)).alias("body"))
@@ -42,12 +43,13 @@ def label_copies(
         .agg(best("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .select(*hashes, "keep_id", "group_size")
     )
-    rows = texts.select("doc_id", *hashes)
-    return rows.join(groups, ["hash", "text_sha256"]).select(
+    rows = texts.select("doc_id", *hashes).join(groups, ["hash", "text_sha256"])
+    times = rows.groupBy("hash", "text_sha256", "doc_id", "keep_id", "group_size").agg(F.count(F.lit(1)).cast("int").alias("times"))
+    return times.select("*", F.explode(F.sequence(F.lit(1), "times")).alias("time")).select(
         "doc_id",
         "keep_id",
         "group_size",
-        F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+        (F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("time") == 1)).alias("kept"),
         "text_sha256",
     )
 
