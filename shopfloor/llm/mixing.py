@@ -1,14 +1,13 @@
 """Mixing sources to target weights with Sainte-Lague apportionment.
 
-The mix is a fixed number of equal-token blocks.  Blocks are awarded one by
-one to the source with the highest quotient target / (2 * awarded + 1), which
-gives every source an integer number of blocks, and every shard of the mix
-(a run of consecutive awards) integer quotas close to the same weights.  Each
-source's documents are then laid end to end in a seeded random order and cut
-into blocks; a quota takes the next blocks of its source and starts again
-from the first when the source is used up.  What whole blocks leave of a
-source's target is added to its last shard in words, or taken off its last
-blocks, so that sources smaller than a block get their words too.
+The mix is made of blocks of one word.  They are awarded one after another to
+the source with the highest quotient target / (2 * awarded + 1), which gives
+every source a whole number of words, and every shard of the mix (a run of
+consecutive awards) whole quotas close to the same weights.  The last quotient
+that still wins a block is found by bisection, so the awards are not made one by
+one.  Each source's documents are then laid end to end in a seeded random order;
+a quota takes the next words of its source and starts again from the first when
+the source is used up.
 
 Defined cases: a null source is a source of its own, last in order.  A null
 or empty text has no words and is never taken.  Rows with equal ids keep
@@ -20,14 +19,15 @@ from __future__ import annotations
 import heapq
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.llm.common import word_count
 from shopfloor.operators.lineage import as_table
 
-BLOCKS = 100_000
 MAX_REPEATS = 3
+BROADCAST_SOURCES = 100_000
 SHARDS = 64
 ORDER_CELLS = 1024
 
@@ -63,63 +63,50 @@ def capped_targets(sizes: list[int], weights: list[float], max_repeats: float) -
     return targets
 
 
-def award_blocks(
-    targets: list[float], limits: list[int], blocks: int, shards: int
-) -> list[list[int]]:
-    """Blocks awarded to every source up to the end of each shard, by highest quotients.
+def award_blocks(targets: list[float], limits: list[int], blocks: int) -> list[int]:
+    """Blocks of every source when ``blocks`` go one by one to the highest quotient target / (2 * awarded + 1).
 
-    Ties go to the earlier source; a source at its limit gets no more.
+    Ties go to the earlier source; a source at its limit gets no more.  More
+    blocks never take one away from a source.
     """
-    awarded = [0] * len(targets)
-    queue = [(-t, i) for i, t in enumerate(targets) if t > 0 and limits[i] > 0]
+    votes, most = np.array(targets, float), np.where(np.array(targets) > 0, limits, 0)
+    blocks = min(blocks, int(most.sum()))
+    if not blocks:
+        return [0] * len(targets)
+
+    def won(quotient: float) -> np.ndarray:
+        return np.minimum(np.floor((votes / quotient + 1) / 2), most)
+
+    low, high = votes[votes > 0].min() / (2 * most.max() + 2), 2 * votes.max()  # win everything, win nothing
+    while low < (middle := (low + high) / 2) < high:
+        low, high = (middle, high) if won(middle).sum() > blocks else (low, middle)
+    # Slightly above the last winning quotient rounding wins nothing; the few blocks left are awarded singly.
+    awarded = won(high * (1 + 1e-12)).astype(int).tolist()
+    queue = [(-t / (2 * n + 1), i) for i, (t, n) in enumerate(zip(targets, awarded)) if n < most[i]]
     heapq.heapify(queue)
-    ends = []
-    for shard in range(shards):
-        for _ in range(blocks * (shard + 1) // shards - blocks * shard // shards):
-            if not queue:
-                break
-            _, i = queue[0]
-            awarded[i] += 1
-            if awarded[i] < limits[i]:
-                heapq.heapreplace(queue, (-targets[i] / (2 * awarded[i] + 1), i))
-            else:
-                heapq.heappop(queue)
-        ends.append(list(awarded))
-    return ends
+    for _ in range(blocks - sum(awarded)):
+        _, i = heapq.heappop(queue)
+        awarded[i] += 1
+        if awarded[i] < most[i]:
+            heapq.heappush(queue, (-targets[i] / (2 * awarded[i] + 1), i))
+    return awarded
 
 
 def plan_mix(
     sizes: dict[str | None, int],
     weights: dict[str | None, float],
     max_repeats: int = MAX_REPEATS,
-    blocks: int = BLOCKS,
     shards: int = SHARDS,
 ) -> list[Share]:
-    """Targets and block quotas of every source in ``weights``."""
+    """Targets and quotas of every source in ``weights``."""
     names = list(weights)
     counts = [sizes.get(name, 0) for name in names]
     targets = capped_targets(counts, [weights[name] for name in names], max_repeats)
-    block = max(1, sum(counts) // blocks)
-    limits = [max_repeats * n // block for n in counts]
-    ends = award_blocks(targets, limits, round(sum(targets) / block), shards)
-    wanted = whole_targets(targets)
-    shares = []
-    for i, name in enumerate(names):
-        shard_ends = [min(end[i] * block, wanted[i]) for end in ends]
-        # Sources smaller than a block are dealt over the shards, so that they do not pile up in the last.
-        first = i % shards if not ends[-1][i] else shards - 1
-        shard_ends[first:] = [wanted[i]] * (shards - first)
-        shares.append(Share(name, counts[i], targets[i], wanted[i], shard_ends))
-    return shares
-
-
-def whole_targets(targets: list[float]) -> list[int]:
-    """``targets`` in whole words with the same sum, the largest fractions rounded up."""
-    words = [int(target) for target in targets]
-    by_fraction = sorted(range(len(targets)), key=lambda i: (words[i] - targets[i], i))
-    for i in by_fraction[: round(sum(targets)) - sum(words)]:
-        words[i] += 1
-    return words
+    limits, words = [max_repeats * n for n in counts], round(sum(targets))
+    ends = [award_blocks(targets, limits, words * shard // shards) for shard in range(1, shards + 1)]
+    return [
+        Share(name, counts[i], targets[i], ends[-1][i], [end[i] for end in ends]) for i, name in enumerate(names)
+    ]
 
 
 def ranked_weights(sources: list[str | None], cycle: tuple[float, ...] = (5, 2, 1)) -> dict[str | None, float]:
@@ -176,7 +163,7 @@ def mix_sources(
         rows.withColumn("in_cell", _before("size", order))
         .join(cells, F.col("source").eqNullSafe(F.col("cell_source")) & (F.col("cell") == F.col("cell_no")))
         .withColumn("start", F.col("cell_start") + F.col("in_cell"))
-        .join(F.broadcast(plan), F.col("source").eqNullSafe(F.col("mix_source")))
+        .join(F.broadcast(plan) if len(shares) <= BROADCAST_SOURCES else plan, F.col("source").eqNullSafe(F.col("mix_source")))
     )
     whole = F.when(F.col("source_size") > 0, F.floor(F.try_divide("source_taken", "source_size"))).otherwise(0)
     part = F.col("source_taken") - whole * F.col("source_size")

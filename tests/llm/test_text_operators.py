@@ -81,7 +81,7 @@ def test_mix_meets_targets(docs, empty):
 
 
 def test_highest_quotients_win():
-    assert mixing.award_blocks([53, 24, 23], [99] * 3, 7, 1) == [[3, 2, 2]]
+    assert mixing.award_blocks([53, 24, 23], [99] * 3, 7) == [3, 2, 2]
     assert mixing.capped_targets([10, 90], [9, 1], 3) == [30, 70]
 
 
