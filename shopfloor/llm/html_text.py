@@ -1,22 +1,30 @@
 """Main text of web pages by two passes of block rules.
 
 A page is cut into blocks at block-level tags.  The first pass decides each
-block by itself: page furniture (menus, headers, footers, sidebars, notices,
-adverts, forms, comments) and blocks full of links go; blocks of the marked
-article stay, and elsewhere long blocks with many stop words.  Short or
-doubtful blocks stay open.  The second pass gives those the label of their
-nearest decided neighbour.  Where no block is kept, the page may be in a
-language without stop words here: then length and links alone decide.
+block by itself: blocks full of links and plain page furniture (menus, headers,
+footers, sidebars, notices, adverts, forms, comments) go; long blocks with many
+stop words stay.  Short or doubtful blocks stay open.  The second pass gives
+those the label of their nearest decided neighbour; in a marked article they
+are kept unless doubtful.  Where no block is kept, the page may be in a language
+without stop words here: then length and links alone decide.
+
+A class or id that only holds a word for furniture among others, as
+"social-impact" does, settles nothing: it makes a block doubtful, and such a
+block needs its own text or its neighbours to be kept.
 
 Defined cases: null or empty HTML, and pages without main text, give an empty
 text.  Unclosed tags end with the element around them; an unclosed comment or
-script runs to the end of the page.
+script runs to the end of the page.  The work grows in proportion to the page,
+however long it is and however many tags stay open.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
+from dataclasses import dataclass
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -45,6 +53,13 @@ FURNITURE_NAMES = frozenset(
     "contentinfo cookie cookies disqus footer menu modal nav navbar navigation newsletter notice popup promo "
     "related search share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words that stand beside them in names of furniture (site-footer, comment-list).
+PLACE_WORDS = frozenset(
+    "area bar block bottom box buttons col column form group icons inner item items left links list main outer post posts "
+    "right section signup site slot text title top unit user".split()
+)
+READER_WORDS = frozenset(["comment", "comments", "disqus"])
+HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
 # Beside these words such a name tells how the element around the text is laid out (no-sidebar, content-sidebar-wrap).
 LAYOUT_WORDS = frozenset("no not has with without is content main page layout wrap wrapper container open".split())
 INLINE_TAGS = frozenset(
@@ -64,24 +79,44 @@ ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s
 NOT_DISPLAYED = re.compile(r"display\s*:\s*none")
 
 
+@dataclass(frozen=True, slots=True)
+class Place:
+    """What the elements around a text say of it."""
+
+    furniture: bool = False
+    article: int = 0  # number of the article around it, 0 outside
+    doubtful: bool = False
+
+
 class Block:
-    """Text between two block-level tags, with where it stands in the page."""
+    """Text between two block-level tags, with its place in the page."""
 
-    __slots__ = ("parts", "linked", "furniture", "article")
+    __slots__ = ("parts", "linked", "place")
 
-    def __init__(self, furniture: bool, article: bool):
-        self.parts, self.linked, self.furniture, self.article = [], 0, furniture, article
+    def __init__(self, place: Place):
+        self.parts, self.linked, self.place = [], 0, place
 
 
-def is_furniture(tag: str, attributes: str, in_article: bool) -> bool:
+def furniture_signs(tag: str, attributes: str, in_article: bool) -> tuple[bool, bool]:
+    """Whether an element is page furniture, and whether its names leave that in doubt."""
     if tag in FURNITURE_TAGS or tag == "header" and not in_article:
-        return True
+        return True, False
     if not attributes or tag in ("html", "body", "article", "main"):
-        return False
+        return False, False
     values = {name: a or b or c for name, a, b, c in ATTRIBUTE.findall(attributes.lower())}
-    return is_hidden(values) or any(
-        names_furniture(token) for name in ("class", "id", "role") for token in values.get(name, "").split()
-    )
+    if is_hidden(values):
+        return True, False
+    doubtful = False
+    for name in ("class", "id", "role"):
+        for token in values.get(name, "").split():
+            words = set(re.split(r"[^a-z]+", token)) - {""}
+            if FURNITURE_NAMES.isdisjoint(words) or not LAYOUT_WORDS.isdisjoint(words):
+                continue
+            plain = words <= FURNITURE_NAMES | PLACE_WORDS or name == "class" and not READER_WORDS.isdisjoint(words)
+            if plain and tag not in HEADINGS:
+                return True, False
+            doubtful = True
+    return False, doubtful
 
 
 def is_hidden(values: dict[str, str]) -> bool:
@@ -93,58 +128,84 @@ def is_hidden(values: dict[str, str]) -> bool:
     )
 
 
-def names_furniture(token: str) -> bool:
-    words = re.split(r"[^a-z]+", token)
-    return not FURNITURE_NAMES.isdisjoint(words) and LAYOUT_WORDS.isdisjoint(words)
+class OpenElements:
+    """The elements around the present place of a page, with what is asked of them at hand."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, Place]] = []
+        self.count: Counter[str] = Counter()
+        self.blocks: list[int] = []  # places of the block-level elements in the stack
+
+    @property
+    def place(self) -> Place:
+        return self.stack[-1][1] if self.stack else Place()
+
+    def push(self, tag: str, place: Place) -> None:
+        if tag not in INLINE_TAGS:
+            self.blocks.append(len(self.stack))
+        self.stack.append((tag, place))
+        self.count[tag] += 1
+
+    def close(self, tag: str) -> None:
+        """End the innermost ``tag`` with all that is open in it; nothing when none is open."""
+        while self.count[tag]:
+            closed, _ = self.stack.pop()
+            self.count[closed] -= 1
+            if closed not in INLINE_TAGS:
+                self.blocks.pop()
+            if closed == tag:
+                break
+
+    def in_paragraph(self) -> bool:
+        return bool(self.blocks) and self.stack[self.blocks[-1]][0] == "p"
 
 
 def blocks_of(page: str) -> list[tuple[str, Block]]:
     """Texts of the page's blocks in order, white space joined, without the empty ones."""
-    stack: list[tuple[str, bool, bool]] = []  # open elements: tag, in furniture, in the article
-    blocks, at = [Block(False, False)], 0
-    for markup in MARKUP.finditer(page):
+    around, articles = OpenElements(), 0
+    blocks, at = [Block(Place())], 0
+
+    def add(text: str) -> None:
+        blocks[-1].parts.append(text)
+        if around.count["a"]:
+            blocks[-1].linked += len(text.strip())
+
+    last_tag = max(page.rfind(">"), page.rfind("<!--"), page.rfind("<script"), page.rfind("<style"))
+    for markup in MARKUP.finditer(page) if last_tag >= 0 else ():
         if markup.start() > at:
-            _add(blocks[-1], page[at : markup.start()], stack)
+            add(page[at : markup.start()])
         at = markup.end()
         tag = (markup[3] or "").lower()
-        if not tag:
-            continue
-        if markup[2]:
-            if any(tag == name for name, _, _ in stack):
-                while stack.pop()[0] != tag:
-                    pass
-        elif tag not in VOID_TAGS and not markup[4].endswith("/"):
-            if tag not in INLINE_TAGS:  # an open paragraph ends where the next block begins
-                opened = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] not in INLINE_TAGS), -1)
-                if opened >= 0 and stack[opened][0] == "p":
-                    del stack[opened:]
-            _, furniture, article = stack[-1] if stack else ("", False, False)
-            furniture = furniture or is_furniture(tag, markup[4], article)
-            stack.append((tag, furniture, article or tag in ("article", "main")))
-        if tag not in INLINE_TAGS or stack and stack[-1][1] != blocks[-1].furniture:
-            _, furniture, article = stack[-1] if stack else ("", False, False)
-            blocks.append(Block(furniture, article))
+        if tag and markup[2]:
+            around.close(tag)
+        elif tag and tag not in VOID_TAGS and not markup[4].endswith("/"):
+            if tag not in INLINE_TAGS and around.in_paragraph():
+                around.close("p")  # an open paragraph ends where the next block begins
+            outer = around.place
+            article = outer.article
+            if tag in ("article", "main") and not article:
+                articles += 1
+                article = articles
+            furniture, doubtful = furniture_signs(tag, markup[4], bool(outer.article))
+            around.push(tag, Place(outer.furniture or furniture, article, outer.doubtful or doubtful))
+        if tag and (tag not in INLINE_TAGS or around.place.furniture != blocks[-1].place.furniture):
+            blocks.append(Block(around.place))
         elif tag == "br":
             blocks[-1].parts.append(" ")
     if at < len(page):
-        _add(blocks[-1], page[at:], stack)
+        add(page[at:])
     texts = ((" ".join(html.unescape("".join(block.parts)).split()), block) for block in blocks)
     return [(text, block) for text, block in texts if text]
 
 
-def _add(block: Block, text: str, stack: list) -> None:
-    block.parts.append(text)
-    if any(name == "a" for name, _, _ in stack):
-        block.linked += len(text.strip())
-
-
 def first_label(text: str, block: Block, known_language: bool = True) -> bool | None:
     """Whether a block is main text by itself; None where its neighbours must tell."""
-    if block.furniture:
+    place = block.place
+    if place.furniture:
         return False
-    if block.article:
-        return True
-    if block.linked > MOST_LINKED * len(text) or "©" in text:
+    if block.linked > MOST_LINKED * len(text) and not (place.article and block.linked < len(text)):
+        return False
+    if "©" in text and not place.article:
         return False
     if not known_language:
         return True if len(text) + 2 * len(DENSE_SCRIPT.findall(text)) >= SHORT_CHARS else None
@@ -154,14 +215,14 @@ def first_label(text: str, block: Block, known_language: bool = True) -> bool |
     density = sum(word.strip(".,;:!?\"'()") in STOP_WORDS for word in words) / len(words)
     if density >= MANY_STOP_WORDS and len(text) >= LONG_CHARS:
         return True
-    return None if density >= FEW_STOP_WORDS else False
+    return None if density >= FEW_STOP_WORDS or place.article else False
 
 
 def settled(labels: list[bool | None]) -> list[bool]:
     """Open labels taken from the nearest decided neighbour.
 
     At equal distance the one after decides, as a heading belongs to the text
-    below it.  A page without any kept block keeps none.
+    below it.  Without any decided block none is kept.
     """
     known = [i for i, label in enumerate(labels) if label is not None]
     result, after = [], 0
@@ -174,13 +235,26 @@ def settled(labels: list[bool | None]) -> list[bool]:
     return result
 
 
+def settle_articles(blocks: list[tuple[str, Block]], labels: list[bool | None]) -> None:
+    """Decide the open blocks of every article by what stands in it.
+
+    An advert tells nothing of the text beside it, so a block is kept unless it
+    is doubtful itself; then its nearest decided neighbour in the article decides.
+    """
+    for article, group in groupby(range(len(blocks)), key=lambda i: blocks[i][1].place.article):
+        own = list(group) if article else []
+        for i, label in zip(own, settled([labels[i] for i in own])):
+            if labels[i] is None:
+                labels[i] = label or not blocks[i][1].place.doubtful
+
+
 def main_text(page: str) -> str:
     blocks = blocks_of(page)
     labels = [first_label(text, block) for text, block in blocks]
+    settle_articles(blocks, labels)
     if True not in labels:
         labels = [first_label(text, block, known_language=False) for text, block in blocks]
-    labels = settled(labels)
-    return "\n".join(text for (text, _), keep in zip(blocks, labels) if keep)
+    return "\n".join(text for (text, _), keep in zip(blocks, settled(labels)) if keep)
 
 
 @F.arrow_udf(StringType())
