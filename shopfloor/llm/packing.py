@@ -23,6 +23,7 @@ from __future__ import annotations
 import functools
 import heapq
 import itertools
+import json
 import os
 import re
 import unicodedata
@@ -55,19 +56,31 @@ PIECES = (
 class PieceEncoder:
     """Ids of whole texts, with each different word encoded once.
 
-    For tokenizers that drop white space, lower-case, split with one pattern
-    and merge bytes within a piece.  Only words that are not known yet are
-    split into pieces, and their new pieces go through the tokenizer's model
-    together, which costs a fraction of encoding every text in full and gives
-    the same ids.  ``tokenizer_json`` is the content of the tokenizer's file.
+    For tokenizers that prepare texts as ``NORMALIZER`` and ``SPLITTING`` say.
+    Only words that are not known yet are split into pieces, and their new
+    pieces go through the tokenizer's model together, which costs a fraction of
+    encoding every text in full and gives the same ids.  Texts with characters
+    newer than Python's Unicode tables, and all texts of other tokenizers, go
+    through the whole tokenizer.  ``tokenizer_json`` is the content of its file.
     """
 
+    NORMALIZER = {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"},
+    ]}
+    SPLITTING = {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ]}
+
     PATTERN = regex.compile(r"\p{L}+|'s|'t|'re|'ve|'m|'ll|'d|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
     ASCII_PATTERN = re.compile(r"[a-z]+|'s|'t|'re|'ve|'m|'ll|'d|[0-9]|[^ \t-\ra-z0-9]+")
 
     def __init__(self, tokenizer_json: str):
         self.json = tokenizer_json
         self.model = Tokenizer.from_str(tokenizer_json)
+        rules = json.loads(tokenizer_json)
+        self.by_word = (rules["normalizer"], rules["pre_tokenizer"]) == (self.NORMALIZER, self.SPLITTING)
         # Texts with these go through the whole tokenizer: its special tokens, and the
         # controls that are white space for Arrow but not for the tokenizer.
         self.special = [t.content for t in self.model.get_added_tokens_decoder().values()]
@@ -77,12 +90,15 @@ class PieceEncoder:
         self.letters = _byte_letters()
         self.known: dict[str, bytes] = {}  # ids of words and pieces
         self.known_chars = 0
+        self.new_words: set[str] = set()  # those with characters newer than Python's tables
 
     @functools.cached_property
     def full(self) -> Tokenizer:
         return Tokenizer.from_str(self.json)
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        if not self.by_word:
+            return [self._encode_in_full(text) for text in texts]
         if self.known_chars > KNOWN_CHARS:
             self.known.clear()
             self.known_chars = 0
@@ -100,15 +116,20 @@ class PieceEncoder:
         joined = vocabulary[np.arange(ends[-1]) + np.repeat(shift, lengths[word])]
         cuts = ends[words.offsets.to_numpy()].tolist()
         ids = [joined[start:end] for start, end in itertools.pairwise(cuts)]
+        new = not self.new_words.isdisjoint(distinct)
         for i, text in enumerate(texts):
-            if any(mark in text for mark in self.special):
-                ids[i] = np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4")
+            if any(mark in text for mark in self.special) or new and has_new_character(text):
+                ids[i] = self._encode_in_full(text)
         return ids
 
+    def _encode_in_full(self, text: str) -> np.ndarray:
+        return np.array(self.full.encode(text, add_special_tokens=False).ids, "<u4")
+
     def _pieces(self, text: str) -> list[str]:
         return (self.ASCII_PATTERN if text.isascii() else self.PATTERN).findall(text)
 
     def _learn_words(self, words: set[str]) -> None:
+        self.new_words.update(filter(has_new_character, words))
         split = {word: self._pieces(word) for word in words}
         self._learn(list(set().union(*split.values()).difference(self.known)))
         for word, pieces in split.items():
@@ -124,6 +145,11 @@ class PieceEncoder:
         self.known.update(zip(pieces, (ids[a:b] for a, b in itertools.pairwise(cuts.tolist()))))
 
 
+def has_new_character(text: str) -> bool:
+    """Whether ``text`` holds a character that Python's Unicode tables do not know."""
+    return not text.isprintable() and any(unicodedata.category(c) == "Cn" for c in text)
+
+
 def _byte_letters() -> np.ndarray:
     """Code points of the printable letters that byte-level vocabularies write for bytes; the space stays."""
     letters = np.arange(256, dtype="<u4")
