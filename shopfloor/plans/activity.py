@@ -88,8 +88,11 @@ FROM n
 """
 
 
-def transactions_by_buyer_session(spark: SparkSession, base_dir: str, gap_hours: float = 24) -> DataFrame:
-    """Each buyer's purchases in sessions, split where more than ``gap_hours`` lie between two purchases."""
+def session_purchases(spark: SparkSession, base_dir: str, gap_hours: float = 24) -> DataFrame:
+    """N purchases per buyer, time and product, with SESSION_START, the first time of the session they fall in.
+
+    A session ends where more than ``gap_hours`` lie between two purchases.
+    """
     bought = timed_purchases(spark, base_dir).where(F.col("PERSON_ID").isNotNull())
     per_item = as_table(bought.groupBy("PERSON_ID", "T", "ITEM_ID").agg(F.count(F.lit(1)).alias("N")), "sessions")
     in_time = Window.partitionBy("PERSON_ID").orderBy("T")
@@ -97,7 +100,12 @@ def transactions_by_buyer_session(spark: SparkSession, base_dir: str, gap_hours:
     starts = F.when(gap.isNull() | (gap > gap_hours * MICROS_PER_HOUR), F.col("T"))
     times = per_item.select("PERSON_ID", "T").distinct().withColumn("STARTS", starts)
     times = times.select("PERSON_ID", "T", F.max("STARTS").over(in_time).alias("SESSION_START"))
-    return per_item.join(times, ["PERSON_ID", "T"]).groupBy("PERSON_ID", "SESSION_START").agg(
+    return per_item.join(times, ["PERSON_ID", "T"])
+
+
+def transactions_by_buyer_session(spark: SparkSession, base_dir: str, gap_hours: float = 24) -> DataFrame:
+    """Each buyer's purchases in sessions, split where more than ``gap_hours`` lie between two purchases."""
+    return session_purchases(spark, base_dir, gap_hours).groupBy("PERSON_ID", "SESSION_START").agg(
         F.max("T").alias("SESSION_END"),
         F.sum("N").alias("PURCHASES"),
         F.count_distinct("ITEM_ID").alias("ITEMS"),
