@@ -13,8 +13,10 @@ long, so that the nearest by distance are those of largest inner product.
 
 Defined cases: null, empty and zero vectors, vectors holding null or
 non-finite components and vectors of another dimension than the most frequent
-one (the larger at equal counts) take no part.  Ties go to the smaller id.  A query with fewer candidates than asked for
-gets them all.
+one (the larger at equal counts) take no part, nor do rows without an id.
+Rows that share an id count as one, with the greatest of their vectors in
+component order.  Ties go to the smaller id.  A query with fewer candidates
+than asked for gets them all.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.lineage import as_table
 
-SAMPLE_ROWS = 20_000
+SAMPLE_ROWS = 100_000
 BRANCHES = 8
 LEAF_ROWS = 64
 CALIBRATION_QUERIES = 200
@@ -139,8 +141,9 @@ def nearest_vectors(
     """The ``k`` nearest found for the rows of ``table`` that the SQL condition ``queries`` on ``vec_id`` picks.
 
     Columns: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.  The tree
-    (fitted on at most about ``sample_rows`` rows) and the number of vectors
-    per leaf are broadcast.  Leaves with many vectors are split into blocks, each
+    (fitted on all rows up to ``sample_rows``, beyond that on about as many)
+    and the number of vectors per leaf are broadcast; up to that bound the tree
+    grows with the table and a leaf stays as small as it is.  Leaves with many vectors are split into blocks, each
     of which meets the leaf's queries on its own.
     """
     spark = table.sparkSession
@@ -148,7 +151,7 @@ def nearest_vectors(
     sound = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = table.select(F.col(id_col).cast("long").alias("vec_id"), vector.alias("vector"))
     squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    rows = rows.where(F.col("vector").isNotNull() & sound).withColumn("norm", F.sqrt(squares)).where("norm > 0")
+    rows = rows.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull() & sound).withColumn("norm", F.sqrt(squares)).where("norm > 0")
     widths = rows.groupBy(F.size("vector").alias("width")).agg(F.max("norm").alias("longest"), F.count(F.lit(1)).alias("n"))
     found = widths.orderBy(F.desc("n"), F.desc("width")).first()
     result = "query_id long, rank int, vec_id long, score double"
@@ -169,8 +172,9 @@ def nearest_vectors(
                 leaf = _tree(tree.value).leaf_of(lifted(matrix(batch.column("vector")), longest))
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(leaf)], ["vec_id", "vector", "leaf"])
 
+    single = rows.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     index = as_table(
-        rows.select("vec_id", "vector").mapInArrow(place, "vec_id long, vector array<double>, leaf long"), "vectors"
+        single.mapInArrow(place, "vec_id long, vector array<double>, leaf long"), "vectors"
     )
     sizes = {r["leaf"]: r["count"] for r in index.groupBy("leaf").count().collect()}
     asked = index.where(queries)

@@ -287,3 +287,13 @@ def test_a_truncated_first_vector_does_not_drop_the_others(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = vector_tree.nearest_vectors(table, "vec_id = 1", k=3).orderBy("rank").collect()
     assert [r.vec_id for r in found] == [8, 7, 6]
+
+
+def test_vectors_with_repeated_or_missing_ids_count_once_or_not_at_all(spark):
+    rng = np.random.default_rng(4)
+    rows = [(i, v.tolist()) for i, v in enumerate(rng.normal(size=(30, 4)))]
+    twice = [rows[0], rows[0], rows[7], (None, [9.0] * 4)]
+    table = spark.createDataFrame(rows + twice, "vec_id long, embedding array<double>")
+    found = vector_tree.nearest_vectors(table, "vec_id = 0", k=40).orderBy("rank").collect()
+    scores = np.array([np.dot(rows[0][1], v) for _, v in rows])
+    assert [r.vec_id for r in found] == [i for i in np.argsort(-scores).tolist() if i]
