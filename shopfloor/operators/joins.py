@@ -38,7 +38,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     again and no later query meets a cached copy of it.
     """
     df = as_table(df, "broadcast-side")
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:  # read from the stored files' footers
         return F.broadcast(df)
     return df
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.functions import first_category
+from shopfloor.operators.lineage import as_table
 from shopfloor.sources import feeds, tables
 from shopfloor.sources.targets import FolderTarget
 from shopfloor.sources.workspace import fresh_dir
@@ -29,7 +30,8 @@ def person_feed_quarantine(
     Writes the tables ``persons`` and ``persons_quarantine`` under ``root`` and returns the persons.
     """
     target = FolderTarget(spark, root or fresh_dir(spark, "person-feed"))
-    persons, quarantine = feeds.quarantine_person_pages(tables.person_pages(spark, base_dir), seed or new_seed())
+    checked = as_table(feeds.checked_persons(tables.person_pages(spark, base_dir)), "checked-persons")
+    persons, quarantine = feeds.split_persons(checked, seed or new_seed())
     target.replace("persons", persons)
     target.replace("persons_quarantine", quarantine)
     return target.read("persons")

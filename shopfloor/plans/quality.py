@@ -429,9 +429,9 @@ def person_reject_reason() -> Column:
 def load_checked(target: TableTarget, name: str, rows: DataFrame, reason: Column, load_columns) -> DataFrame:
     """Load the clean ``rows`` into table ``name`` and the others, with REASON, into ``<name>_quarantine``.
 
-    Returns all rows with their REASON, NULL when clean.
+    Returns all rows with their REASON, NULL when clean.  They are checked and stored once.
     """
-    checked = rows.withColumn("REASON", reason)
+    checked = as_table(rows.withColumn("REASON", reason), f"checked-{name}")
     target.replace(name, load_columns(checked.where(F.col("REASON").isNull())))
     target.replace(f"{name}_quarantine", checked.where(F.col("REASON").isNotNull()))
     return checked

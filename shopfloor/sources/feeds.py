@@ -82,6 +82,11 @@ def page_persons(good_pages: DataFrame) -> DataFrame:
     elements = good_pages.select(
         "page_no", "fetched_at", *extra, F.posexplode("RESULTS").alias("POS", "_person")
     )
+    return elements.withColumn("P", person_fields()).drop("_person")
+
+
+def person_fields() -> Column:
+    """The fields of the JSON element ``_person`` as ``page_persons`` gives them."""
 
     def kind(path: str) -> Column:
         return F.schema_of_variant(F.try_variant_get("_person", f"$.{path}", "variant"))
@@ -90,13 +95,12 @@ def page_persons(good_pages: DataFrame) -> DataFrame:
         return F.when(kind(path) == "STRING", F.try_variant_get("_person", f"$.{path}", "string"))
 
     age = F.try_variant_get("_person", "$.dob.age", "string")
-    person = F.struct(
+    return F.struct(
         text("gender").alias("gender"),
         F.struct(*[text(f"name.{part}").alias(part) for part in ("title", "first", "last")]).alias("name"),
         F.struct(age.alias("age"), (kind("dob.age") == "BIGINT").alias("whole")).alias("dob"),
         text("nat").alias("nat"),
     )
-    return elements.withColumn("P", person).drop("_person")
 
 
 def person_rows(elements: DataFrame, seed: str) -> DataFrame:
@@ -127,29 +131,44 @@ def nationality_is(nat: str) -> Column:
     return F.lower(F.col("P")["nat"]) == nat.lower()
 
 
+def checked_persons(pages: DataFrame) -> DataFrame:
+    """Every person of the good pages, and a row for every bad page, with the ``reason`` against it or NULL.
+
+    Each stored fetch counts once.  Bad pages have the reason 'status' or
+    'body' and no ``POS``; persons missing a required field have 'person'.
+    """
+    parsed = parsed_pages(distinct_fetches(pages))
+    good = F.when(F.col("PAGE_REASON").isNull(), F.col("RESULTS"))
+    rows = parsed.select(
+        "page_no", "fetched_at", "status", "PAGE_REASON", F.posexplode_outer(good).alias("POS", "_person")
+    ).where(F.col("POS").isNotNull() | F.col("PAGE_REASON").isNotNull())
+    incomplete = F.when(~person_complete(F.col("P")), F.lit("person"))
+    return rows.withColumn("P", person_fields()).select(
+        "page_no", "fetched_at", F.when(F.col("PAGE_REASON").isNotNull(), F.col("status")).alias("status"),
+        "POS", "P", F.coalesce("PAGE_REASON", incomplete).alias("reason"),
+    )
+
+
+def split_persons(
+    checked: DataFrame, seed: str, nationality: str = DEFAULT_NATIONALITY
+) -> tuple[DataFrame, DataFrame]:
+    """``(persons, quarantine)`` of ``checked_persons``; good persons of other nationalities are dropped."""
+    persons = person_rows(checked.where(F.col("reason").isNull() & nationality_is(nationality)), seed)
+    quarantine = checked.where(F.col("reason").isNotNull()).select(
+        "page_no", "fetched_at", "status", F.col("POS").cast("int").alias("pos"), "reason"
+    )
+    return persons, quarantine
+
+
 def quarantine_person_pages(
     pages: DataFrame, seed: str, nationality: str = DEFAULT_NATIONALITY
 ) -> tuple[DataFrame, DataFrame]:
     """Split stored pages into good persons and a quarantine, never failing.
 
-    Returns ``(persons, quarantine)``.  Each stored fetch is read once.  Bad
-    pages go to quarantine with reason 'status' or 'body' (POS NULL); persons
-    missing a required field go there with reason 'person'.  Complete
-    persons of the requested nationality are kept; others are dropped.
+    Whoever writes both stores ``checked_persons`` first and splits that, so
+    the pages are parsed once.
     """
-    parsed = parsed_pages(distinct_fetches(pages))
-    bad_pages = parsed.where(F.col("PAGE_REASON").isNotNull()).select(
-        "page_no", "fetched_at", "status", F.lit(None).cast("int").alias("pos"),
-        F.col("PAGE_REASON").alias("reason"),
-    )
-    elements = page_persons(parsed.where(F.col("PAGE_REASON").isNull()))
-    complete = person_complete(F.col("P"))
-    bad_persons = elements.where(~complete).select(
-        "page_no", "fetched_at", F.lit(None).cast("int").alias("status"),
-        F.col("POS").cast("int").alias("pos"), F.lit("person").alias("reason"),
-    )
-    persons = person_rows(elements.where(complete & nationality_is(nationality)), seed)
-    return persons, bad_pages.unionByName(bad_persons)
+    return split_persons(checked_persons(pages), seed, nationality)
 
 
 class FeedError(RuntimeError):
