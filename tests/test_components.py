@@ -1,6 +1,8 @@
 import random
 
-from shopfloor.operators.components import connected_components
+from pyspark.sql import functions as F
+
+from shopfloor.operators.components import _large_star, _small_star, connected_components
 from shopfloor.operators.joins import bounded_broadcast
 
 
@@ -17,3 +19,10 @@ def test_broadcast_side_is_read_anew_after_its_table_changes(spark, scratch_dir)
     for value in ("old", "new"):
         spark.createDataFrame([(1, value)], "k int, v string").write.mode("overwrite").parquet(path)
         assert bounded_broadcast(spark.read.parquet(path)).first().v == value
+
+
+def test_links_are_never_broadcast(spark, capsys):
+    links = spark.range(100).select((F.col("id") + 1).alias("node"), F.col("id").alias("component"))
+    _small_star(_large_star(links)).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
