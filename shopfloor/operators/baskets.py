@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.operators.joins import DEFAULT_MAX_HOT_KEYS, DEFAULT_SALTS, bounded_broadcast
-from shopfloor.operators.lineage import materialise
+from shopfloor.operators.lineage import as_table, materialise
 
 
 def basket_items(purchases: DataFrame) -> DataFrame:
@@ -85,6 +85,35 @@ def cooccurrence_counts(
     )
 
 
+def frequent_pairs(baskets: DataFrame, min_buyers: int) -> DataFrame:
+    """ITEM_A < ITEM_B with BUYERS for every pair that at least ``min_buyers`` baskets hold.
+
+    Such a pair is also held by a basket outside the ``min_buyers - 1`` largest
+    ones.  Those are therefore set aside: only the pairs of the others are
+    listed, and each then adds the large baskets that hold both products.  So
+    a buyer of most of the catalogue costs one row per product, not per pair.
+    ``baskets`` is read several times.
+    """
+    aside = min(min_buyers - 1, 62)  # a bit of a long for each
+    sizes = baskets.groupBy("PERSON_ID").agg(F.count(F.lit(1)).alias("_k"))
+    largest = sizes.orderBy(F.desc("_k"), "PERSON_ID").limit(aside).collect()
+    bits = baskets.sparkSession.createDataFrame(
+        [(row["PERSON_ID"], 1 << i) for i, row in enumerate(largest)], "PERSON_ID STRING, _bit BIGINT"
+    )
+    frequent = bounded_broadcast(
+        baskets.groupBy("ITEM_ID").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_buyers).select("ITEM_ID")
+    )
+    marked = baskets.join(frequent, "ITEM_ID", "left_semi").join(F.broadcast(bits), "PERSON_ID", "left")
+    marked = as_table(marked, "marked-baskets")
+    pairs = cooccurrence_counts(marked.where("_bit IS NULL")).where(F.col("BUYERS") >= min_buyers - aside)
+    large = bounded_broadcast(marked.where("_bit IS NOT NULL").groupBy("ITEM_ID").agg(F.bit_or("_bit").alias("_in")))
+    for item in ("ITEM_A", "ITEM_B"):
+        pairs = pairs.join(large.select(F.col("ITEM_ID").alias(item), F.col("_in").alias(f"_in_{item}")), item, "left")
+    both = F.coalesce(F.bit_count(F.col("_in_ITEM_A").bitwiseAND(F.col("_in_ITEM_B"))), F.lit(0))
+    pairs = pairs.select("ITEM_A", "ITEM_B", (F.col("BUYERS") + both).alias("BUYERS"))
+    return pairs.where(F.col("BUYERS") >= min_buyers)
+
+
 def prefix_length(size: Column, min_jaccard: float) -> Column:
     """How many of a set's rarest members any set at ``min_jaccard`` must share one of.
 

@@ -15,7 +15,13 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.operators.baskets import basket_items, cooccurrence_counts, pairs_within_groups, similar_set_candidates
+from shopfloor.operators.baskets import (
+    basket_items,
+    cooccurrence_counts,
+    frequent_pairs,
+    pairs_within_groups,
+    similar_set_candidates,
+)
 from shopfloor.operators.components import connected_components
 from shopfloor.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from shopfloor.operators.lineage import as_table, materialise
@@ -43,15 +49,12 @@ n AS (SELECT ITEM_ID, count(*) AS c FROM b GROUP BY ITEM_ID)"""
 def co_purchase_pairs(spark: SparkSession, base_dir: str, min_buyers: int = 10) -> DataFrame:
     """Product pairs bought together by at least ``min_buyers`` buyers, with their Jaccard index.
 
-    A pair can only reach ``min_buyers`` if both products do, so baskets are
-    first cut down to such products; pair counting then splits oversized
-    baskets across tasks (see ``cooccurrence_counts``).
+    Pairs are counted without listing those of the largest baskets (see
+    ``frequent_pairs``).
     """
     baskets = materialise(_baskets(spark, base_dir), "baskets")
-    per_item = materialise(_buyers_per_item(baskets), "buyers-per-item")
-    frequent = bounded_broadcast(per_item.where(F.col("N") >= min_buyers).select("ITEM_ID"))
-    kept = baskets.join(frequent, "ITEM_ID", "left_semi")
-    pairs = cooccurrence_counts(kept).where(F.col("BUYERS") >= min_buyers)
+    per_item = _buyers_per_item(baskets)
+    pairs = frequent_pairs(baskets, min_buyers)
     n = bounded_broadcast(per_item)
     na = n.select(F.col("ITEM_ID").alias("ITEM_A"), F.col("N").alias("NA"))
     nb = n.select(F.col("ITEM_ID").alias("ITEM_B"), F.col("N").alias("NB"))

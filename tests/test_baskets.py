@@ -5,7 +5,8 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from shopfloor.operators.baskets import similar_set_candidates
+from shopfloor.operators import baskets as operators
+from shopfloor.operators.baskets import frequent_pairs, similar_set_candidates
 from shopfloor.plans import baskets as bk
 from tests.oracle import assert_same, duck
 
@@ -187,3 +188,32 @@ def test_components_match_union_find(spark, request, which):
     got = {(r["NODE_TYPE"], r["NODE_ID"]): (r["COMPONENT"], r["COMPONENT_SIZE"])
            for r in bk.buyer_item_components(spark, base).collect()}
     assert got == expected
+
+
+def _listed_pairs(monkeypatch):
+    """The tables of baskets whose pairs get listed from now on."""
+    listed = []
+
+    def noted(df, *args, **options):
+        listed.append(df)
+        return pairs_within_groups(df, *args, **options)
+
+    pairs_within_groups = operators.pairs_within_groups
+    monkeypatch.setattr(operators, "pairs_within_groups", noted)
+    return listed
+
+
+def test_frequent_pairs_do_not_list_those_of_the_largest_baskets(spark, monkeypatch):
+    # Made-up baskets: two buyers hold the whole catalogue, the others three products each.
+    baskets = {"all": range(40), "most": range(1, 40)} | {f"p{i}": (i % 7, i % 7 + 1, 39) for i in range(30)}
+    rows = [(buyer, f"i{item:02d}") for buyer, items in baskets.items() for item in items]
+    counts = defaultdict(int)
+    for items in baskets.values():
+        for pair in itertools.combinations(sorted(f"i{item:02d}" for item in items), 2):
+            counts[pair] += 1
+    df = spark.createDataFrame(rows, "PERSON_ID STRING, ITEM_ID STRING")
+    listed = _listed_pairs(monkeypatch)
+    for least in (1, 2, 3, 6):
+        got = {(r.ITEM_A, r.ITEM_B): r.BUYERS for r in frequent_pairs(df, least).collect()}
+        assert got == {pair: n for pair, n in counts.items() if n >= least}
+    assert {r.PERSON_ID for r in listed[2].select("PERSON_ID").collect()}.isdisjoint({"all", "most"})
