@@ -311,8 +311,8 @@ def copurchase_triangles(spark: SparkSession, base_dir: str, min_buyers: int = 1
     a product linked to all others starts none, and no product starts more pairs
     than there are links.
     """
-    pairs = cooccurrence_counts(basket_items(tables.transactions(spark, base_dir)))
-    links = as_table(pairs.where(F.col("BUYERS") >= min_buyers).select("ITEM_A", "ITEM_B"), "product-links")
+    baskets = as_table(basket_items(tables.transactions(spark, base_dir)), "baskets")
+    links = as_table(frequent_pairs(baskets, min_buyers).select("ITEM_A", "ITEM_B"), "product-links")
     ends = links.select(F.explode(F.array("ITEM_A", "ITEM_B")).alias("ITEM_ID"))
     degrees = as_table(ends.groupBy("ITEM_ID").agg(F.count(F.lit(1)).alias("LINKS")), "link-counts")
 
