@@ -12,16 +12,10 @@ import math
 
 from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopfloor.operators.baskets import (
-    basket_items,
-    cooccurrence_counts,
-    frequent_pairs,
-    pairs_within_groups,
-    similar_set_candidates,
-)
+from shopfloor.operators.baskets import basket_items, frequent_pairs, pairs_within_groups, similar_set_candidates
 from shopfloor.operators.components import connected_components
 from shopfloor.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
 from shopfloor.operators.lineage import as_table, materialise
@@ -200,88 +194,61 @@ def item_copurchase_rank(
     base_dir: str,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    checkpoint_every: int = 5,
 ) -> DataFrame:
     """Stationary scores of a damped random walk on the weighted co-purchase graph.
 
-    Power iteration over DataFrames: each step sends every product's score
-    along its edges in proportion to the edge weights, spreads the score of
-    products without edges evenly, and adds the teleport share.  The score
-    vector has one row per product (the bounded catalogue), so it is
-    broadcast after one size check; the edge list stays distributed.  Each
-    step is one Spark job: its scores are persisted while the largest change
-    and the dangling mass are aggregated together, and every
-    ``checkpoint_every`` steps they are materialised on shared storage to cut
-    the lineage (a lost executor recomputes at most that many steps).  The
-    loop stops when no score moves by more than ``tolerance`` relative to
-    itself.
+    The graph's edges are never listed, as a basket has as many as it has pairs
+    of products.  Each product of a basket sends every other one there an equal
+    share of its score, so a step adds up the shares within each basket and
+    gives every product the sum without its own: work in proportion to the
+    purchases.  Products that share no basket spread their score evenly; as
+    nothing else reaches them, their score is known from the start.
+
+    The walk can go either way along every edge, so its eigenvalues are real and
+    at most ``damping`` after damping.  Chebyshev's iteration uses that: each
+    step also leans on the one before the last and needs less than a third of
+    the steps of plain power iteration.  The score vector has one row per
+    product (the bounded catalogue), so it is broadcast after one size check;
+    the baskets stay distributed.  Every step stores its scores, which keeps the
+    plans short.  The loop stops when no score moves by more than ``tolerance``
+    relative to itself.
     """
     baskets = materialise(_baskets(spark, base_dir), "baskets")
-    nodes = materialise(baskets.select("ITEM_ID").distinct(), "rank-nodes")
+    sizes = baskets.groupBy("PERSON_ID").agg(F.count(F.lit(1)).alias("K"))
+    shared = baskets.join(sizes.where("K > 1"), "PERSON_ID")
+    # WEIGHT, the sum of a product's edge weights, is null without edges.
+    weights = shared.groupBy("ITEM_ID").agg(F.sum(F.col("K") - 1).alias("WEIGHT"))
+    nodes = materialise(baskets.select("ITEM_ID").distinct().join(weights, "ITEM_ID", "left"), "rank-nodes")
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "ITEM_ID STRING, SCORE DOUBLE")
-    pairs = materialise(cooccurrence_counts(baskets), "rank-pairs")
-    edges = pairs.select(F.col("ITEM_A").alias("SRC"), F.col("ITEM_B").alias("DST"), "BUYERS").unionByName(
-        pairs.select(F.col("ITEM_B").alias("SRC"), F.col("ITEM_A").alias("DST"), "BUYERS")
-    )
-    out_weight = edges.groupBy("SRC").agg(F.sum("BUYERS").alias("W"))
-    has_edges = out_weight.select(F.col("SRC").alias("ITEM_ID")).withColumn("_out", F.lit(True))
-    flags = nodes.join(has_edges, "ITEM_ID", "left").select(
-        "ITEM_ID", F.coalesce("_out", F.lit(False)).alias("OUT")
-    )
-    # Each step reads the previous scores once: every product has a self row
-    # (P NULL) that carries its old score and its out-edge flag through the
-    # same join and aggregate as the edges, so the plan grows linearly
-    # between lineage cuts.
-    moves = materialise(
-        edges.join(out_weight, "SRC")
-        .select("SRC", "DST", (F.col("BUYERS") / F.col("W")).alias("P"), F.lit(None).cast("boolean").alias("OUT"))
-        .unionByName(
-            flags.select(F.col("ITEM_ID").alias("SRC"), F.col("ITEM_ID").alias("DST"),
-                         F.lit(None).cast("double").alias("P"), "OUT")
-        ),
-        "rank-moves",
-    )
-    scores = materialise(flags.select("ITEM_ID", F.lit(1.0 / n).alias("SCORE")), "rank-scores")
-    # The score vector has n rows in every step, so one size check covers all.
-    broadcast_scores = n <= DEFAULT_BROADCAST_ROWS
-    dangling = flags.where(~F.col("OUT")).count() / n
-    cached = None
+    least = (1 - damping) / (n - damping * nodes.where("WEIGHT IS NULL").count())
+    shared = shared.select("PERSON_ID", "ITEM_ID").repartition("PERSON_ID").sortWithinPartitions("PERSON_ID")
+    shared = shared.persist(StorageLevel.MEMORY_AND_DISK)
+    scores = nodes.withColumn("SCORE", F.lit(least)).withColumn("BEFORE", F.lit(0.0))
+    basket = Window.partitionBy("PERSON_ID")
+    lean = 1.0
     for step in itertools.count(1):
-        src_scores = scores.select(F.col("ITEM_ID").alias("SRC"), "SCORE")
-        if broadcast_scores:
-            src_scores = F.broadcast(src_scores)
-        new = (
-            moves.join(src_scores, "SRC")
-            .groupBy(F.col("DST").alias("ITEM_ID"))
-            .agg(
-                F.sum(F.col("SCORE") * F.col("P")).alias("IN"),
-                F.max("OUT").alias("OUT"),
-                F.max(F.when(F.col("P").isNull(), F.col("SCORE"))).alias("OLD"),
-            )
-            .select(
-                "ITEM_ID", "OUT",
-                (F.lit((1 - damping) / n) + damping * (F.coalesce("IN", F.lit(0.0)) + F.lit(dangling / n))).alias("NEW"),
-                "OLD",
-            )
+        shares = scores.select("ITEM_ID", (F.col("SCORE") / F.col("WEIGHT")).alias("SHARE"))
+        if n <= DEFAULT_BROADCAST_ROWS:
+            shares = F.broadcast(shares)
+        received = (
+            shared.join(shares, "ITEM_ID")
+            .select("ITEM_ID", (F.sum("SHARE").over(basket) - F.col("SHARE")).alias("SHARE"))
+            .groupBy("ITEM_ID")
+            .agg(F.sum("SHARE").alias("RECEIVED"))
+        )
+        plain = F.lit(least) + damping * F.coalesce("RECEIVED", F.lit(0.0))
+        new = scores.join(received, "ITEM_ID", "left").select(
+            "ITEM_ID", "WEIGHT", F.col("SCORE").alias("BEFORE"),
+            F.when(F.col("WEIGHT").isNull(), F.lit(least))
+            .otherwise(F.col("BEFORE") + lean * (plain - F.col("BEFORE"))).alias("SCORE"),
         )
-        if step % checkpoint_every == 0:
-            new = materialise(new, "rank-scores")
-        else:
-            new = new.persist(StorageLevel.MEMORY_AND_DISK)
-        # One job per step: the largest relative change and the next dangling mass.
-        change, dangling = new.agg(
-            F.max(F.abs(F.col("NEW") - F.col("OLD")) / F.col("NEW")),
-            F.sum(F.when(~F.col("OUT"), F.col("NEW"))),
-        ).first()
-        dangling = dangling or 0.0
-        if cached is not None:
-            cached.unpersist()
-        cached = new if step % checkpoint_every else None
-        scores = new.select("ITEM_ID", F.col("NEW").alias("SCORE"))
-        if change is not None and change < tolerance:
+        lean = 1 / (1 - damping**2 * lean / (2 if step == 1 else 4))
+        scores = as_table(new, "rank-scores")
+        if scores.agg(F.max(F.abs(F.col("SCORE") / F.col("BEFORE") - 1))).first()[0] < tolerance:
             break
+    shared.unpersist()
     return scores.select("ITEM_ID", "SCORE")
 
 

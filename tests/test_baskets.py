@@ -217,3 +217,8 @@ def test_frequent_pairs_do_not_list_those_of_the_largest_baskets(spark, monkeypa
         got = {(r.ITEM_A, r.ITEM_B): r.BUYERS for r in frequent_pairs(df, least).collect()}
         assert got == {pair: n for pair, n in counts.items() if n >= least}
     assert {r.PERSON_ID for r in listed[2].select("PERSON_ID").collect()}.isdisjoint({"all", "most"})
+
+
+def test_copurchase_rank_lists_no_pairs(spark, sf001, monkeypatch):
+    listed = _listed_pairs(monkeypatch)
+    assert bk.item_copurchase_rank(spark, sf001).count() and not listed
