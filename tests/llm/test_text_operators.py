@@ -1,6 +1,7 @@
 """Text operators on small rows made up for these tests, compared with brute force or read back."""
 
 import os
+import re
 from collections import Counter
 
 import numpy as np
@@ -297,3 +298,18 @@ def test_vectors_with_repeated_or_missing_ids_count_once_or_not_at_all(spark):
     found = vector_tree.nearest_vectors(table, "vec_id = 0", k=40).orderBy("rank").collect()
     scores = np.array([np.dot(rows[0][1], v) for _, v in rows])
     assert [r.vec_id for r in found] == [i for i in np.argsort(-scores).tolist() if i]
+
+
+def test_queries_meet_a_leaf_in_parts(spark, monkeypatch, capsys):
+    monkeypatch.setattr(vector_tree, "BLOCK_ROWS", 20)
+    vectors = np.random.default_rng(4).normal(size=(150, 3))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vector_tree.nearest_vectors(table, "vec_id % 2 = 0", k=3, wanted_recall=1.0)
+    found.explain()
+    assert re.search(r"hashpartitioning\(leaf#\w+, block#\w+, part#\w+", capsys.readouterr().out)
+    rows = found.collect()
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1)[:, :3]
+    assert len(rows) == len({(r.query_id, r["rank"]) for r in rows}) == 75 * 3
+    assert np.mean([best[r.query_id, r["rank"] - 1] == r.vec_id for r in rows]) >= 0.95

@@ -219,6 +219,11 @@ def test_frequent_pairs_do_not_list_those_of_the_largest_baskets(spark, monkeypa
     assert {r.PERSON_ID for r in listed[2].select("PERSON_ID").collect()}.isdisjoint({"all", "most"})
 
 
-def test_copurchase_rank_lists_no_pairs(spark, sf001, monkeypatch):
+def test_copurchase_rank_lists_no_pairs(spark, scratch_dir, monkeypatch):
+    # Made-up purchases: two products bought together and one bought alone.
+    rows = [("t1", "p1", "a"), ("t2", "p1", "b"), ("t3", "p2", "c")]
+    spark.createDataFrame(rows, "ID STRING, PERSON_ID STRING, ITEM_ID STRING").write.parquet(f"{scratch_dir}/txn_csv.parquet")
     listed = _listed_pairs(monkeypatch)
-    assert bk.item_copurchase_rank(spark, sf001).count() and not listed
+    scores = {r.ITEM_ID: r.SCORE for r in bk.item_copurchase_rank(spark, scratch_dir).collect()}
+    alone = 0.15 / (3 - 0.85)
+    assert scores == pytest.approx({"a": (1 - alone) / 2, "b": (1 - alone) / 2, "c": alone}) and not listed
