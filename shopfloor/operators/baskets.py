@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.operators.joins import DEFAULT_MAX_HOT_KEYS, DEFAULT_SALTS, bounded_broadcast
-from shopfloor.operators.lineage import as_table, materialise
+from shopfloor.operators.lineage import as_table
 
 
 def basket_items(purchases: DataFrame) -> DataFrame:
@@ -114,14 +114,41 @@ def frequent_pairs(baskets: DataFrame, min_buyers: int) -> DataFrame:
     return pairs.where(F.col("BUYERS") >= min_buyers)
 
 
-def prefix_length(size: Column, min_jaccard: float) -> Column:
-    """How many of a set's rarest members any set at ``min_jaccard`` must share one of.
+SMALL_DIFFERENCE = 3
+SHARED_MEMBERS = 4
 
-    For sets x, y with J(x, y) >= t, x and y share a member among the first
-    |x| - ceil(t |x|) + 1 members of each under one global order.  The small
-    allowance below t keeps rounding from shortening a prefix.
+
+def least_overlap(size: Column, min_jaccard: float) -> Column:
+    """How many members a set of ``size`` shares at least with any set at ``min_jaccard``.
+
+    The small allowance keeps rounding from asking for one too many.
+    """
+    return F.ceil(F.lit(min_jaccard) * size - F.lit(1e-9)).cast("int")
+
+
+def shared_members(size: Column, min_jaccard: float) -> Column:
+    """How many of their rarest members two sets are matched by when the smaller one has ``size``.
+
+    Small sets are matched by several at once, as one common member is in many
+    of them.  Large sets differ in too many ways for that; their rarest members
+    are rare enough to be matched by one.
     """
-    return size - F.ceil(F.lit(min_jaccard) * size - F.lit(1e-9)) + F.lit(1)
+    overlap = least_overlap(size, min_jaccard)
+    return F.when(size - overlap <= SMALL_DIFFERENCE, F.least(overlap, F.lit(SHARED_MEMBERS))).otherwise(F.lit(1))
+
+
+def combinations(members: Column, n: Column) -> Column:
+    """A hash for every combination of ``n`` of the numbers in the array ``members``, in their order."""
+    none = F.array(F.struct(F.lit(0).alias("n"), F.lit(0).cast("long").alias("key")))
+
+    def with_next(found: Column, member: Column) -> Column:
+        longer = F.transform(
+            F.filter(found, lambda c: c["n"] < n),
+            lambda c: F.struct((c["n"] + 1).alias("n"), F.xxhash64(c["key"], member).alias("key")),
+        )
+        return F.concat(found, longer)
+
+    return F.filter(F.aggregate(members, none, with_next), lambda c: c["n"] == n)["key"]
 
 
 def similar_set_candidates(
@@ -129,27 +156,33 @@ def similar_set_candidates(
 ) -> DataFrame:
     """Pairs (A, B), A < B, of owners whose sets may reach ``min_jaccard``, with sizes KA, KB.
 
-    Prefix filtering: members are ordered globally by how many sets hold
-    them (rarest first, then by value), each set keeps its prefix (see
-    ``prefix_length``), and owners sharing a prefix member whose set sizes
-    are within the ratio ``min_jaccard`` become candidates.  No pair with
-    index at least ``min_jaccard`` is missed.  A member held by most sets
-    sorts last, so it enters only the prefixes of sets made of nothing but
-    common members; the frequency table is one row per member and is
-    broadcast after a size check.  The prefixes are materialised once, as
-    the pair step reads them several times.
+    Members are ordered globally by how many sets hold them (rarest first, then
+    by value).  Two sets that share at least o members share their n rarest
+    common ones among the first |x| - o + n members of each.  So every set lists
+    the combinations of n of these, and owners with a combination in common
+    whose set sizes are within the ratio ``min_jaccard`` become candidates.  No
+    pair with index at least ``min_jaccard`` is missed.  n depends on the smaller
+    set (see ``shared_members``), so a set lists combinations for every n that a
+    smaller partner may ask for.  Combinations are compared by hash.
     """
     freq = bounded_broadcast(sets.groupBy(member).agg(F.count(F.lit(1)).alias("_f")))
     sized = sets.join(freq, member).withColumn(
-        "_k", F.count(F.lit(1)).over(Window.partitionBy(owner))
+        "K", F.count(F.lit(1)).over(Window.partitionBy(owner))
     ).withColumn("_r", F.row_number().over(Window.partitionBy(owner).orderBy("_f", member)))
-    prefix = materialise(
-        sized.where(F.col("_r") <= prefix_length(F.col("_k"), min_jaccard)).select(
-            owner, member, F.col("_k").alias("K")
-        ),
-        "similar-prefixes",
+    overlap = least_overlap(F.col("K"), min_jaccard)
+    rarest = (
+        sized.where(F.col("_r") <= F.col("K") - overlap + SHARED_MEMBERS)
+        .groupBy(owner, "K")
+        .agg(F.array_sort(F.collect_list(F.struct("_r", F.xxhash64(member).alias("m")))).alias("_m"))
+    )
+    smaller = F.sequence(F.greatest(overlap, F.lit(1)), F.col("K").cast("int"))
+    asked = F.array_distinct(F.transform(smaller, lambda size: shared_members(size, min_jaccard)))
+    first = F.slice("_m.m", F.lit(1), (F.col("K") - overlap + F.col("_n")).cast("int"))
+    keys = rarest.withColumn("_n", F.explode(asked)).select(
+        owner, "K", F.explode(F.when(F.col("_n") == 1, first).otherwise(combinations(first, F.col("_n")))).alias("_key")
     )
-    pairs = pairs_within_groups(prefix, member, owner, carry=["K"])
+    keys = as_table(keys.distinct(), "rarest-members")
+    pairs = pairs_within_groups(keys, "_key", owner, carry=["K"])
     slack = F.lit(1e-9)
     fits = (F.col("K_B") >= F.lit(min_jaccard) * F.col("K_A") - slack) & (
         F.col("K_A") >= F.lit(min_jaccard) * F.col("K_B") - slack

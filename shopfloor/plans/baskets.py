@@ -142,18 +142,17 @@ def similar_buyers(
 ) -> DataFrame:
     """Pairs of buyers whose baskets have a Jaccard index of at least ``min_jaccard``.
 
-    Buyers with at least ``min_items`` products take part.  Candidates come
-    from prefix filtering (``similar_set_candidates``): two baskets at the
-    threshold must share one of their rarest products, so only buyers
-    sharing such a product are compared, never all pairs, and no qualifying
-    pair is missed.  Every candidate's index is then computed exactly from
-    the baskets.
+    Buyers with at least ``min_items`` products take part.  Two baskets at the
+    threshold share several of their rarest products, so only buyers with such
+    a combination in common are compared (``similar_set_candidates``), never all
+    pairs, and no qualifying pair is missed.  Every candidate's index is then
+    computed exactly from the baskets.
     """
-    baskets = materialise(_baskets(spark, base_dir), "baskets")
+    baskets = as_table(_baskets(spark, base_dir), "baskets")
     sizes = baskets.groupBy("PERSON_ID").agg(F.count(F.lit(1)).alias("K"))
     eligible = sizes.where(F.col("K") >= min_items)
-    kept = materialise(baskets.join(eligible.select("PERSON_ID"), "PERSON_ID", "left_semi"), "similar-baskets")
-    candidates = materialise(
+    kept = as_table(baskets.join(eligible.select("PERSON_ID"), "PERSON_ID", "left_semi"), "similar-baskets")
+    candidates = as_table(
         similar_set_candidates(kept, "PERSON_ID", "ITEM_ID", min_jaccard).select(
             F.col("A").alias("PERSON_A"), F.col("B").alias("PERSON_B"), "KA", "KB"
         ),

@@ -133,6 +133,16 @@ def test_similar_set_candidates_cover_every_close_pair(spark):
         assert len(got) < len(owners) * (len(owners) - 1) // 2
 
 
+def test_sets_of_common_members_give_few_candidates(spark):
+    # Every member is in hundreds of sets, so one in common says little.
+    rng = np.random.default_rng(3)
+    sets = {f"o{o:04d}": set(rng.choice(30, 6, replace=False).tolist()) for o in range(2000)}
+    df = spark.createDataFrame([(o, f"i{i}") for o, items in sets.items() for i in items], "OWNER STRING, MEMBER STRING")
+    got = {(r["A"], r["B"]) for r in similar_set_candidates(df, "OWNER", "MEMBER", 0.8).collect()}
+    assert {(a, b) for a, b in itertools.combinations(sorted(sets), 2) if sets[a] == sets[b]} <= got
+    assert len(got) < 5 * len(sets)
+
+
 def test_copurchase_rank_matches_power_iteration(spark, sf001):
     baskets = _baskets(sf001)
     items = sorted({i for b in baskets.values() for i in b})
