@@ -3,6 +3,7 @@ from itertools import combinations
 import pyarrow.parquet as pq
 import pytest
 
+from shopfloor.plans import dependencies
 from shopfloor.plans.dependencies import column_dependencies, determining_columns
 
 TABLES = ["person_csv", "item_csv", "txn_csv"]
@@ -43,3 +44,22 @@ def test_nulls_constants_and_empty_tables(spark):
     assert set(determining_columns(table)) == expected
     assert set(determining_columns(table, sample_rows=1)) == expected
     assert set(determining_columns(table.limit(0))) == {(frozenset(), c) for c in "abc"}
+
+
+def test_hardly_any_rows_are_counted_again_for_sets_with_an_id(spark, monkeypatch):
+    # Made-up purchases: one id in a hundred comes twice, once with another buyer; nulls are values like any other.
+    table = spark.range(20_000).selectExpr(
+        "if(id % 100 = 0, id + 1, id) AS id", "hash(id) % 4000 AS buyer", "hash(id, 1) % 300 AS product",
+        "if(id < 3, null, id) AS line", "id % 7 AS day", "id % 7 + 1 AS next_day",
+    )
+    counted, plain = [], dependencies.distinct_counts
+
+    def recorded(part, column_sets):
+        counted.append(part.count() * len(column_sets))
+        return plain(part, column_sets)
+
+    monkeypatch.setattr(dependencies, "distinct_counts", recorded)
+    found = set(determining_columns(table, sample_rows=1_000))
+    assert {(frozenset({"day"}), "next_day"), (frozenset({"next_day"}), "day")} <= found
+    assert not any(columns in ({"id"}, {"line"}) for columns, _ in found)
+    assert sum(counted) < 15 * table.count()
