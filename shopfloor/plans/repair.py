@@ -1,7 +1,8 @@
 """Transaction keys that miss their person or product by case or surrounding spaces only.
 
 Different keys are repaired once, in a table of their own, whatever number of
-transactions use them; the transactions then look their keys up there.
+transactions use them.  Most keys are known as they are, so the transactions
+look up only the others there: those that change or stay unknown.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.operators.joins import hot_key_join
+from shopfloor.operators.joins import DEFAULT_BROADCAST_ROWS, hot_key_join
 from shopfloor.operators.lineage import as_table
 from shopfloor.operators.versions import PURCHASE_KEY, distinct_purchases
 from shopfloor.sources import tables
@@ -38,6 +39,23 @@ def repaired_keys(keys: DataFrame, known: DataFrame) -> DataFrame:
     return old.join(alike, "PLAIN", "left").select("OLD", new.alias("NEW"), (exact | single).alias("KNOWN"))
 
 
+def with_repaired(rows: DataFrame, odd: DataFrame, column: str) -> DataFrame:
+    """``rows`` with NEW_ and KNOWN_ ``column``; ``odd`` holds the keys that change or are unknown.
+
+    A short list of them is broadcast, so the rows stay where they are.
+    """
+    found = odd.select("OLD", F.col("NEW").alias("_new"), F.col("KNOWN").alias("_known"))
+    if odd.count() <= DEFAULT_BROADCAST_ROWS:
+        joined = rows.join(F.broadcast(found), F.col(column) == F.col("OLD"), "left").drop("OLD")
+    else:
+        joined = hot_key_join(rows, found, column, "OLD")
+    return joined.select(
+        *rows.columns,
+        F.coalesce("_new", column).alias(f"NEW_{column}"),
+        F.coalesce("_known", F.col(column).isNotNull()).alias(f"KNOWN_{column}"),
+    )
+
+
 def transactions_repair(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
     """Every transaction with its keys repaired, and whether both then resolve.
 
@@ -50,9 +68,9 @@ def transactions_repair(spark: SparkSession, base_dir: str, root: str | None = N
     for column, known in (("PERSON_ID", tables.people(spark, base_dir)), ("ITEM_ID", tables.items(spark, base_dir))):
         keys = as_table(repaired_keys(rows.select(column), known.select("ID")), "repaired-keys")
         changed.append(keys.where("OLD <> NEW").select(F.lit(column).alias("COLUMN_NAME"), "OLD", "NEW"))
-        found = keys.select("OLD", F.col("NEW").alias(f"NEW_{column}"), F.col("KNOWN").alias(f"KNOWN_{column}"))
-        rows = hot_key_join(rows, found, column, "OLD")
-    resolved = F.coalesce(F.col("KNOWN_PERSON_ID") & F.col("KNOWN_ITEM_ID"), F.lit(False)).alias("RESOLVED")
+        odd = keys.where("OLD <> NEW OR NOT KNOWN")
+        rows = with_repaired(rows, odd, column)
+    resolved = (F.col("KNOWN_PERSON_ID") & F.col("KNOWN_ITEM_ID")).alias("RESOLVED")
     repaired = rows.select("ID", F.col("NEW_PERSON_ID").alias("PERSON_ID"), F.col("NEW_ITEM_ID").alias("ITEM_ID"), resolved)
     repaired = as_table(repaired.distinct(), "repaired-transactions")
     target.replace("transactions", repaired.where("RESOLVED").select(*PURCHASE_KEY))

@@ -25,3 +25,14 @@ def test_a_key_alike_to_several_stays(spark):
         "ab": ("ab", False), "AB ": ("AB ", False), " x": ("x", True), "X": ("x", True),
         "é": ("é", False), "É": ("É", True), "none": ("none", False),
     }
+
+
+def test_rows_stay_in_place_for_a_short_list_of_odd_keys(spark, monkeypatch):
+    rows = spark.createDataFrame([(k,) for k in ("a", "a", "B", "zz", None)], "K STRING")
+    odd = spark.createDataFrame([("B", "b", True), ("zz", "zz", False)], "OLD STRING, NEW STRING, KNOWN BOOLEAN")
+    expected = [(None, False), ("a", True), ("a", True), ("b", True), ("zz", False)]
+    short = repair.with_repaired(rows, odd, "K")
+    assert "hashpartitioning" not in short._jdf.queryExecution().toString()
+    monkeypatch.setattr(repair, "DEFAULT_BROADCAST_ROWS", 0)
+    for result in (short, repair.with_repaired(rows, odd, "K")):
+        assert sorted(((r.NEW_K, r.KNOWN_K) for r in result.collect()), key=lambda r: r[0] or "") == expected
