@@ -40,7 +40,8 @@ def frequent_sequences(visits: DataFrame, least: float) -> DataFrame:
 
     ``visits`` holds distinct (PERSON_ID, SESSION_START, CATEGORY).  Sequences
     grow by one category at a time, and only those with enough buyers grow on,
-    as no longer one can have more.  Of a buyer's ways to follow a sequence only
+    as no longer one can have more.  For the same reason a longer one is followed
+    only when it has enough buyers without its first category too.  Of a buyer's ways to follow a sequence only
     the one that ends first is kept: whatever can come after another can come
     after it too.
     """
@@ -57,9 +58,13 @@ def frequent_sequences(visits: DataFrame, least: float) -> DataFrame:
         if len(lengths) == 1:  # a category with too few buyers is in no sequence
             visits = visits.join(bounded_broadcast(frequent.select(F.col("SEQUENCE")[0].alias("CATEGORY"))), "CATEGORY")
         longer = follows.join(bounded_broadcast(frequent.select("SEQUENCE")), "SEQUENCE").join(visits, "PERSON_ID")
+        longer = longer.where(F.col("SESSION_START") > F.col("ENDS"))
+        if len(lengths) > 1:
+            without_first = F.array_append(F.slice("SEQUENCE", F.lit(2), F.size("SEQUENCE")), F.col("CATEGORY"))
+            rest = bounded_broadcast(frequent.select(F.col("SEQUENCE").alias("REST")))
+            longer = longer.join(rest, without_first == F.col("REST"), "left_semi")
         follows = (
-            longer.where(F.col("SESSION_START") > F.col("ENDS"))
-            .groupBy("PERSON_ID", F.array_append("SEQUENCE", F.col("CATEGORY")).alias("SEQUENCE"))
+            longer.groupBy("PERSON_ID", F.array_append("SEQUENCE", F.col("CATEGORY")).alias("SEQUENCE"))
             .agg(F.min("SESSION_START").alias("ENDS"))
         )
     found = reduce(DataFrame.unionByName, lengths).withColumn("LENGTH", F.size("SEQUENCE"))
