@@ -1,5 +1,6 @@
 """Text operators on small rows made up for these tests, compared with brute force or read back."""
 
+import heapq
 import os
 import re
 from collections import Counter
@@ -283,6 +284,29 @@ def test_nearest_vectors_match_brute_force(spark):
     assert vector_tree.nearest_vectors(table.limit(0), "vec_id % 20 = 0").count() == 0
 
 
+def test_leaves_are_visited_best_bin_first(spark):
+    rng = np.random.default_rng(5)
+    tree = vector_tree.Tree(rng.normal(size=(900, 4)), branches=3, leaf_rows=8)
+    queries = rng.normal(size=(20, 4))
+    for query, found in zip(queries, np.concatenate(list(tree.visits(queries)))):
+        queue, order = [(0.0, tree.root)], []
+        while queue:
+            _, node = heapq.heappop(queue)
+            if node < 0:
+                order.append(-1 - node)
+                continue
+            for child, centre in zip(tree.children[node], tree.centres[node]):
+                heapq.heappush(queue, (((query - centre) ** 2).sum(), child))
+        assert found.tolist() == order
+
+
+def test_copies_of_a_query_do_not_grow_with_the_leaves():
+    for leaves in (400, 4000):
+        shelves = vector_tree._shelves({leaf: 5 + leaf % 7 for leaf in range(leaves)}, leaves)
+        assert sum(blocks for _, _, blocks in shelves) <= vector_tree.SHELVES
+        assert [leaf for first, end, _ in shelves for leaf in range(first, end)] == list(range(leaves))
+
+
 def test_a_truncated_first_vector_does_not_drop_the_others(spark):
     rows = [(0, [1.0, 2.0])] + [(i, [float(i), 1.0, 2.0]) for i in range(1, 9)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
