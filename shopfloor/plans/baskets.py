@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.baskets import basket_items, frequent_pairs, pairs_within_groups, similar_set_candidates
 from shopfloor.operators.components import connected_components
-from shopfloor.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast
+from shopfloor.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_broadcast, hot_key_join
 from shopfloor.operators.lineage import as_table, materialise
 from shopfloor.operators.versions import distinct_purchases
 from shopfloor.sources import tables
@@ -266,7 +266,9 @@ def buyer_item_components(spark: SparkSession, base_dir: str) -> DataFrame:
         F.expr("substring(component, 2)").alias("COMPONENT"),
     )
     sizes = nodes.groupBy("COMPONENT").agg(F.count(F.lit(1)).alias("COMPONENT_SIZE"))
-    return nodes.join(sizes, "COMPONENT").select("NODE_TYPE", "NODE_ID", "COMPONENT", "COMPONENT_SIZE")
+    # Most nodes may be in one component.
+    sized = hot_key_join(nodes, sizes, "COMPONENT", "COMPONENT", "inner")
+    return sized.select("NODE_TYPE", "NODE_ID", "COMPONENT", "COMPONENT_SIZE")
 
 
 def copurchase_triangles(spark: SparkSession, base_dir: str, min_buyers: int = 10) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from shopfloor.operators import components
 from shopfloor.operators.components import _large_star, _small_star, connected_components
 from shopfloor.operators.joins import bounded_broadcast
 
@@ -26,3 +27,17 @@ def test_links_are_never_broadcast(spark, capsys):
     _small_star(_large_star(links)).explain()
     plan = capsys.readouterr().out
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_links_of_a_hub_are_spread(spark, monkeypatch, capsys):
+    monkeypatch.setattr(components, "SPREAD_FROM_LINKS", 1)
+    pairs = [(0, i) for i in range(1, 700)] + [(i, i + 1000) for i in range(1, 700)] + [(5000 + i, 6000) for i in range(9)]
+    links = spark.createDataFrame(pairs, "a long, b long")
+    found = {r.node: r.component for r in connected_components(links, "a", "b").collect()}
+    whole = {n for pair in pairs for n in pair}
+    assert found == {n: 0 if n < 5000 else 5000 for n in whole}
+    edges = links.toDF("component", "node")
+    assert 0 in components._hubs(edges)
+    _small_star(_large_star(edges, [0]), [0]).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(centre" in plan and "salt" in plan and "Broadcast" not in plan
