@@ -3,9 +3,11 @@
 import heapq
 import os
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -237,6 +239,42 @@ def test_every_seen_word_pair_counts_however_many_words_there_are(spark):
         assert abs(r.score - want) < 1e-3 * len(words)
 
 
+def test_a_shard_takes_little_memory_however_often_a_word_pair_occurs(tmp_path):
+    tokens, rows = 400_000, 20
+    same = np.zeros(tokens, np.uint64)
+
+    def sent():
+        for n in range(rows):
+            columns = (np.array([7], np.uint64), np.array([tokens], np.uint32))
+            each = (ngram_trie.context_bytes(same), same.astype(np.uint32))
+            yield pa.RecordBatch.from_arrays([
+                pa.array([0]), pa.array([n]), pa.array([1]), *(ngram_trie.pack_rows(c, [1]) for c in columns),
+                *(ngram_trie.pack_rows(c, [tokens]) for c in each), pa.array([[n]]), pa.array([[tokens]]),
+            ], schema=ngram_trie.SENT)
+
+    corpus = ngram_trie.corpus_model(np.array([1], np.uint64), np.array([0]), tokens * rows, 1, 0, 0)
+    with open(tmp_path / "waiting", "wb") as waiting, open(tmp_path / "trie", "w+b") as file:
+        tracemalloc.start()
+        ngram_trie.keep_rows(sent(), waiting)
+        trie = ngram_trie.Trie(waiting.name, corpus, file)
+        counts = [set(trie.look_up(part, corpus)[0].tolist()) for part in ngram_trie.read_parts(waiting.name)]
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+    assert counts == [{tokens * rows}] * len(counts) and len(counts) > 1
+    assert peak < 8 * tokens * rows  # less than one number for every token
+
+
+def test_scores_do_not_depend_on_how_the_corpus_is_cut(docs, monkeypatch):
+    whole = {r.doc_id: r for r in ngram_trie.score_documents(docs).collect()}
+    monkeypatch.setattr(ngram_trie, "PIECE_TOKENS", 300)
+    monkeypatch.setattr(ngram_trie, "SHARD_TOKENS", 2_000)
+    cut = ngram_trie.score_documents(docs).collect()
+    assert sorted(r.doc_id for r in cut) == sorted(whole)
+    for r in cut:
+        assert r[:5] == whole[r.doc_id][:5] and abs(r.base_score - whole[r.doc_id].base_score) < 1e-6 * r.n_tokens
+        assert abs(r.score - whole[r.doc_id].score) < 1e-3 * r.n_tokens
+
+
 def test_junk_is_less_likely_than_trusted_text(spark, docs, empty):
     labels = spark.createDataFrame([(i, 1, 0) for i in range(40)], "doc_id long, quality int, toxic int")
     junk = docs.limit(1).withColumns({"doc_id": F.lit(99).cast("long"), "text": F.lit("x%% y&& z$$ " * 20)})
